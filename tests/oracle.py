@@ -1,0 +1,49 @@
+"""Compare a Spark DataFrame with a DuckDB statement over the same Parquet tables."""
+
+from __future__ import annotations
+
+import datetime as dt
+import math
+import os
+from collections import Counter
+
+import duckdb
+
+TABLES = [
+    "click_messages", "text_lines", "visitor_lines", "blocked_names", "agent_events",
+    "cell_puts", "flower_samples", "body_lines", "price_listings", "review_texts", "rating_lines",
+]
+
+
+def duck(tables_dir: str):
+    con = duckdb.connect()
+    con.execute("SET TimeZone = 'UTC'")
+    for t in TABLES:
+        path = os.path.join(tables_dir, f"{t}.parquet")
+        if os.path.exists(path):
+            con.execute(f"CREATE VIEW {t} AS SELECT * FROM read_parquet('{path}')")
+    return con
+
+
+def _norm(v, digits: int):
+    if isinstance(v, float):
+        if math.isnan(v):
+            return "nan"
+        return round(v, digits)
+    if isinstance(v, dt.datetime):
+        if v.tzinfo is not None:
+            v = v.astimezone(dt.timezone.utc).replace(tzinfo=None)
+        return v.isoformat()
+    if isinstance(v, (bytes, bytearray, memoryview)):
+        return bytes(v)
+    return v
+
+
+def spark_rows(df, digits: int = 6) -> Counter:
+    return Counter(tuple(_norm(v, digits) if v is not None else None for v in row)
+                   for row in df.collect())
+
+
+def duck_rows(con, sql: str, digits: int = 6) -> Counter:
+    return Counter(tuple(_norm(v, digits) if v is not None else None for v in row)
+                   for row in con.execute(sql).fetchall())
