@@ -114,9 +114,8 @@ def word_count_to_database(spark: SparkSession, tables_dir: str) -> DataFrame:
     url = f"jdbc:derby:memory:wordcount_{uuid.uuid4().hex};create=true"
     props = {"driver": DERBY_DRIVER}
     finish(WS.word_count_to_database(lines, url, "wordcount", props, f"{run}/checkpoint"))
-    return spark.read.jdbc(url, "wordcount", properties=props).select(
-        F.col("WORD").alias("word"), F.col("WORDCOUNT").cast("bigint").alias("wordcount")
-    )
+    table = spark.read.jdbc(url, "wordcount", properties=props)
+    return table.select("word", F.col("wordcount").cast("bigint").alias("wordcount"))
 
 
 def blocklist_filter_stream(spark: SparkSession, tables_dir: str) -> DataFrame:
