@@ -9,14 +9,16 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from coursepulse.functions.numbers import digits_int, signed_int
+from coursepulse.functions.numbers import digits_int
 from coursepulse.functions.text import split_keep_leading
 
 # A zero-padded `yyyy-MM-dd HH:mm:ss` with hour, minute and second in range; the calendar date
 # is checked separately.
 _TIME_SHAPE = r"^[0-9]{4}-[0-9]{2}-[0-9]{2} ([01][0-9]|2[0-3]):[0-5][0-9]:[0-5][0-9]\z"
-# Everything before the last dot of a path segment.
-_BEFORE_LAST_DOT = r"(?s)^(.*)\.[^.]*\z"
+
+# A segment whose part before its last dot is an optionally signed integer: the integer, then
+# a dot and a tail without dots. Any other segment does not match and yields no id.
+_INTEGER_BEFORE_LAST_DOT = r"^([+-]?[0-9]+)\.[^.]*\z"
 
 COURSE_PREFIX = "/class"
 
@@ -39,8 +41,8 @@ def course_id(path: Column) -> Column:
     ``/class/7.html?v=1.2`` give NULL.
     """
     segment = F.get(split_keep_leading(path, "/"), 2)
-    stem = F.when(F.instr(segment, ".") > 0, F.regexp_extract(segment, _BEFORE_LAST_DOT, 1))
-    return F.when(is_course_path(path), signed_int(stem)).otherwise(F.lit(0))
+    digits = F.regexp_extract(segment, _INTEGER_BEFORE_LAST_DOT, 1)
+    return F.when(is_course_path(path), digits.try_cast("int")).otherwise(F.lit(0))
 
 
 def referrer_host(referer: Column) -> Column:

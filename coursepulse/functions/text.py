@@ -7,6 +7,13 @@ from pyspark.sql import functions as F
 
 # Characters at or below U+0020 at either end of a decoded body: control characters and space.
 _EDGE_CONTROL = r"^[\x00-\x20]+|[\x00-\x20]+\z"
+# Characters that have a meaning in a regular expression and need a backslash to stand for themselves.
+_REGEX_META = ".$|()[{^?*+\\"
+
+
+def _literal_pattern(sep: str) -> str:
+    """A one-character separator as a pattern that the JVM splits on without compiling a regex."""
+    return "\\" + sep if sep in _REGEX_META else sep
 
 
 def _col(c: Column | str) -> Column:
@@ -28,7 +35,7 @@ def split_keep_leading(text: Column | str, sep: str) -> Column:
     return (
         F.when(c == "", F.array(F.lit("")))
         .when(trimmed == "", F.array().cast("array<string>"))
-        .otherwise(F.split(trimmed, "\\Q" + sep + "\\E", -1))
+        .otherwise(F.split(trimmed, _literal_pattern(sep), -1))
     )
 
 

@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from coursepulse.functions import clicklog as L
 from coursepulse.functions.text import decode_utf8, split_keep_leading
 from coursepulse.functions.times import interval_start
+from coursepulse.session import spread_small_input
 
 RECORD_KEY = ["topic", "partition", "offset"]
 CLEAN_COLUMNS = ["ip", "time", "course_id", "status_code", "referer"]
@@ -100,7 +101,8 @@ def malformed_lines(parsed: DataFrame) -> DataFrame:
 
 def parsed_records(raw: DataFrame) -> DataFrame:
     """Decode and parse raw topic records (tombstones skipped, copies not yet removed)."""
-    return parse_click_log(message_values(raw))
+    records = raw.select(*RECORD_KEY, "value", "published_at")
+    return parse_click_log(message_values(spread_small_input(records)))
 
 
 def clean_course_clicks(raw: DataFrame) -> DataFrame:
@@ -133,10 +135,37 @@ def daily_course_clicks(clicks: DataFrame) -> DataFrame:
 
 def daily_referrer_clicks(clicks: DataFrame) -> DataFrame:
     """Referred clicks per (day, host, course_id); clicks with no host are left out."""
-    return (
-        with_host(clicks)
-        .groupBy("day", "host", "course_id")
-        .agg(F.count(F.lit(1)).alias("click_count"))
+    return daily_host_clicks(with_host(clicks))
+
+
+def daily_host_clicks(hosted: DataFrame) -> DataFrame:
+    """Clicks per (day, host, course_id) of clicks that already carry a non-empty ``host``."""
+    return hosted.groupBy("day", "host", "course_id").agg(F.count(F.lit(1)).alias("click_count"))
+
+
+def click_facts(records: DataFrame) -> DataFrame:
+    """Narrow per-record facts, for jobs that remove copies after parsing.
+
+    One row per record (copies included) with its identity, ``published_at``, ``has_value``,
+    ``well_formed``, ``day`` and ``course_id``; ``host`` (referring host) for course clicks; and
+    ``bad_line``, the decoded line of a malformed record. Long lines and referrers of good
+    records are dropped here, so a later shuffle moves only a few short columns.
+    """
+    lines = records.select(*RECORD_KEY, "published_at", "value").withColumn(
+        "line", F.when(F.col("value").isNotNull(), decode_utf8("value"))
+    )
+    parsed = parse_click_log(lines)
+    has_value = F.col("value").isNotNull()
+    click = F.col("well_formed") & (F.col("course_id") != 0)
+    return parsed.select(
+        *RECORD_KEY,
+        "published_at",
+        has_value.alias("has_value"),
+        "well_formed",
+        "day",
+        "course_id",
+        F.when(click, L.referrer_host(F.col("referer"))).alias("host"),
+        F.when(has_value & ~F.col("well_formed"), F.col("line")).alias("bad_line"),
     )
 
 

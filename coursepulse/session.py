@@ -58,3 +58,17 @@ def is_small(df: DataFrame, max_rows: int = BROADCAST_ROW_LIMIT) -> bool:
 def broadcast_if_small(df: DataFrame, max_rows: int = BROADCAST_ROW_LIMIT) -> DataFrame:
     """Mark ``df`` for broadcast only after checking its size; otherwise leave the join to Spark."""
     return F.broadcast(df) if is_small(df, max_rows) else df
+
+
+def spread_small_input(df: DataFrame, min_partitions: int | None = None) -> DataFrame:
+    """Spread an input read as fewer partitions than there are task slots.
+
+    A table stored as one file with one row group is scanned by a single task, which would
+    then also do all the per-row parsing. Such an input is redistributed round-robin first;
+    an input that already has enough partitions (any large table) is returned unchanged, so
+    no shuffle is added at scale. Only the plan is inspected, nothing is run.
+    """
+    slots = min_partitions or df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() < slots:
+        return df.repartition(slots)
+    return df

@@ -21,13 +21,19 @@ def table_stream(spark: SparkSession, tables_dir: str, name: str,
     """Replay a stored Parquet table of a table folder as a stream of its rows.
 
     The folder is watched with a file-name filter, so only ``<name>.parquet`` (and files of
-    that name landed later) feed the stream. The schema is taken from the stored table.
+    that name landed later) feed the stream. The schema is taken from the stored table. A
+    table stored as fewer scan partitions than task slots is spread round-robin, so per-row
+    work in the batches does not run in a single task.
     """
-    schema = spark.read.parquet(table_path(tables_dir, name)).schema
-    reader = spark.readStream.schema(schema).option("pathGlobFilter", f"{name}.parquet")
+    stored = spark.read.parquet(table_path(tables_dir, name))
+    reader = spark.readStream.schema(stored.schema).option("pathGlobFilter", f"{name}.parquet")
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
-    return reader.parquet(tables_dir)
+    stream = reader.parquet(tables_dir)
+    slots = spark.sparkContext.defaultParallelism
+    if stored.rdd.getNumPartitions() < slots:
+        stream = stream.repartition(slots)
+    return stream
 
 
 def landed_table_stream(spark: SparkSession, folder: str, schema, fmt: str = "parquet",

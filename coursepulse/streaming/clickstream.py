@@ -25,6 +25,7 @@ from pyspark.sql.streaming import StreamingQuery
 from coursepulse.operators import clickstream as C
 from coursepulse.operators.counters import counter_totals, read_ledger, write_batch, writer_id
 from coursepulse.sinks import topic_publish_stream
+from coursepulse.functions.times import interval_start
 from coursepulse.sources.streams import topic_stream
 from coursepulse.streaming.runner import AVAILABLE_NOW, start_batches
 
@@ -57,30 +58,31 @@ KEYS = {
 }
 
 
-def distinct_stream(records: DataFrame, dedup_within: str | None = "1 hour") -> DataFrame:
+def distinct_stream(facts: DataFrame, dedup_within: str | None = "1 hour") -> DataFrame:
     """Drop redelivered copies of a record (same topic, partition and offset).
 
-    Copies carry the broker time of the original, so with ``dedup_within`` the state keeps a
-    record id only until broker time has moved that far past it, which bounds the state.
-    ``None`` keeps every id ever seen: exact for any delay, with state that grows with the
-    stream.
+    Copies carry the broker time of the original, so the broker time can join the key: with
+    ``dedup_within`` the state keeps a record id only until broker time has moved that far
+    past it, which bounds the state. ``None`` keeps every id ever seen: exact for any delay,
+    with state that grows with the stream. Either way the state holds ids only.
     """
     if dedup_within is None:
-        return records.dropDuplicates(C.RECORD_KEY)
-    return records.withWatermark("published_at", dedup_within).dropDuplicatesWithinWatermark(C.RECORD_KEY)
+        return facts.dropDuplicates(C.RECORD_KEY)
+    return facts.withWatermark("published_at", dedup_within).dropDuplicates([*C.RECORD_KEY, "published_at"])
 
 
-def _batch_outputs(batch: DataFrame, outputs: tuple[str, ...]) -> tuple[DataFrame, dict[str, DataFrame]]:
-    parsed = C.parse_click_log(C.message_values(batch)).persist()
-    clicks = C.course_clicks(parsed)
+def _batch_outputs(facts: DataFrame, outputs: tuple[str, ...]) -> dict[str, DataFrame]:
+    clicks = facts.where(F.col("well_formed") & (F.col("course_id") != 0))
     frames = {
-        "quarantine": lambda: C.malformed_lines(parsed).select(*C.RECORD_KEY, "line"),
+        "quarantine": lambda: facts.where(F.col("bad_line").isNotNull()).select(
+            *C.RECORD_KEY, F.col("bad_line").alias("line")),
         "course_counters": lambda: C.daily_course_clicks(clicks),
-        "referrer_counters": lambda: C.daily_referrer_clicks(clicks),
+        "referrer_counters": lambda: C.daily_host_clicks(clicks.where(F.col("host") != "")),
         "daily_counters": lambda: C.daily_click_totals(clicks),
-        "messages": lambda: C.messages_per_batch(batch),
+        "messages": lambda: facts.withColumn("batch_start", interval_start(F.col("published_at"), 60))
+        .groupBy("batch_start").agg(F.count(F.lit(1)).alias("messages")),
     }
-    return parsed, {name: frames[name]() for name in outputs}
+    return {name: frames[name]() for name in outputs}
 
 
 def clickstream_job(records: DataFrame, out: str, checkpoint: str,
@@ -92,13 +94,13 @@ def clickstream_job(records: DataFrame, out: str, checkpoint: str,
     if unknown:
         raise ValueError(f"unknown outputs: {sorted(unknown)}")
     writer = writer_id(checkpoint)
-    distinct = distinct_stream(records, dedup_within)
+    distinct = distinct_stream(C.click_facts(records), dedup_within)
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        parsed, frames = _batch_outputs(batch, outputs)
-        for name, frame in frames.items():
+        facts = batch.persist()
+        for name, frame in _batch_outputs(facts, outputs).items():
             write_batch(frame, f"{out}/{name}", writer, batch_id)
-        parsed.unpersist()
+        facts.unpersist()
 
     return start_batches(distinct, handle, checkpoint, trigger)
 
@@ -129,6 +131,11 @@ def messages_per_batch(spark: SparkSession, out: str) -> DataFrame:
 def republish_clicks(records: DataFrame, brokers: str, topic: str, checkpoint: str,
                      dedup_within: str | None = "1 hour") -> StreamingQuery:
     """Publish every cleaned course click as a keyless tab-separated message to ``topic``."""
-    parsed = C.parse_click_log(C.message_values(distinct_stream(records, dedup_within)))
-    clicks = C.course_clicks(parsed).select(*C.CLEAN_COLUMNS)
+    parsed = C.parse_click_log(C.message_values(records))
+    clicks = C.course_clicks(parsed).select(*C.RECORD_KEY, "published_at", *C.CLEAN_COLUMNS)
+    if dedup_within is None:
+        clicks = clicks.dropDuplicates(C.RECORD_KEY)
+    else:
+        clicks = clicks.withWatermark("published_at", dedup_within).dropDuplicates(
+            [*C.RECORD_KEY, "published_at"])
     return topic_publish_stream(C.click_messages(clicks, topic).drop("topic"), brokers, checkpoint, topic)
