@@ -94,3 +94,8 @@ def latest_cells(puts: DataFrame) -> DataFrame:
         *CELL_KEY, F.col("_best.value").alias("value"), F.col("_best.version").alias("version"),
         F.col("_best.put_id").alias("put_id"),
     )
+
+
+def cell_upsert(cells: DataFrame, updates: DataFrame) -> DataFrame:
+    """Apply new puts to a cell table (both ``row_key, family, qualifier, value, version, put_id``)."""
+    return latest_cells(cells.unionByName(updates))

@@ -22,3 +22,14 @@ def text_scan(spark: SparkSession, path: str) -> DataFrame:
 def inline_table(spark: SparkSession, rows: list, schema: str | T.StructType) -> DataFrame:
     """A small literal table, such as a list of users to recommend for."""
     return spark.createDataFrame(rows, schema)
+
+
+def ratings_scan(spark: SparkSession, path: str) -> DataFrame:
+    """Tab-separated rating text files as ``user_id, course_id, rating``; malformed lines dropped.
+
+    Use :func:`coursepulse.operators.records.parse_rating_lines` directly to keep them.
+    """
+    from coursepulse.operators.records import parse_rating_lines
+
+    lines = spark.read.text(path).withColumnRenamed("value", "line")
+    return parse_rating_lines(lines).where("well_formed").select("user_id", "course_id", "rating")

@@ -45,6 +45,12 @@ def landed_table_stream(spark: SparkSession, folder: str, schema, fmt: str = "pa
     return reader.load(folder)
 
 
+def agent_event_stream(spark: SparkSession, folder: str, schema, fmt: str = "parquet",
+                       max_files_per_trigger: int | None = None) -> DataFrame:
+    """Events a log-collecting agent lands in ``folder``: ``agent, headers, body, received_at``."""
+    return landed_table_stream(spark, folder, schema, fmt, max_files_per_trigger)
+
+
 def file_line_stream(spark: SparkSession, folder: str, max_files_per_trigger: int | None = None) -> DataFrame:
     """Lines of text files landing in ``folder``: ``value, file_name, arrived_at``.
 
