@@ -18,7 +18,8 @@ from coursepulse.ml import models as M
 from coursepulse.ml import prepare as PR
 from coursepulse.operators import records as R
 from coursepulse.operators.sampling import assign_split, train_test_split
-from coursepulse.session import checkpoint_root, read_table
+from coursepulse.ml.reuse import fitted
+from coursepulse.session import checkpoint_root, read_table, table_path
 from coursepulse.plans.text import BODY_LABELS
 
 SPLIT_SEED = 1234
@@ -57,11 +58,19 @@ def flower_naive_bayes(spark: SparkSession, tables_dir: str) -> DataFrame:
     return _predictions(model, test, "sample_no")
 
 
+def _fit(spark: SparkSession, tables_dir: str, table: str, name: str, fit):
+    return fitted(spark, name, [table_path(tables_dir, table)], (SPLIT_SEED, TEST_SHARE), fit)
+
+
 def flower_decision_tree(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Decision-tree species predictions for held-out flowers."""
     train, test = train_test_split(_flowers(spark, tables_dir), FLOWER_KEY, TEST_SHARE, SPLIT_SEED)
-    with cached(train) as rows:
-        model = M.decision_tree(rows)
+
+    def fit():
+        with cached(train) as rows:
+            return M.decision_tree(rows)
+
+    model = _fit(spark, tables_dir, "flower_samples", "flower_decision_tree", fit)
     return _predictions(model, test, "sample_no")
 
 
@@ -81,8 +90,12 @@ def flower_linear_svm(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def _pca_projected(spark: SparkSession, tables_dir: str) -> DataFrame:
     flowers = _flowers(spark, tables_dir)
-    with cached(flowers.select("features")) as rows:
-        model = M.pca(rows, k=3)
+
+    def fit():
+        with cached(flowers.select("features")) as rows:
+            return M.pca(rows, k=3)
+
+    model = _fit(spark, tables_dir, "flower_samples", "flower_pca", fit)
     arr = vector_to_array(F.col("components"))
     return model.transform(flowers).withColumns({f"pc{i + 1}": arr[i] for i in range(3)})
 
@@ -96,8 +109,12 @@ def flower_pca_tree(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Decision tree on the principal-component projections; held-out predictions."""
     projected = _pca_projected(spark, tables_dir)
     train, test = train_test_split(projected, FLOWER_KEY, TEST_SHARE, SPLIT_SEED)
-    with cached(train) as rows:
-        model = M.decision_tree(rows, features="components")
+
+    def fit():
+        with cached(train) as rows:
+            return M.decision_tree(rows, features="components")
+
+    model = _fit(spark, tables_dir, "flower_samples", "flower_pca_tree", fit)
     return _predictions(model, test, "sample_no")
 
 
@@ -122,9 +139,12 @@ def flower_kmeans_clusters(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def _lda(spark: SparkSession, tables_dir: str):
     train = _flower_train(spark, tables_dir).select("sample_no", "features")
-    with cached(train.select("features")) as rows:
-        model = M.lda(rows, k=3, max_iter=40)
-    return model, train
+
+    def fit():
+        with cached(train.select("features")) as rows:
+            return M.lda(rows, k=3, max_iter=40)
+
+    return _fit(spark, tables_dir, "flower_samples", "flower_lda", fit), train
 
 
 def flower_lda_topic_mix(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -176,8 +196,12 @@ def _body_pairs(spark: SparkSession, tables_dir: str) -> DataFrame:
 def body_decision_tree(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Decision-tree class predictions (1 male, 2 female) for held-out height and weight pairs."""
     train, test = train_test_split(_body_pairs(spark, tables_dir), BODY_KEY, TEST_SHARE, SPLIT_SEED)
-    with cached(train) as rows:
-        model = M.decision_tree(rows, label="category")
+
+    def fit():
+        with cached(train) as rows:
+            return M.decision_tree(rows, label="category")
+
+    model = _fit(spark, tables_dir, "body_lines", "body_decision_tree", fit)
     return _predictions(model, test, *BODY_KEY, label="category")
 
 
@@ -213,8 +237,12 @@ def review_sentiment_naive_bayes(spark: SparkSession, tables_dir: str) -> DataFr
     features = _reviews(spark, tables_dir)
     train, test = train_test_split(features, ["review_id"], REVIEW_TEST_SHARE, SPLIT_SEED,
                                    strata=["polarity"])
-    with cached(train) as rows:
-        model = M.naive_bayes(rows, features="tfidf")
+
+    def fit():
+        with cached(train) as rows:
+            return M.naive_bayes(rows, features="tfidf")
+
+    model = _fit(spark, tables_dir, "review_texts", "review_naive_bayes", fit)
     return _predictions(model, test, "review_id")
 
 
@@ -249,9 +277,12 @@ def _price_bands(df: DataFrame) -> DataFrame:
 
 def _logistic(spark: SparkSession, tables_dir: str):
     train, test = _price_split(spark, tables_dir)
-    with cached(_price_bands(train)) as rows:
-        model = M.logistic_bands(rows)
-    return model, _price_bands(test)
+
+    def fit():
+        with cached(_price_bands(train)) as rows:
+            return M.logistic_bands(rows)
+
+    return _fit(spark, tables_dir, "price_listings", "price_logistic", fit), _price_bands(test)
 
 
 def price_logistic_regression(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -293,9 +324,12 @@ def _als(spark: SparkSession, tables_dir: str):
     in_range = F.col("user_id").between(INT_MIN, INT_MAX) & F.col("course_id").between(INT_MIN, INT_MAX)
     as_int = lambda df: df.where(in_range).withColumns(
         {"user": F.col("user_id").cast("int"), "item": F.col("course_id").cast("int")})
-    with cached(as_int(train)) as rows:
-        model = M.als(rows)
-    return model, as_int(test), ratings
+
+    def fit():
+        with cached(as_int(train)) as rows:
+            return M.als(rows)
+
+    return _fit(spark, tables_dir, "rating_lines", "course_ratings_als", fit), as_int(test), ratings
 
 
 def course_rating_prediction(spark: SparkSession, tables_dir: str) -> DataFrame:
