@@ -84,11 +84,15 @@ def socket_line_stream(spark: SparkSession, host: str, port: int) -> DataFrame:
 
 
 def topic_stream(spark: SparkSession, brokers: str, topics: str, group: str | None = None,
-                 starting_offsets: str = "earliest", min_partitions: int | None = None) -> DataFrame:
+                 starting_offsets: str = "earliest", min_partitions: int | None = None,
+                 max_offsets_per_trigger: int | None = None) -> DataFrame:
     """Records of comma-separated ``topics``: ``topic, partition, offset, key, value, published_at``.
 
     ``group`` prefixes the consumer group ids the source uses; offsets themselves are kept in
     the query's checkpoint, which is what makes restarts resume where they stopped.
+    ``min_partitions`` splits large topic partitions over more tasks, and
+    ``max_offsets_per_trigger`` caps a micro-batch, so catching up after an outage proceeds
+    in bounded batches instead of one that holds the whole backlog.
     """
     reader = (
         spark.readStream.format("kafka")
@@ -100,6 +104,8 @@ def topic_stream(spark: SparkSession, brokers: str, topics: str, group: str | No
         reader = reader.option("groupIdPrefix", group)
     if min_partitions:
         reader = reader.option("minPartitions", min_partitions)
+    if max_offsets_per_trigger:
+        reader = reader.option("maxOffsetsPerTrigger", max_offsets_per_trigger)
     return reader.load().select(
         "topic", "partition", "offset", "key", "value", F.col("timestamp").alias("published_at")
     )

@@ -106,9 +106,11 @@ def clickstream_job(records: DataFrame, out: str, checkpoint: str,
 
 
 def clickstream_from_topics(spark: SparkSession, brokers: str, topics: str, group: str,
-                            out: str, checkpoint: str, interval: str = "60 seconds") -> StreamingQuery:
+                            out: str, checkpoint: str, interval: str = "60 seconds",
+                            max_offsets_per_trigger: int | None = None) -> StreamingQuery:
     """The production entry: subscribe to ``topics`` and keep the counters every ``interval``."""
-    records = topic_stream(spark, brokers, topics, group=group)
+    records = topic_stream(spark, brokers, topics, group=group,
+                           max_offsets_per_trigger=max_offsets_per_trigger)
     return clickstream_job(records, out, checkpoint, trigger=interval)
 
 

@@ -5,7 +5,7 @@ import os
 import pytest
 
 from coursepulse.plans import clickstream, clickstream_sql, streams, streams_sql, text, text_sql
-from tests.oracle import duck, duck_rows, spark_rows
+from tests.duckdb_rows import duck, duck_rows, spark_rows
 
 PAIRS = [(clickstream, clickstream_sql), (text, text_sql), (streams, streams_sql)]
 CASES = [
