@@ -35,3 +35,40 @@ def java_split(s: str, c: str) -> str:
 def interval_start(ts: str, seconds: int) -> str:
     """Start of the epoch-aligned interval of ``seconds`` holding ``ts``."""
     return f"to_timestamp(floor(epoch({ts}) / {seconds}) * {seconds})"
+
+
+def hash_split(source: str, keys: list[str], seed: int, fraction: float, strata: list[str] | None = None) -> str:
+    """``source`` with ``is_test``: the seeded MD5 bucket split of the Spark jobs.
+
+    Rows hash into 4,096 buckets; per stratum, the lowest buckets whose running count comes
+    closest to ``fraction`` of the rows form the test set (ties: fewer buckets).
+    """
+    strata = strata or []
+    text = "concat_ws(':', '{}', {})".format(
+        seed, ", ".join(f"coalesce(CAST({k} AS VARCHAR), '\\N')" for k in keys))
+    part = ", ".join(strata)
+    by = f"PARTITION BY {part}" if strata else ""
+    join_on = " AND ".join(f"h.{s} IS NOT DISTINCT FROM c.{s}" for s in strata) or "TRUE"
+    group = ", ".join(strata + ["bucket"])
+    sel = ", ".join(strata)
+    sel_comma = sel + ", " if strata else ""
+    return f"""
+(WITH hashed AS (
+  SELECT *, ('0x' || substr(md5({text}), 1, 8))::BIGINT >> 20 AS bucket FROM ({source})
+),
+hist AS (
+  SELECT {sel_comma}bucket, count(*) AS n,
+         sum(count(*)) OVER ({by} ORDER BY bucket) AS running,
+         sum(count(*)) OVER ({by}) AS total
+  FROM hashed GROUP BY {group}
+),
+candidates AS (
+  SELECT {sel_comma}0 AS cutoff, {fraction}::DOUBLE * max(total) AS gap FROM hist {"GROUP BY " + sel if strata else ""}
+  UNION ALL
+  SELECT {sel_comma}bucket + 1 AS cutoff, abs(running - {fraction}::DOUBLE * total) AS gap FROM hist
+),
+cut AS (
+  SELECT {sel_comma}arg_min(cutoff, (gap, cutoff)) AS cutoff FROM candidates {"GROUP BY " + sel if strata else ""}
+)
+SELECT h.* EXCLUDE (bucket), h.bucket < c.cutoff AS is_test FROM hashed h JOIN cut c ON {join_on})
+"""

@@ -4,10 +4,10 @@ import os
 
 import pytest
 
-from coursepulse.plans import clickstream, clickstream_sql, streams, streams_sql, text, text_sql
+from coursepulse.plans import clickstream, clickstream_sql, models, models_sql, streams, streams_sql, text, text_sql
 from tests.duckdb_rows import duck, duck_rows, spark_rows
 
-PAIRS = [(clickstream, clickstream_sql), (text, text_sql), (streams, streams_sql)]
+PAIRS = [(clickstream, clickstream_sql), (text, text_sql), (streams, streams_sql), (models, models_sql)]
 CASES = [
     (name[: -len("_SQL")].lower(), module, sql_module)
     for module, sql_module in PAIRS
