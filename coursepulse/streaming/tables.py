@@ -44,8 +44,9 @@ def blocklist_filter_stream(lines: DataFrame, blocked: DataFrame, out: str, quar
     return start_batches(lines, handle, checkpoint, trigger)
 
 
-def passed_lines(spark: SparkSession, out: str) -> DataFrame:
-    return read_ledger(spark, out, PASSED_SCHEMA).select("line_id", "value")
+def passed_lines(spark: SparkSession, out: str, schema: T.StructType = PASSED_SCHEMA) -> DataFrame:
+    """Lines the filter passed, with the columns they were read with (``schema``)."""
+    return read_ledger(spark, out, schema).select(*schema.fieldNames())
 
 
 def cell_upsert_stream(puts: DataFrame, out: str, checkpoint: str,

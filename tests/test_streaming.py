@@ -170,3 +170,18 @@ def test_word_counts_are_appended_to_a_database(spark, scratch):
     finish(WS.word_count_to_database(lines, url, "wordcount", props, f"{scratch}/ck"))
     got = sorted((r.word, r.wordcount) for r in spark.read.jdbc(url, "wordcount", properties=props).collect())
     assert got == [("a", 1), ("it's", 1), ("it's", 1)]
+
+
+def test_landed_agent_events_counted_per_ten_seconds(spark, scratch):
+    # Made-up agent events landed as one file; one body is not valid UTF-8.
+    from coursepulse.streaming import apps
+    schema = "agent string, body binary, received_at timestamp"
+    rows = [("a1", b"\tx y x\r\n", dt.datetime(2026, 3, 1, 0, 0, 1)),
+            ("a1", b"y \xc3(", dt.datetime(2026, 3, 1, 0, 0, 12))]
+    spark.createDataFrame(rows, schema).write.parquet(f"{scratch}/events")
+    q = apps.agent_event_word_count(spark, f"{scratch}/events", schema, f"{scratch}/out", f"{scratch}/ck",
+                                    show_rows=0)
+    q.processAllAvailable()
+    q.stop()
+    got = {(r.batch_start.second, r.word): r["count"] for r in WS.per_batch_totals(spark, f"{scratch}/out").collect()}
+    assert got == {(0, "x"): 2, (0, "y"): 1, (10, "y"): 1, (10, "�("): 1}
