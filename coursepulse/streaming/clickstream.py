@@ -24,6 +24,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from coursepulse.operators import clickstream as C
 from coursepulse.operators.counters import counter_totals, read_ledger, write_batch, writer_id
+from coursepulse.operators.ledger import compact, merged
 from coursepulse.sinks import topic_publish_stream
 from coursepulse.functions.times import interval_start
 from coursepulse.sources.streams import topic_stream
@@ -115,8 +116,13 @@ def clickstream_from_topics(spark: SparkSession, brokers: str, topics: str, grou
 
 
 def counters(spark: SparkSession, out: str, name: str) -> DataFrame:
-    """Current totals of one counter table of the job."""
-    return counter_totals(read_ledger(spark, f"{out}/{name}", SCHEMAS[name]), KEYS[name])
+    """Current totals of one counter table of the job (newest snapshot plus newer increments)."""
+    return merged(spark, f"{out}/{name}", SCHEMAS[name], lambda rows: counter_totals(rows, KEYS[name]))
+
+
+def compact_counters(spark: SparkSession, out: str, name: str) -> int:
+    """Roll one counter table's increments into a new snapshot generation (see :mod:`~coursepulse.operators.ledger`)."""
+    return compact(spark, f"{out}/{name}", SCHEMAS[name], lambda rows: counter_totals(rows, KEYS[name]))
 
 
 def quarantined(spark: SparkSession, out: str) -> DataFrame:

@@ -8,6 +8,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from coursepulse.operators import blocklist as B
 from coursepulse.operators.counters import CELL_KEY, latest_cells, read_ledger, write_batch, writer_id
+from coursepulse.operators.ledger import compact, merged
 from coursepulse.session import broadcast_if_small
 from coursepulse.streaming.runner import AVAILABLE_NOW, start_batches
 
@@ -66,6 +67,15 @@ def cell_upsert_stream(puts: DataFrame, out: str, checkpoint: str,
     return start_batches(puts, handle, checkpoint, trigger)
 
 
+def _winners(rows: DataFrame) -> DataFrame:
+    return latest_cells(rows).select(*CELL_SCHEMA.fieldNames())
+
+
 def cell_table(spark: SparkSession, out: str) -> DataFrame:
     """Current cell values: ``row_key, family, qualifier, value, version``."""
-    return latest_cells(read_ledger(spark, out, CELL_SCHEMA)).select(*CELL_KEY, "value", "version")
+    return merged(spark, out, CELL_SCHEMA, _winners).select(*CELL_KEY, "value", "version")
+
+
+def compact_cells(spark: SparkSession, out: str) -> int:
+    """Roll the stored cell batches into a new snapshot generation."""
+    return compact(spark, out, CELL_SCHEMA, _winners)

@@ -5,7 +5,6 @@ import os
 import time
 import uuid
 
-from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from coursepulse.operators.counters import counter_lookup, counter_totals, read_ledger, write_batch
@@ -185,3 +184,25 @@ def test_landed_agent_events_counted_per_ten_seconds(spark, scratch):
     q.stop()
     got = {(r.batch_start.second, r.word): r["count"] for r in WS.per_batch_totals(spark, f"{scratch}/out").collect()}
     assert got == {(0, "x"): 2, (0, "y"): 1, (10, "y"): 1, (10, "�("): 1}
+
+
+def test_compaction_keeps_totals_and_later_batches(spark, scratch):
+    from coursepulse.operators.ledger import committed_generations
+    schema = CS.SCHEMAS["course_counters"]
+    rows = lambda n: spark.createDataFrame([("20260301", 1, n), ("20260302", 2, 1)], schema)
+    out = f"{scratch}/out"
+    root = f"{out}/course_counters"
+    write_batch(rows(5), root, "w1", 0)
+    write_batch(rows(7), root, "w1", 1)
+    total = lambda: {(r.day, r.course_id): r.click_count for r in CS.counters(spark, out, "course_counters").collect()}
+    assert total() == {("20260301", 1): 12, ("20260302", 2): 2}
+    assert CS.compact_counters(spark, out, "course_counters") == 1
+    assert total() == {("20260301", 1): 12, ("20260302", 2): 2}
+    write_batch(rows(7), root, "w1", 1)  # a replay of an absorbed batch changes nothing
+    write_batch(rows(1), root, "w1", 2)
+    write_batch(rows(4), root, "w2", 0)
+    assert total() == {("20260301", 1): 17, ("20260302", 2): 4}
+    assert CS.compact_counters(spark, out, "course_counters") == 2
+    assert CS.compact_counters(spark, out, "course_counters") == 0
+    assert committed_generations(spark, root) == [1, 2]
+    assert total() == {("20260301", 1): 17, ("20260302", 2): 4}
