@@ -29,8 +29,11 @@ def input_identity(spark: SparkSession, path: str) -> tuple:
 def fitted(spark: SparkSession, name: str, inputs: list[str], settings: tuple,
            fit: Callable[[], Any]) -> Any:
     """The model ``fit()`` returns, fitted at most once per application and input version."""
-    key = (spark.sparkContext.applicationId, name, settings,
-           tuple(input_identity(spark, p) for p in inputs))
+    try:
+        key = (spark.sparkContext.applicationId, name, settings,
+               tuple(input_identity(spark, p) for p in inputs))
+    except Exception:  # no file-system view of the inputs: fit without reuse
+        return fit()
     if key not in _FITTED:
         _FITTED[key] = fit()
     return _FITTED[key]

@@ -68,7 +68,9 @@ def spread_small_input(df: DataFrame, min_partitions: int | None = None) -> Data
     an input that already has enough partitions (any large table) is returned unchanged, so
     no shuffle is added at scale. Only the plan is inspected, nothing is run.
     """
-    slots = min_partitions or df.sparkSession.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() < slots:
-        return df.repartition(slots)
-    return df
+    try:
+        slots = min_partitions or df.sparkSession.sparkContext.defaultParallelism
+        partitions = df.rdd.getNumPartitions()
+    except Exception:  # sessions without a local view of the plan's partitions
+        return df
+    return df.repartition(slots) if partitions < slots else df

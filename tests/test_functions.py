@@ -104,3 +104,39 @@ def test_decode_body_replaces_bad_bytes_and_trims_controls(spark):
     df = spark.createDataFrame(rows, "b binary")
     got = [r[0] for r in df.select(decode_body(F.col("b"))).collect()]
     assert got == ["hello world", "caf�( tail", "", "a\x01b"]
+
+
+def jvm_course_id(path):
+    """Model of the course-id rule: /class paths give the integer before the last dot."""
+    import re
+    if not path.startswith("/class"):
+        return 0
+    parts = jvm_split(path, "/")
+    if len(parts) < 3 or "." not in parts[2]:
+        return None
+    stem = parts[2][: parts[2].rfind(".")]
+    if not re.fullmatch(r"[+-]?[0-9]+", stem):
+        return None
+    value = int(stem)
+    return value if -(2 ** 31) <= value < 2 ** 31 else None
+
+
+def jvm_host(referer):
+    parts = jvm_split(referer.replace("//", "/"), "/")
+    return parts[1] if len(parts) > 2 else ""
+
+
+_PATHS = st.builds(lambda a, b: a + b, st.sampled_from(["/class/", "/classes/", "/class", "/course/", "/", ""]),
+                   st.text(alphabet="0123456789.+-/x?=", max_size=12))
+
+
+@settings(max_examples=30, deadline=None)
+@given(st.lists(_PATHS, min_size=1, max_size=25))
+def test_course_id_matches_the_rule(spark, paths):
+    assert _one(spark, L.course_id, paths) == [jvm_course_id(p) for p in paths]
+
+
+@settings(max_examples=30, deadline=None)
+@given(st.lists(st.text(alphabet="ab:/.-? ", max_size=14), min_size=1, max_size=25))
+def test_referrer_host_matches_the_rule(spark, referers):
+    assert _one(spark, L.referrer_host, referers) == [jvm_host(r) for r in referers]
