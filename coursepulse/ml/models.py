@@ -74,9 +74,22 @@ def linear_regression(train: DataFrame, features: str = "features", label: str =
                             fitIntercept=True).fit(train)
 
 
-def isotonic_regression(train: DataFrame, features: str = "features", label: str = "label") -> Model:
+def isotonic_regression(train: DataFrame, features: str = "features", label: str = "label",
+                        weight: str | None = None) -> Model:
     """Non-decreasing step fit; predictions interpolate between fitted points and clamp outside."""
-    return IsotonicRegression(featuresCol=features, labelCol=label, isotonic=True).fit(train)
+    estimator = IsotonicRegression(featuresCol=features, labelCol=label, isotonic=True)
+    if weight:
+        estimator = estimator.setWeightCol(weight)
+    return estimator.fit(train)
+
+
+def pooled_points(train: DataFrame, x: str, y: str) -> DataFrame:
+    """One weighted point per distinct ``x``: the mean ``y`` and the number of rows.
+
+    Isotonic regression pools equal feature values into their weighted mean, so fitting on
+    these points gives the same model, with far fewer rows and no hot value in one sort task.
+    """
+    return train.groupBy(x).agg(F.avg(y).alias(y), F.count(F.lit(1)).cast("double").alias("weight"))
 
 
 def kmeans(train: DataFrame, k: int = 3, max_iter: int = 20, features: str = "features",

@@ -302,8 +302,9 @@ def price_logistic_iterations(spark: SparkSession, tables_dir: str) -> DataFrame
 def price_isotonic_regression(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Non-decreasing fit of price on area; predictions for held-out listings."""
     train, test = _price_split(spark, tables_dir)
-    with cached(train) as rows:
-        model = M.isotonic_regression(rows, label="price")
+    points = PR.assemble(M.pooled_points(train, "square", "price"), ["square"])
+    with cached(points) as rows:
+        model = M.isotonic_regression(rows, label="price", weight="weight")
     return model.transform(test).select("listing_id", "square", "price", "prediction")
 
 
