@@ -191,3 +191,41 @@ def test_review_features_match_hashing(spark, sf001):
     mismatch = tokens.join(per_review, "review_id", "left").where(
         F.coalesce(F.col("tokens"), F.lit(0.0)) != F.col("n")).count()
     assert mismatch == 0
+
+
+def murmur3_32(data: bytes, seed: int = 42) -> int:
+    """MurmurHash3 x86_32 of ``data`` as a signed 32-bit integer (the public algorithm)."""
+    c1, c2, mask = 0xCC9E2D51, 0x1B873593, 0xFFFFFFFF
+    h = seed & mask
+    rotl = lambda x, r: ((x << r) | (x >> (32 - r))) & mask
+    n = len(data) // 4 * 4
+    for i in range(0, n, 4):
+        k = int.from_bytes(data[i:i + 4], "little")
+        k = rotl((k * c1) & mask, 15) * c2 & mask
+        h = (rotl(h ^ k, 13) * 5 + 0xE6546B64) & mask
+    tail = data[n:]
+    if tail:
+        k = int.from_bytes(tail, "little")
+        h ^= rotl((k * c1) & mask, 15) * c2 & mask
+    h ^= len(data)
+    h ^= h >> 16
+    h = (h * 0x85EBCA6B) & mask
+    h ^= h >> 13
+    h = (h * 0xC2B2AE35) & mask
+    h ^= h >> 16
+    return h - (1 << 32) if h >= 1 << 31 else h
+
+
+def test_review_features_equal_a_brute_force_count(spark, sf0001):
+    from collections import Counter
+    from tests.test_functions import jvm_split
+    reviews = read_table(spark, sf0001, "review_texts").select("review_id", "text").collect()
+    per_review = {r.review_id: Counter(murmur3_32(t.encode("utf-8")) % 262144 for t in jvm_split(r.text, " "))
+                  for r in reviews}
+    df = Counter(b for counts in per_review.values() for b in counts)
+    n = len(reviews)
+    expected = {(rid, b): (float(tf), tf * math.log((n + 1) / (df[b] + 1)))
+                for rid, counts in per_review.items() for b, tf in counts.items()}
+    got = {(r.review_id, r.bucket): (r.tf, r.weight) for r in P.review_tfidf_features(spark, sf0001).collect()}
+    assert got.keys() == expected.keys()
+    assert all(got[k][0] == expected[k][0] and abs(got[k][1] - expected[k][1]) < 1e-9 for k in got)
