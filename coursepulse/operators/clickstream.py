@@ -231,6 +231,27 @@ def course_click_totals(daily: DataFrame) -> DataFrame:
     )
 
 
+def daily_visitors(clicks: DataFrame) -> DataFrame:
+    """Distinct client addresses per (day, course_id).
+
+    Redelivered copies cannot change a distinct count, so no record dedup is needed; the
+    distinct (day, course, address) triples are shuffled by all three columns, which spreads
+    a hot course over many tasks before the per-course count.
+    """
+    return (
+        clicks.select("day", "course_id", "ip").distinct()
+        .groupBy("day", "course_id").agg(F.count(F.lit(1)).alias("visitors"))
+    )
+
+
+def error_rates(clicks: DataFrame) -> DataFrame:
+    """Per (day, course_id): clicks, clicks answered with a status of 400 or more, and their share."""
+    return clicks.groupBy("day", "course_id").agg(
+        F.count(F.lit(1)).alias("clicks"),
+        F.count(F.when(F.col("status_code") >= 400, F.lit(1))).alias("error_clicks"),
+    ).withColumn("error_share", F.col("error_clicks") / F.col("clicks"))
+
+
 def messages_per_batch(raw: DataFrame, seconds: int = 60, time_col: str = "published_at") -> DataFrame:
     """Distinct records received per epoch-aligned batch, whatever their content."""
     records = distinct_records(raw.select(*RECORD_KEY, time_col))

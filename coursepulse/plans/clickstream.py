@@ -81,6 +81,18 @@ def republish_course_clicks(spark: SparkSession, tables_dir: str) -> DataFrame:
     return C.click_messages(C.clean_course_clicks(_raw(spark, tables_dir)))
 
 
+def daily_course_visitors(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Distinct client addresses that clicked each course on each day."""
+    clicks = C.course_clicks(C.parsed_records(_raw(spark, tables_dir)))
+    return C.daily_visitors(clicks)
+
+
+def course_error_rates(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per day and course: clicks, clicks answered with an error status (400 or more) and their share."""
+    clicks = C.course_click_events(_raw(spark, tables_dir), "day", "course_id", "status_code")
+    return C.error_rates(clicks)
+
+
 # Days the counter point reads cover, and the course ids asked for on each day.
 LOOKUP_FIRST_DAY = dt.date(2026, 3, 1)
 LOOKUP_LAST_DAY = dt.date(2026, 3, 28)

@@ -134,3 +134,14 @@ keys AS (
 SELECT k.day, k.host, k.course_id, coalesce(d.click_count, 0)::BIGINT AS click_count
 FROM keys k LEFT JOIN daily d ON k.day = d.day AND k.host = d.host AND k.course_id = d.course_id
 """
+
+DAILY_COURSE_VISITORS_SQL = PARSED_CLICKS + """
+SELECT day, course_id, count(DISTINCT ip)::BIGINT AS visitors FROM clicks GROUP BY day, course_id
+"""
+
+COURSE_ERROR_RATES_SQL = PARSED_CLICKS + """
+SELECT day, course_id, count(*)::BIGINT AS clicks,
+       count(*) FILTER (WHERE status_code >= 400)::BIGINT AS error_clicks,
+       count(*) FILTER (WHERE status_code >= 400) / count(*) AS error_share
+FROM clicks GROUP BY day, course_id
+"""
