@@ -1,9 +1,9 @@
 """Replay-safe counter and cell tables.
 
 A counter table is a ledger of per-batch increments stored as Parquet partitions
-``writer=<w>/batch=<b>``. Writing a batch overwrites only its own partition, so a replayed
-batch (same writer, same batch id) leaves the totals unchanged, and a late click simply adds
-to its own day. Totals are the sum of all increments per key.
+``writer=<w>/batch=<b>``. A batch's partition appears whole or not at all, and a replayed
+batch (same writer, same batch id) finds it in place and adds nothing, so the totals stay
+exact; a late click simply adds to its own day. Totals are the sum of all increments per key.
 
 A cell table keeps, per ``(row_key, family, qualifier)``, the value of the put with the
 highest ``(version, put_id)``. Taking that maximum is order-free and idempotent, so cells can
@@ -14,6 +14,7 @@ from __future__ import annotations
 
 import datetime as dt
 import hashlib
+import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -27,16 +28,34 @@ def writer_id(checkpoint: str) -> str:
     return "w" + hashlib.sha1(checkpoint.encode("utf-8")).hexdigest()[:16]
 
 
-def write_batch(df: DataFrame, root: str, writer: str, batch_id: int) -> None:
-    """Write one batch of rows to its own ledger partition, replacing an earlier attempt."""
-    (
-        df.withColumn("writer", F.lit(writer))
-        .withColumn("batch", F.lit(int(batch_id)).cast("bigint"))
-        .write.mode("overwrite")
-        .option("partitionOverwriteMode", "dynamic")
-        .partitionBy("writer", "batch")
-        .parquet(root)
-    )
+def hadoop_path(spark, path: str):
+    """A Hadoop path and its file system, for metadata operations on the driver."""
+    jvm = spark.sparkContext._jvm
+    hpath = jvm.org.apache.hadoop.fs.Path(path)
+    return hpath, hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+
+
+def write_batch(df: DataFrame, root: str, writer: str, batch_id: int) -> bool:
+    """Store one batch of rows as partition ``writer=<writer>/batch=<batch_id>`` of a ledger.
+
+    The rows are written to a fresh staging folder under ``<root>/_staging`` and then renamed
+    into place, so a partition is either complete or absent. A partition that already exists
+    was committed by an earlier attempt of the same batch, whose rows a replay reproduces,
+    so the replay is skipped. Nothing already stored is ever removed. Returns True when this
+    call stored the batch.
+    """
+    spark = df.sparkSession
+    final, fs = hadoop_path(spark, f"{root}/writer={writer}/batch={int(batch_id)}")
+    if fs.exists(final):
+        return False
+    staging_path = f"{root}/_staging/{writer}-{int(batch_id)}-{uuid.uuid4().hex}"
+    df.write.mode("errorifexists").parquet(staging_path)
+    staging, _ = hadoop_path(spark, staging_path)
+    fs.mkdirs(final.getParent())
+    if fs.rename(staging, final):
+        return True
+    fs.delete(staging, True)  # a concurrent attempt committed first; drop this run's own copy
+    return False
 
 
 def read_ledger(spark: SparkSession, root: str, schema: T.StructType) -> DataFrame:

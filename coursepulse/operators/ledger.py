@@ -21,33 +21,34 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from coursepulse.operators.counters import read_ledger
+from coursepulse.operators.counters import hadoop_path, read_ledger
 
 SNAPSHOTS = "_snapshots"
 COMMITTED = "_COMMITTED"
 MARKS_SCHEMA = T.StructType([T.StructField("writer", T.StringType()), T.StructField("upto", T.LongType())])
 
 
-def _fs(spark: SparkSession, path: str):
-    jvm = spark.sparkContext._jvm
-    hpath = jvm.org.apache.hadoop.fs.Path(path)
-    return hpath, hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-
-
-def committed_generations(spark: SparkSession, root: str) -> list[int]:
-    """Numbers of the snapshot generations whose commit marker exists, ascending."""
-    hpath, fs = _fs(spark, f"{root}/{SNAPSHOTS}")
+def _generations(spark: SparkSession, root: str, committed_only: bool) -> list[int]:
+    hpath, fs = hadoop_path(spark, f"{root}/{SNAPSHOTS}")
     if not fs.exists(hpath):
         return []
     jvm = spark.sparkContext._jvm
     gens = []
     for status in fs.listStatus(hpath):
         name = status.getPath().getName()
-        if name.startswith("gen=") and fs.exists(jvm.org.apache.hadoop.fs.Path(status.getPath(), COMMITTED)):
-            gens.append(int(name[len("gen="):]))
+        if not name.startswith("gen="):
+            continue
+        if committed_only and not fs.exists(jvm.org.apache.hadoop.fs.Path(status.getPath(), COMMITTED)):
+            continue
+        gens.append(int(name[len("gen="):]))
     return sorted(gens)
 
 
+def committed_generations(spark: SparkSession, root: str) -> list[int]:
+    """Numbers of the snapshot generations whose commit marker exists, ascending."""
+    return _generations(spark, root, committed_only=True)
+
+
 def _latest(spark: SparkSession, root: str, schema: T.StructType):
     gens = committed_generations(spark, root)
     if not gens:
@@ -79,6 +80,8 @@ def compact(spark: SparkSession, root: str, schema: T.StructType,
             merge: Callable[[DataFrame], DataFrame]) -> int:
     """Write the next snapshot generation and return its number (0 when there was nothing new).
 
+    Generations are numbered past every existing one, so nothing stored is overwritten.
+
     The marks are read first and the snapshot covers exactly the partitions up to them, so
     batches landing while compaction runs are left for the next generation.
     """
@@ -93,10 +96,12 @@ def compact(spark: SparkSession, root: str, schema: T.StructType,
     for writer, top in tops.items():
         upto = upto | ((F.col("writer") == writer) & (F.col("batch") <= top))
     rows = merge(base.unionByName(fresh.where(upto).select(*schema.fieldNames())))
-    target = f"{root}/{SNAPSHOTS}/gen={gen + 1}"
-    rows.write.mode("overwrite").parquet(f"{target}/data")
-    spark.createDataFrame(list(marks.items()), MARKS_SCHEMA).coalesce(1).write.mode("overwrite").parquet(
+    # A generation left without its marker by an interrupted compaction keeps its number.
+    new_gen = max([gen, *_generations(spark, root, committed_only=False)]) + 1
+    target = f"{root}/{SNAPSHOTS}/gen={new_gen}"
+    rows.write.mode("errorifexists").parquet(f"{target}/data")
+    spark.createDataFrame(list(marks.items()), MARKS_SCHEMA).coalesce(1).write.mode("errorifexists").parquet(
         f"{target}/marks")
-    marker, fs = _fs(spark, f"{target}/{COMMITTED}")
-    fs.create(marker, True).close()
-    return gen + 1
+    marker, fs = hadoop_path(spark, f"{target}/{COMMITTED}")
+    fs.create(marker, False).close()
+    return new_gen

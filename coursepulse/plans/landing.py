@@ -2,8 +2,8 @@
 
 Each job reads stored tables, writes the usable rows to one Parquet table and the rejected
 rows (with enough identity to find them again) to a quarantine table, so bad input is kept
-rather than lost. Outputs are replaced as a whole, so a rerun after a failure gives the same
-tables.
+rather than lost. Outputs go to new folders: a job refuses to write over existing data,
+so give a rerun a fresh ``out``.
 """
 
 from __future__ import annotations
@@ -20,7 +20,7 @@ from coursepulse.session import read_table, use_utc
 
 
 def _write(df: DataFrame, path: str) -> None:
-    df.write.mode("overwrite").parquet(path)
+    df.write.mode("errorifexists").parquet(path)
 
 
 def land_clean_clicks(spark: SparkSession, tables_dir: str, out: str) -> None:
