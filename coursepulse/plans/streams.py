@@ -79,11 +79,17 @@ def agent_push_word_count(spark: SparkSession, tables_dir: str) -> DataFrame:
     return _per_batch(spark, lines, "agent_push_word_count", 5, time_col="received_at")
 
 
+def _state_partitions(spark: SparkSession) -> int:
+    """State partitions for a replayed table: one per task slot of this session."""
+    return spark.sparkContext.defaultParallelism
+
+
 def running_word_count(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Totals of every socket word over all batches, as the running count emits them."""
     lines = _lines(spark, tables_dir, "socket").select("value")
     run = run_folder(spark, "running_word_count")
-    finish(WS.running_word_count(lines, f"{run}/out", f"{run}/checkpoint"))
+    finish(WS.running_word_count(lines, f"{run}/out", f"{run}/checkpoint",
+                                 state_partitions=_state_partitions(spark)))
     return WS.running_totals(spark, f"{run}/out")
 
 
@@ -96,7 +102,8 @@ def resumable_word_count(spark: SparkSession, tables_dir: str) -> DataFrame:
     lines = _lines(spark, tables_dir, "socket").select("value")
     run = run_folder(spark, "resumable_word_count")
     for _ in range(2):
-        finish(WS.running_word_count(lines, f"{run}/out", f"{run}/checkpoint", output_mode="update"))
+        finish(WS.running_word_count(lines, f"{run}/out", f"{run}/checkpoint", output_mode="update",
+                                     state_partitions=_state_partitions(spark)))
     return WS.running_totals(spark, f"{run}/out")
 
 
@@ -138,7 +145,8 @@ def _clickstream(spark: SparkSession, tables_dir: str, job: str, outputs: tuple[
     use_utc(spark)
     records = table_stream(spark, tables_dir, "click_messages")
     run = run_folder(spark, job)
-    finish(CS.clickstream_job(records, f"{run}/out", f"{run}/checkpoint", outputs=outputs))
+    finish(CS.clickstream_job(records, f"{run}/out", f"{run}/checkpoint", outputs=outputs,
+                              state_partitions=_state_partitions(spark)))
     return f"{run}/out"
 
 

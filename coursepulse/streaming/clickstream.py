@@ -89,8 +89,12 @@ def _batch_outputs(facts: DataFrame, outputs: tuple[str, ...]) -> dict[str, Data
 def clickstream_job(records: DataFrame, out: str, checkpoint: str,
                     outputs: tuple[str, ...] = ("quarantine", "course_counters", "referrer_counters"),
                     dedup_within: str | None = "1 hour",
-                    trigger: str | None = AVAILABLE_NOW) -> StreamingQuery:
-    """Start the clickstream query over a stream of topic records, writing ``outputs`` under ``out``."""
+                    trigger: str | None = AVAILABLE_NOW,
+                    state_partitions: int | None = None) -> StreamingQuery:
+    """Start the clickstream query over a stream of topic records, writing ``outputs`` under ``out``.
+
+    ``state_partitions`` sizes the dedup state (see :func:`~coursepulse.streaming.runner.start_batches`).
+    """
     unknown = set(outputs) - set(OUTPUTS)
     if unknown:
         raise ValueError(f"unknown outputs: {sorted(unknown)}")
@@ -103,7 +107,7 @@ def clickstream_job(records: DataFrame, out: str, checkpoint: str,
             write_batch(frame, f"{out}/{name}", writer, batch_id)
         facts.unpersist()
 
-    return start_batches(distinct, handle, checkpoint, trigger)
+    return start_batches(distinct, handle, checkpoint, trigger, state_partitions=state_partitions)
 
 
 def clickstream_from_topics(spark: SparkSession, brokers: str, topics: str, group: str,

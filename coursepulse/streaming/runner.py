@@ -10,16 +10,37 @@ from pyspark.sql.streaming import StreamingQuery
 AVAILABLE_NOW = "availableNow"
 
 
+SHUFFLE_PARTITIONS = "spark.sql.shuffle.partitions"
+
+
 def start_batches(stream: DataFrame, handle: Callable[[DataFrame, int], None], checkpoint: str,
                   trigger: str | None = AVAILABLE_NOW, output_mode: str = "append",
-                  name: str | None = None) -> StreamingQuery:
+                  name: str | None = None, state_partitions: int | None = None) -> StreamingQuery:
     """Start a query that passes each micro-batch to ``handle(batch, batch_id)``.
 
     ``trigger`` is ``"availableNow"`` (process what is there, then stop), a processing-time
     interval such as ``"5 seconds"``, or None for back-to-back batches. Progress and state
     live in ``checkpoint``; restarting with the same folder resumes after the last
     committed batch.
+
+    ``state_partitions`` sets how many partitions the query's state (dedup ids, running
+    totals) is kept in. A query takes its own copy of the session settings when it starts
+    and records this number in its checkpoint on the first batch, so the session setting
+    is changed only while the query starts and is restored at once.
     """
+    spark = stream.sparkSession
+    previous = spark.conf.get(SHUFFLE_PARTITIONS) if state_partitions else None
+    if state_partitions:
+        spark.conf.set(SHUFFLE_PARTITIONS, str(state_partitions))
+    try:
+        return _start(stream, handle, checkpoint, trigger, output_mode, name)
+    finally:
+        if state_partitions:
+            spark.conf.set(SHUFFLE_PARTITIONS, previous)
+
+
+def _start(stream: DataFrame, handle, checkpoint: str, trigger: str | None, output_mode: str,
+           name: str | None) -> StreamingQuery:
     writer = (
         stream.writeStream.foreachBatch(handle)
         .outputMode(output_mode)

@@ -206,3 +206,12 @@ def test_compaction_keeps_totals_and_later_batches(spark, scratch):
     assert CS.compact_counters(spark, out, "course_counters") == 0
     assert committed_generations(spark, root) == [1, 2]
     assert total() == {("20260301", 1): 17, ("20260302", 2): 4}
+
+
+def test_state_partitions_leave_the_session_setting_alone(spark, scratch):
+    before = spark.conf.get("spark.sql.shuffle.partitions")
+    land_text(f"{scratch}/landing", "1.txt", ["a b a"], time.time() - 5)
+    lines = file_line_stream(spark, f"{scratch}/landing").select("value")
+    finish(WS.running_word_count(lines, f"{scratch}/out", f"{scratch}/ck", state_partitions=3))
+    assert spark.conf.get("spark.sql.shuffle.partitions") == before
+    assert as_dict(WS.running_totals(spark, f"{scratch}/out")) == {"a": 2, "b": 1}
