@@ -140,3 +140,16 @@ def test_course_id_matches_the_rule(spark, paths):
 @given(st.lists(st.text(alphabet="ab:/.-? ", max_size=14), min_size=1, max_size=25))
 def test_referrer_host_matches_the_rule(spark, referers):
     assert _one(spark, L.referrer_host, referers) == [jvm_host(r) for r in referers]
+
+
+def test_parse_fails_on_a_malformed_line_when_asked(spark):
+    from coursepulse.operators.clickstream import parse_click_log
+    # Made-up access-log lines: one good course click, one line with a word for a status.
+    good = '10.0.0.1\t2026-03-01 10:00:00\t"GET /class/7.html HTTP/1.1"\t404\t-'
+    bad = '10.0.0.2\t2026-03-01 10:00:00\t"GET /course/list HTTP/1.1"\tok\t-'
+    ok = parse_click_log(spark.createDataFrame([(good,)], "line string"), on_error="fail").first()
+    assert (ok.course_id, ok.status_code, ok.day, ok.well_formed) == (7, 404, "20260301", True)
+    with pytest.raises(Exception, match="malformed access-log line"):
+        parse_click_log(spark.createDataFrame([(good,), (bad,)], "line string"), on_error="fail").collect()
+    flagged = parse_click_log(spark.createDataFrame([(bad,)], "line string")).first()
+    assert flagged.well_formed is False and flagged.course_id == 0
