@@ -72,3 +72,22 @@ def test_metrics_on_fixed_predictions(spark):
                                   "label int, prediction double, rating double, guess double")
     assert accuracy(preds).first().accuracy == 0.5
     assert rmse(preds, "rating", "guess").first().rmse == pytest.approx((0.5) ** 0.5)
+
+
+def test_pairs_are_read_from_bracketed_groups(spark):
+    from coursepulse.operators.records import measurement_groups
+    # Made-up body lines: integers, spaces inside brackets, a group with no comma, a blank line.
+    lines = spark.createDataFrame([("  [1.0, 2.5], [3, 4],",), ("[ 5 ,6 ], [7 8], [9,10,11]",), ("   ",)], "line string")
+    got = [(r.pair_no, r.height, r.weight, r.well_formed)
+           for r in measurement_groups(lines).orderBy("line", "pair_no").collect()]
+    assert got == [(1, 1.0, 2.5, True), (2, 3.0, 4.0, True),
+                   (1, 5.0, 6.0, True), (2, 78.0, None, False), (3, 9.0, 10.0, True)]
+
+
+def test_isotonic_fit_pools_violators(spark):
+    from coursepulse.ml import models as M
+    train = PR.assemble(spark.createDataFrame([(1.0, 1.0), (2.0, 4.0), (3.0, 2.0), (4.0, 5.0)],
+                                              "square double, price double"), ["square"])
+    test = PR.assemble(spark.createDataFrame([(0.0,), (1.5,), (2.5,), (9.0,)], "square double"), ["square"])
+    model = M.isotonic_regression(train, label="price")
+    assert [r.prediction for r in model.transform(test).orderBy("square").collect()] == pytest.approx([1, 2, 3, 5])
