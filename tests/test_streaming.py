@@ -215,3 +215,17 @@ def test_state_partitions_leave_the_session_setting_alone(spark, scratch):
     finish(WS.running_word_count(lines, f"{scratch}/out", f"{scratch}/ck", state_partitions=3))
     assert spark.conf.get("spark.sql.shuffle.partitions") == before
     assert as_dict(WS.running_totals(spark, f"{scratch}/out")) == {"a": 2, "b": 1}
+
+
+def test_one_interval_split_over_micro_batches_counts_once(spark, scratch):
+    # Made-up socket lines landed as two files, so two micro-batches share one 5-second interval.
+    schema = "value string, arrived_at timestamp"
+    for rows in ([("a b", dt.datetime(2026, 3, 1, 0, 0, 1))], [("a", dt.datetime(2026, 3, 1, 0, 0, 3))]):
+        spark.createDataFrame(rows, schema).coalesce(1).write.mode("append").parquet(f"{scratch}/in")
+        time.sleep(1.1)
+    lines = landed_table_stream(spark, f"{scratch}/in", schema, max_files_per_trigger=1)
+    query = WS.per_batch_word_count(lines, f"{scratch}/out", f"{scratch}/ck", seconds=5)
+    finish(query)
+    assert len([p for p in query.recentProgress if p["numInputRows"] > 0]) == 2
+    got = {(r.batch_start.second, r.word): r["count"] for r in WS.per_batch_totals(spark, f"{scratch}/out").collect()}
+    assert got == {(0, "a"): 2, (0, "b"): 1}
