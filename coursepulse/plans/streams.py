@@ -18,7 +18,7 @@ from coursepulse.sources.streams import table_stream
 from coursepulse.streaming import clickstream as CS
 from coursepulse.streaming import tables as TS
 from coursepulse.streaming import wordcount as WS
-from coursepulse.streaming.runner import finish
+from coursepulse.streaming.runner import NO_DATA_BATCHES, finish
 
 
 def _lines(spark: SparkSession, tables_dir: str, channel: str) -> DataFrame:
@@ -145,8 +145,11 @@ def _clickstream(spark: SparkSession, tables_dir: str, job: str, outputs: tuple[
     use_utc(spark)
     records = table_stream(spark, tables_dir, "click_messages")
     run = run_folder(spark, job)
+    # The replay stops once the stored rows are in; a batch that would only evict dedup state
+    # after the last rows is skipped.
     finish(CS.clickstream_job(records, f"{run}/out", f"{run}/checkpoint", outputs=outputs,
-                              state_partitions=_state_partitions(spark)))
+                              state_partitions=_state_partitions(spark),
+                              settings={NO_DATA_BATCHES: "false"}))
     return f"{run}/out"
 
 

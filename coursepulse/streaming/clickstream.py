@@ -90,10 +90,12 @@ def clickstream_job(records: DataFrame, out: str, checkpoint: str,
                     outputs: tuple[str, ...] = ("quarantine", "course_counters", "referrer_counters"),
                     dedup_within: str | None = "1 hour",
                     trigger: str | None = AVAILABLE_NOW,
-                    state_partitions: int | None = None) -> StreamingQuery:
+                    state_partitions: int | None = None,
+                    settings: dict[str, str] | None = None) -> StreamingQuery:
     """Start the clickstream query over a stream of topic records, writing ``outputs`` under ``out``.
 
-    ``state_partitions`` sizes the dedup state (see :func:`~coursepulse.streaming.runner.start_batches`).
+    ``state_partitions`` sizes the dedup state and ``settings`` holds further SQL settings
+    for this query (see :func:`~coursepulse.streaming.runner.start_batches`).
     """
     unknown = set(outputs) - set(OUTPUTS)
     if unknown:
@@ -107,7 +109,8 @@ def clickstream_job(records: DataFrame, out: str, checkpoint: str,
             write_batch(frame, f"{out}/{name}", writer, batch_id)
         facts.unpersist()
 
-    return start_batches(distinct, handle, checkpoint, trigger, state_partitions=state_partitions)
+    return start_batches(distinct, handle, checkpoint, trigger, state_partitions=state_partitions,
+                         settings=settings)
 
 
 def clickstream_from_topics(spark: SparkSession, brokers: str, topics: str, group: str,

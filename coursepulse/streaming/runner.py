@@ -11,11 +11,13 @@ AVAILABLE_NOW = "availableNow"
 
 
 SHUFFLE_PARTITIONS = "spark.sql.shuffle.partitions"
+NO_DATA_BATCHES = "spark.sql.streaming.noDataMicroBatches.enabled"
 
 
 def start_batches(stream: DataFrame, handle: Callable[[DataFrame, int], None], checkpoint: str,
                   trigger: str | None = AVAILABLE_NOW, output_mode: str = "append",
-                  name: str | None = None, state_partitions: int | None = None) -> StreamingQuery:
+                  name: str | None = None, state_partitions: int | None = None,
+                  settings: dict[str, str] | None = None) -> StreamingQuery:
     """Start a query that passes each micro-batch to ``handle(batch, batch_id)``.
 
     ``trigger`` is ``"availableNow"`` (process what is there, then stop), a processing-time
@@ -24,19 +26,26 @@ def start_batches(stream: DataFrame, handle: Callable[[DataFrame, int], None], c
     committed batch.
 
     ``state_partitions`` sets how many partitions the query's state (dedup ids, running
-    totals) is kept in. A query takes its own copy of the session settings when it starts
-    and records this number in its checkpoint on the first batch, so the session setting
-    is changed only while the query starts and is restored at once.
+    totals) is kept in; ``settings`` are further SQL settings for this query only. A query
+    takes its own copy of the session settings when it starts (and records the state
+    partition count in its checkpoint on the first batch), so the session's own values are
+    changed only while the query starts and are restored at once.
     """
     spark = stream.sparkSession
-    previous = spark.conf.get(SHUFFLE_PARTITIONS) if state_partitions else None
+    wanted = dict(settings or {})
     if state_partitions:
-        spark.conf.set(SHUFFLE_PARTITIONS, str(state_partitions))
+        wanted[SHUFFLE_PARTITIONS] = str(state_partitions)
+    previous = {key: spark.conf.get(key, None) for key in wanted}
+    for key, value in wanted.items():
+        spark.conf.set(key, value)
     try:
         return _start(stream, handle, checkpoint, trigger, output_mode, name)
     finally:
-        if state_partitions:
-            spark.conf.set(SHUFFLE_PARTITIONS, previous)
+        for key, value in previous.items():
+            if value is None:
+                spark.conf.unset(key)
+            else:
+                spark.conf.set(key, value)
 
 
 def _start(stream: DataFrame, handle, checkpoint: str, trigger: str | None, output_mode: str,
