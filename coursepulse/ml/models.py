@@ -107,7 +107,7 @@ def lda(train: DataFrame, k: int = 3, max_iter: int = 40, features: str = "featu
 
 def als(train: DataFrame, user: str = "user", item: str = "item", rating: str = "rating",
         rank: int = 10, max_iter: int = 20, reg: float = 0.01, seed: int = SEED,
-        checkpoint_interval: int = 5) -> Model:
+        checkpoint_interval: int = 10) -> Model:
     """Explicit-feedback matrix factorisation; unseen users or items are dropped when scoring.
 
     Every ``checkpoint_interval`` iterations the factors are checkpointed to the context's

@@ -13,14 +13,14 @@ from typing import Any
 
 from pyspark.sql import SparkSession
 
+from coursepulse.operators.counters import hadoop_path
+
 _FITTED: dict[tuple, Any] = {}
 
 
 def input_identity(spark: SparkSession, path: str) -> tuple:
     """``(path, length, modification time)`` of a file or folder, from the cluster file system."""
-    jvm = spark.sparkContext._jvm
-    hpath = jvm.org.apache.hadoop.fs.Path(path)
-    fs = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    hpath, fs = hadoop_path(spark, path)
     status = fs.getFileStatus(hpath)
     length = fs.getContentSummary(hpath).getLength()
     return (str(status.getPath()), int(length), int(status.getModificationTime()))
