@@ -13,7 +13,7 @@ from typing import Any
 
 from pyspark.sql import SparkSession
 
-from coursepulse.operators.counters import hadoop_path
+from coursepulse.session import hadoop_path
 
 _FITTED: dict[tuple, Any] = {}
 

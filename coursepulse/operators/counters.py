@@ -20,6 +20,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from coursepulse.session import hadoop_path
+
 CELL_KEY = ["row_key", "family", "qualifier"]
 
 
@@ -28,13 +30,6 @@ def writer_id(checkpoint: str) -> str:
     return "w" + hashlib.sha1(checkpoint.encode("utf-8")).hexdigest()[:16]
 
 
-def hadoop_path(spark, path: str):
-    """A Hadoop path and its file system, for metadata operations on the driver."""
-    jvm = spark.sparkContext._jvm
-    hpath = jvm.org.apache.hadoop.fs.Path(path)
-    return hpath, hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-
-
 def write_batch(df: DataFrame, root: str, writer: str, batch_id: int) -> bool:
     """Store one batch of rows as partition ``writer=<writer>/batch=<batch_id>`` of a ledger.
 

@@ -21,7 +21,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from coursepulse.operators.counters import hadoop_path, read_ledger
+from coursepulse.operators.counters import read_ledger
+from coursepulse.session import hadoop_path
 
 SNAPSHOTS = "_snapshots"
 COMMITTED = "_COMMITTED"

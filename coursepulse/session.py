@@ -12,6 +12,13 @@ from pyspark.sql import functions as F
 BROADCAST_ROW_LIMIT = 100_000
 
 
+def hadoop_path(spark: SparkSession, path: str):
+    """A Hadoop path and its file system, for metadata operations on the driver."""
+    jvm = spark.sparkContext._jvm
+    hpath = jvm.org.apache.hadoop.fs.Path(path)
+    return hpath, hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+
+
 def use_utc(spark: SparkSession) -> None:
     """Pin the session zone to UTC; every time rule in this package is stated in UTC."""
     spark.conf.set("spark.sql.session.timeZone", "UTC")
