@@ -108,10 +108,19 @@ def course_counter_lookup(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def referrer_counter_lookup(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Referrer counter reads for course 145 on every day of March 1-28 and every counted host."""
+    """Referrer counter reads for course 145 on every day of March 1-28 and every counted host.
+
+    One pass over the counters: each host gathers its course-145 counts by day (at most one
+    entry per day, so the gathered map stays small however many clicks a host brings) and is
+    then expanded over the requested days, with 0 where the host has no counter.
+    """
     totals = daily_referrer_clicks(spark, tables_dir)
-    hosts = totals.select("host").distinct()
-    keys = day_keys_for(hosts, LOOKUP_FIRST_DAY, LOOKUP_LAST_DAY).withColumn(
-        "course_id", F.lit(LOOKUP_REFERRED_COURSE)
+    wanted = F.when(F.col("course_id") == LOOKUP_REFERRED_COURSE, F.struct("day", "click_count"))
+    per_host = totals.groupBy("host").agg(F.map_from_entries(F.collect_list(wanted)).alias("_by_day"))
+    keys = day_keys_for(per_host, LOOKUP_FIRST_DAY, LOOKUP_LAST_DAY)
+    return keys.select(
+        "day",
+        "host",
+        F.lit(LOOKUP_REFERRED_COURSE).alias("course_id"),
+        F.coalesce(F.try_element_at("_by_day", F.col("day")), F.lit(0)).cast("bigint").alias("click_count"),
     )
-    return counter_lookup(totals, keys, ["day", "host", "course_id"])
