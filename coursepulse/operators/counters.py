@@ -36,8 +36,9 @@ def write_batch(df: DataFrame, root: str, writer: str, batch_id: int) -> bool:
     The rows are written to a fresh staging folder under ``<root>/_staging`` and then renamed
     into place, so a partition is either complete or absent. A partition that already exists
     was committed by an earlier attempt of the same batch, whose rows a replay reproduces,
-    so the replay is skipped. Nothing already stored is ever removed. Returns True when this
-    call stored the batch.
+    so the replay is skipped. Nothing already stored is ever removed; a staging folder left
+    by an interrupted attempt is ignored by readers, like every name starting with ``_``.
+    Returns True when this call stored the batch.
     """
     spark = df.sparkSession
     final, fs = hadoop_path(spark, f"{root}/writer={writer}/batch={int(batch_id)}")
