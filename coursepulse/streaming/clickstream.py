@@ -143,9 +143,9 @@ def messages_per_batch(spark: SparkSession, out: str) -> DataFrame:
     return ledger.groupBy("batch_start").agg(F.sum("messages").cast("bigint").alias("messages"))
 
 
-def republish_clicks(records: DataFrame, brokers: str, topic: str, checkpoint: str,
-                     dedup_within: str | None = "1 hour") -> StreamingQuery:
-    """Publish every cleaned course click as a keyless tab-separated message to ``topic``."""
+def clean_click_messages(records: DataFrame, topic: str = "course-clicks-clean",
+                         dedup_within: str | None = "1 hour") -> DataFrame:
+    """Stream of keyless tab-separated messages, one per distinct cleaned course click."""
     parsed = C.parse_click_log(C.message_values(records))
     clicks = C.course_clicks(parsed).select(*C.RECORD_KEY, "published_at", *C.CLEAN_COLUMNS)
     if dedup_within is None:
@@ -153,4 +153,12 @@ def republish_clicks(records: DataFrame, brokers: str, topic: str, checkpoint: s
     else:
         clicks = clicks.withWatermark("published_at", dedup_within).dropDuplicates(
             [*C.RECORD_KEY, "published_at"])
-    return topic_publish_stream(C.click_messages(clicks, topic).drop("topic"), brokers, checkpoint, topic)
+    return C.click_messages(clicks, topic)
+
+
+def republish_clicks(records: DataFrame, brokers: str, topic: str, checkpoint: str,
+                     dedup_within: str | None = "1 hour") -> StreamingQuery:
+    """Publish every cleaned course click as a keyless tab-separated message to ``topic``,
+    with leader-only acknowledgement."""
+    messages = clean_click_messages(records, topic, dedup_within)
+    return topic_publish_stream(messages.drop("topic"), brokers, checkpoint, topic, acks="1")

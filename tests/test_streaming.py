@@ -229,3 +229,20 @@ def test_one_interval_split_over_micro_batches_counts_once(spark, scratch):
     assert len([p for p in query.recentProgress if p["numInputRows"] > 0]) == 2
     got = {(r.batch_start.second, r.word): r["count"] for r in WS.per_batch_totals(spark, f"{scratch}/out").collect()}
     assert got == {(0, "a"): 2, (0, "b"): 1}
+
+
+def test_clean_click_messages_stream(spark, scratch):
+    # Made-up records: a course click, its redelivered copy, a retry under a new offset, a non-course line.
+    t0 = dt.datetime(2026, 3, 2, 12, 0, 0)
+    click = '10.0.0.1\t2026-03-02 11:59:00\t"GET /classes/007.html?x HTTP/1.1"\t200\thttp://A.example:8080/x\r'
+    rows = [_record(1, click, t0), _record(1, click, t0), _record(9, click, t0),
+            _record(2, '10.0.0.2\t2026-03-02 11:59:30\t"GET /video/1 HTTP/1.1"\t200\t-', t0)]
+    spark.createDataFrame(rows, RECORD_SCHEMA).write.parquet(f"{scratch}/records")
+    stream = landed_table_stream(spark, f"{scratch}/records", RECORD_SCHEMA)
+    query = (CS.clean_click_messages(stream).writeStream.format("memory").queryName("clean_click_messages_test")
+             .option("checkpointLocation", f"{scratch}/ck").trigger(availableNow=True).start())
+    finish(query)
+    got = spark.table("clean_click_messages_test").collect()
+    assert len(got) == 2
+    assert {(r.topic, r.key) for r in got} == {("course-clicks-clean", None)}
+    assert {r.value for r in got} == {"10.0.0.1\t20260302115900\t7\t200\thttp://A.example:8080/x\r"}
