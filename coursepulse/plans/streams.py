@@ -145,8 +145,8 @@ def _clickstream(spark: SparkSession, tables_dir: str, job: str, outputs: tuple[
     use_utc(spark)
     records = table_stream(spark, tables_dir, "click_messages")
     run = run_folder(spark, job)
-    # The replay stops once the stored rows are in; a batch that would only evict dedup state
-    # after the last rows is skipped.
+    # The replay stops once the stored rows are in; a batch that would only advance time after
+    # the last rows is skipped.
     finish(CS.clickstream_job(records, f"{run}/out", f"{run}/checkpoint", outputs=outputs,
                               state_partitions=_state_partitions(spark),
                               settings={NO_DATA_BATCHES: "false"}))

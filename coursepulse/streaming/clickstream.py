@@ -10,7 +10,8 @@ a fan-out that parses it once and writes every output from that single parse:
 * ``messages``: distinct records per 60-second batch of broker time.
 
 The day comes from the line itself and counters only add, so a click of any lateness is
-credited to its own day; there is no watermark on the line's time. Each output stores a
+credited to its own day; there is no watermark on the line's time, and none on broker time
+unless bounded dedup is asked for. Each output stores a
 batch's increments in that batch's own partition, so a batch replayed after a failure or a
 restart replaces its first attempt and the totals stay exact.
 """
@@ -59,13 +60,15 @@ KEYS = {
 }
 
 
-def distinct_stream(facts: DataFrame, dedup_within: str | None = "1 hour") -> DataFrame:
+def distinct_stream(facts: DataFrame, dedup_within: str | None = None) -> DataFrame:
     """Drop redelivered copies of a record (same topic, partition and offset).
 
-    Copies carry the broker time of the original, so the broker time can join the key: with
-    ``dedup_within`` the state keeps a record id only until broker time has moved that far
-    past it, which bounds the state. ``None`` keeps every id ever seen: exact for any delay,
-    with state that grows with the stream. Either way the state holds ids only.
+    By default the state keeps every record id seen (ids only; use the RocksDB state store
+    for long streams): exact whatever the order and delay of copies. With ``dedup_within``
+    the broker time joins the key and an id is kept only until broker time has moved that far
+    past it, which bounds the state; rows whose broker time is already further behind are
+    then dropped as late, so use it only for sources that deliver in broker-time order, such
+    as a topic, where an offset is read once per query anyway.
     """
     if dedup_within is None:
         return facts.dropDuplicates(C.RECORD_KEY)
@@ -88,7 +91,7 @@ def _batch_outputs(facts: DataFrame, outputs: tuple[str, ...]) -> dict[str, Data
 
 def clickstream_job(records: DataFrame, out: str, checkpoint: str,
                     outputs: tuple[str, ...] = ("quarantine", "course_counters", "referrer_counters"),
-                    dedup_within: str | None = "1 hour",
+                    dedup_within: str | None = None,
                     trigger: str | None = AVAILABLE_NOW,
                     state_partitions: int | None = None,
                     settings: dict[str, str] | None = None) -> StreamingQuery:
@@ -115,11 +118,16 @@ def clickstream_job(records: DataFrame, out: str, checkpoint: str,
 
 def clickstream_from_topics(spark: SparkSession, brokers: str, topics: str, group: str,
                             out: str, checkpoint: str, interval: str = "60 seconds",
-                            max_offsets_per_trigger: int | None = None) -> StreamingQuery:
-    """The production entry: subscribe to ``topics`` and keep the counters every ``interval``."""
+                            max_offsets_per_trigger: int | None = None,
+                            dedup_within: str | None = "1 hour") -> StreamingQuery:
+    """The production entry: subscribe to ``topics`` and keep the counters every ``interval``.
+
+    A topic delivers records in broker-time order and each offset once per query, so the
+    dedup state can be bounded by broker time (``dedup_within``).
+    """
     records = topic_stream(spark, brokers, topics, group=group,
                            max_offsets_per_trigger=max_offsets_per_trigger)
-    return clickstream_job(records, out, checkpoint, trigger=interval)
+    return clickstream_job(records, out, checkpoint, trigger=interval, dedup_within=dedup_within)
 
 
 def counters(spark: SparkSession, out: str, name: str) -> DataFrame:
@@ -144,7 +152,7 @@ def messages_per_batch(spark: SparkSession, out: str) -> DataFrame:
 
 
 def clean_click_messages(records: DataFrame, topic: str = "course-clicks-clean",
-                         dedup_within: str | None = "1 hour") -> DataFrame:
+                         dedup_within: str | None = None) -> DataFrame:
     """Stream of keyless tab-separated messages, one per distinct cleaned course click."""
     parsed = C.parse_click_log(C.message_values(records))
     clicks = C.course_clicks(parsed).select(*C.RECORD_KEY, "published_at", *C.CLEAN_COLUMNS)

@@ -5,6 +5,7 @@ import os
 import time
 import uuid
 
+from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from coursepulse.operators.counters import counter_lookup, counter_totals, read_ledger, write_batch
@@ -246,3 +247,30 @@ def test_clean_click_messages_stream(spark, scratch):
     assert len(got) == 2
     assert {(r.topic, r.key) for r in got} == {("course-clicks-clean", None)}
     assert {r.value for r in got} == {"10.0.0.1\t20260302115900\t7\t200\thttp://A.example:8080/x\r"}
+
+
+def test_streamed_counters_equal_the_backfill(spark, sf0001, scratch):
+    from coursepulse.plans import clickstream as backfill
+    from coursepulse.session import read_table
+    raw = read_table(spark, sf0001, "click_messages")
+    ranged = raw.repartitionByRange(4, "published_at").persist()
+    # The stored records as four files of broker-time ranges, landed together (so in no
+    # particular order) for exact dedup, and one after another for dedup bounded by broker time.
+    ranged.write.parquet(f"{scratch}/together")
+    for part in range(4):
+        ranged.where(F.spark_partition_id() == part).coalesce(1).write.mode("append").parquet(f"{scratch}/ordered")
+        time.sleep(1.1)
+    for landing, dedup in (("together", None), ("ordered", "1 hour")):
+        run = f"{scratch}/run_{landing}"
+        records = landed_table_stream(spark, f"{scratch}/{landing}", raw.schema, max_files_per_trigger=1)
+        query = CS.clickstream_job(records, f"{run}/out", f"{run}/ck", outputs=CS.OUTPUTS, dedup_within=dedup)
+        finish(query)
+        assert len([p for p in query.recentProgress if p["numInputRows"] > 0]) == 4
+        pairs = [("course_counters", backfill.daily_course_clicks(spark, sf0001)),
+                 ("referrer_counters", backfill.daily_referrer_clicks(spark, sf0001))]
+        for name, expected in pairs:
+            got = CS.counters(spark, f"{run}/out", name)
+            assert sorted(map(tuple, got.collect())) == sorted(map(tuple, expected.select(*got.columns).collect()))
+        bad = {tuple(r) for r in CS.quarantined(spark, f"{run}/out").collect()}
+        assert bad == {tuple(r) for r in backfill.malformed_click_lines(spark, sf0001).collect()}
+    ranged.unpersist()
