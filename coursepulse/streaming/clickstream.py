@@ -11,9 +11,9 @@ a fan-out that parses it once and writes every output from that single parse:
 
 The day comes from the line itself and counters only add, so a click of any lateness is
 credited to its own day; there is no watermark on the line's time, and none on broker time
-unless bounded dedup is asked for. Each output stores a
-batch's increments in that batch's own partition, so a batch replayed after a failure or a
-restart replaces its first attempt and the totals stay exact.
+unless bounded dedup is asked for. Each output stores a batch's increments in that batch's
+own partition, so a batch replayed after a failure or a restart finds its first attempt in
+place, adds nothing, and the totals stay exact.
 """
 
 from __future__ import annotations
@@ -141,7 +141,7 @@ def compact_counters(spark: SparkSession, out: str, name: str) -> int:
 
 
 def quarantined(spark: SparkSession, out: str) -> DataFrame:
-    """Malformed records set aside by the job (a replayed batch replaces its own rows)."""
+    """Malformed records set aside by the job (each batch's rows stored once)."""
     return read_ledger(spark, f"{out}/quarantine", SCHEMAS["quarantine"]).select(*C.RECORD_KEY, "line")
 
 
@@ -156,12 +156,7 @@ def clean_click_messages(records: DataFrame, topic: str = "course-clicks-clean",
     """Stream of keyless tab-separated messages, one per distinct cleaned course click."""
     parsed = C.parse_click_log(C.message_values(records))
     clicks = C.course_clicks(parsed).select(*C.RECORD_KEY, "published_at", *C.CLEAN_COLUMNS)
-    if dedup_within is None:
-        clicks = clicks.dropDuplicates(C.RECORD_KEY)
-    else:
-        clicks = clicks.withWatermark("published_at", dedup_within).dropDuplicates(
-            [*C.RECORD_KEY, "published_at"])
-    return C.click_messages(clicks, topic)
+    return C.click_messages(distinct_stream(clicks, dedup_within), topic)
 
 
 def republish_clicks(records: DataFrame, brokers: str, topic: str, checkpoint: str,
