@@ -8,9 +8,9 @@ newest committed generation plus the partitions above its marks, a filter on par
 columns that Spark prunes before reading any file. Nothing is deleted: partitions absorbed
 into a snapshot can be expired by the storage's own retention rules.
 
-Merges must be associative and idempotent over the rows they combine (sums of increments
-per batch partition, maxima of cell versions), so absorbing a partition that a replayed
-batch later rewrites with the same rows changes nothing.
+Merges must be associative over the rows they combine (sums of increments per batch
+partition, maxima of cell versions). A stored partition never changes (a replayed batch
+finds it in place), so what a snapshot absorbed stays exactly what it read.
 """
 
 from __future__ import annotations
