@@ -18,6 +18,7 @@ from coursepulse.ml import models as M
 from coursepulse.ml import prepare as PR
 from coursepulse.ml.reuse import fitted
 from coursepulse.operators import records as R
+from coursepulse.operators.indexing import dense_index
 from coursepulse.operators.sampling import assign_split, train_test_split
 from coursepulse.plans.text import BODY_LABELS
 from coursepulse.session import checkpoint_root, read_table, table_path
@@ -318,24 +319,38 @@ def _ratings(spark: SparkSession, tables_dir: str) -> DataFrame:
     return parsed.select("line", "user_id", "course_id", "rating")
 
 
+def _id_columns(ratings: DataFrame):
+    """``user`` and ``item`` columns for the factorisation, which needs 32-bit ids.
+
+    Ids that fit are used as they are. When any id does not fit, users and courses get dense
+    ids instead (see :mod:`coursepulse.operators.indexing`), and the returned maps lead back.
+    """
+    bounds = ratings.agg(F.min("user_id"), F.max("user_id"), F.min("course_id"), F.max("course_id")).first()
+    if all(b is None or INT_MIN <= b <= INT_MAX for b in bounds):
+        ids = {"user": F.col("user_id").cast("int"), "item": F.col("course_id").cast("int")}
+        return (lambda df: df.withColumns(ids)), None, None
+    users = dense_index(ratings, "user_id", "user")
+    items = dense_index(ratings, "course_id", "item")
+    return (lambda df: df.join(users, "user_id").join(items, "course_id")), users, items
+
+
 def _als(spark: SparkSession, tables_dir: str):
     checkpoint_root(spark)
     ratings = _ratings(spark, tables_dir)
     train, test = train_test_split(ratings, ["line"], TEST_SHARE, SPLIT_SEED)
-    in_range = F.col("user_id").between(INT_MIN, INT_MAX) & F.col("course_id").between(INT_MIN, INT_MAX)
-    as_int = lambda df: df.where(in_range).withColumns(
-        {"user": F.col("user_id").cast("int"), "item": F.col("course_id").cast("int")})
+    with_ids, users, items = _id_columns(ratings)
 
     def fit():
-        with cached(as_int(train)) as rows:
+        with cached(with_ids(train)) as rows:
             return M.als(rows)
 
-    return _fit(spark, tables_dir, "rating_lines", "course_ratings_als", fit), as_int(test), ratings
+    model = _fit(spark, tables_dir, "rating_lines", "course_ratings_als", fit)
+    return model, with_ids(test), ratings, users, items
 
 
 def course_rating_prediction(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Predicted ratings of held-out ratings whose user and course occur in training."""
-    model, test, _ = _als(spark, tables_dir)
+    model, test, _, _, _ = _als(spark, tables_dir)
     return model.transform(test).select("user_id", "course_id", "rating",
                                         F.col("prediction").cast("float").alias("prediction"))
 
@@ -367,10 +382,18 @@ def chosen_users(ratings: DataFrame) -> DataFrame:
 
 def course_recommendations(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Top ten courses for each chosen user known to the model, by predicted rating."""
-    model, _, ratings = _als(spark, tables_dir)
-    users = chosen_users(ratings).where(F.col("user_id").between(INT_MIN, INT_MAX))
-    recs = model.recommendForUserSubset(users.select(F.col("user_id").cast("int").alias("user")), RECOMMENDATIONS)
-    return recs.select(F.col("user").cast("bigint").alias("user_id"), F.posexplode("recommendations")).select(
-        "user_id", (F.col("pos") + 1).cast("int").alias("rank"),
-        F.col("col.item").cast("bigint").alias("course_id"), F.col("col.rating").cast("float").alias("score"),
-    )
+    model, _, ratings, users, items = _als(spark, tables_dir)
+    chosen = chosen_users(ratings)
+    if users is None:
+        chosen = chosen.where(F.col("user_id").between(INT_MIN, INT_MAX)).withColumn("user", F.col("user_id").cast("int"))
+    else:
+        chosen = chosen.join(users, "user_id")
+    recs = model.recommendForUserSubset(chosen.select("user"), RECOMMENDATIONS)
+    top = recs.select("user", F.posexplode("recommendations")).select(
+        "user", (F.col("pos") + 1).cast("int").alias("rank"), F.col("col.item").alias("item"),
+        F.col("col.rating").cast("float").alias("score"))
+    if users is None:
+        top = top.withColumns({"user_id": F.col("user").cast("bigint"), "course_id": F.col("item").cast("bigint")})
+    else:
+        top = top.join(users, "user").join(items, "item")
+    return top.select("user_id", "rank", "course_id", "score")
