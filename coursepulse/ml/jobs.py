@@ -135,14 +135,23 @@ def cluster_table(df: DataFrame, features: list[str], model: str = "kmeans", k:
 
 def recommend(ratings: DataFrame, users: DataFrame, n: int = 10, test_fraction: float = 0.2,
               seed: int = 1234, key_cols: list[str] | None = None) -> tuple[DataFrame, DataFrame, DataFrame]:
-    """Factorise ``user_id, course_id, rating``; return (held-out predictions, top ``n`` per user, RMSE)."""
-    as_int = ratings.withColumns({"user": F.col("user_id").cast("int"), "item": F.col("course_id").cast("int")})
-    train, test = train_test_split(as_int, key_cols or ["user_id", "course_id", "rating"], test_fraction, seed)
-    fitted = M.als(train.persist())
-    train.unpersist()
-    predictions = fitted.transform(test)
-    top = fitted.recommendForUserSubset(users.select(F.col("user_id").cast("int").alias("user")), n)
-    top = top.select(F.col("user").cast("bigint").alias("user_id"), F.posexplode("recommendations")).select(
-        "user_id", (F.col("pos") + 1).cast("int").alias("rank"), F.col("col.item").cast("bigint").alias("course_id"),
-        F.col("col.rating").alias("score"))
-    return predictions, top, MET.rmse(predictions)
+    """Factorise ``user_id, course_id, rating``; return (held-out predictions, top ``n`` per user, RMSE).
+
+    ``users`` holds the ``user_id`` values to recommend for; unknown users get no rows.
+    """
+    with_ids, user_map, item_map = PR.factorisation_ids(ratings)
+    train, test = train_test_split(ratings, key_cols or ["user_id", "course_id", "rating"], test_fraction, seed)
+    rows = with_ids(train).persist()
+    fitted = M.als(rows)
+    rows.unpersist()
+    predictions = fitted.transform(with_ids(test))
+    chosen = users.select("user_id").withColumn("user", F.col("user_id").cast("int")) if user_map is None \
+        else users.select("user_id").join(user_map, "user_id")
+    top = fitted.recommendForUserSubset(chosen.select("user"), n).select("user", F.posexplode("recommendations"))
+    top = top.select("user", (F.col("pos") + 1).cast("int").alias("rank"), F.col("col.item").alias("item"),
+                     F.col("col.rating").alias("score"))
+    if user_map is None:
+        top = top.withColumns({"user_id": F.col("user").cast("bigint"), "course_id": F.col("item").cast("bigint")})
+    else:
+        top = top.join(user_map, "user").join(item_map, "item")
+    return predictions, top.select("user_id", "rank", "course_id", "score"), MET.rmse(predictions)

@@ -7,6 +7,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from coursepulse.functions.text import words
+from coursepulse.operators.indexing import dense_index
 
 # The three flower species in label order: setosa 0, versicolor 1, virginica 2.
 SPECIES = ("setosa", "versicolor", "virginica")
@@ -112,3 +113,23 @@ def sparse_entries(df: DataFrame, vectors: list[str], keep: list[str]) -> DataFr
     return parsed.select(*keep, F.explode(zipped).alias("_e")).select(
         *keep, F.col("_e.bucket").alias("bucket"), *[F.col(f"_e.{v}").alias(v) for v in vectors]
     )
+
+
+INT_MIN, INT_MAX = -(2 ** 31), 2 ** 31 - 1
+
+
+def factorisation_ids(ratings: DataFrame, user: str = "user_id", item: str = "course_id"):
+    """``(add_ids, users, items)``: how to give rows the 32-bit ``user`` and ``item`` ids
+    matrix factorisation needs.
+
+    Ids that fit are used as they are (``users`` and ``items`` are then None). When any id of
+    ``ratings`` does not fit, users and items get dense ids (see
+    :mod:`coursepulse.operators.indexing`); ``users`` and ``items`` map them back.
+    """
+    bounds = ratings.agg(F.min(user), F.max(user), F.min(item), F.max(item)).first()
+    if all(b is None or INT_MIN <= b <= INT_MAX for b in bounds):
+        ids = {"user": F.col(user).cast("int"), "item": F.col(item).cast("int")}
+        return (lambda df: df.withColumns(ids)), None, None
+    users = dense_index(ratings, user, "user")
+    items = dense_index(ratings, item, "item")
+    return (lambda df: df.join(users, user).join(items, item)), users, items

@@ -18,7 +18,6 @@ from coursepulse.ml import models as M
 from coursepulse.ml import prepare as PR
 from coursepulse.ml.reuse import fitted
 from coursepulse.operators import records as R
-from coursepulse.operators.indexing import dense_index
 from coursepulse.operators.sampling import assign_split, train_test_split
 from coursepulse.plans.text import BODY_LABELS
 from coursepulse.session import checkpoint_root, read_table, table_path
@@ -311,34 +310,17 @@ def price_isotonic_regression(spark: SparkSession, tables_dir: str) -> DataFrame
 
 # Ratings ---------------------------------------------------------------------------------
 
-INT_MIN, INT_MAX = -(2 ** 31), 2 ** 31 - 1
-
 
 def _ratings(spark: SparkSession, tables_dir: str) -> DataFrame:
     parsed = R.parse_rating_lines(read_table(spark, tables_dir, "rating_lines")).where("well_formed")
     return parsed.select("line", "user_id", "course_id", "rating")
 
 
-def _id_columns(ratings: DataFrame):
-    """``user`` and ``item`` columns for the factorisation, which needs 32-bit ids.
-
-    Ids that fit are used as they are. When any id does not fit, users and courses get dense
-    ids instead (see :mod:`coursepulse.operators.indexing`), and the returned maps lead back.
-    """
-    bounds = ratings.agg(F.min("user_id"), F.max("user_id"), F.min("course_id"), F.max("course_id")).first()
-    if all(b is None or INT_MIN <= b <= INT_MAX for b in bounds):
-        ids = {"user": F.col("user_id").cast("int"), "item": F.col("course_id").cast("int")}
-        return (lambda df: df.withColumns(ids)), None, None
-    users = dense_index(ratings, "user_id", "user")
-    items = dense_index(ratings, "course_id", "item")
-    return (lambda df: df.join(users, "user_id").join(items, "course_id")), users, items
-
-
 def _als(spark: SparkSession, tables_dir: str):
     checkpoint_root(spark)
     ratings = _ratings(spark, tables_dir)
     train, test = train_test_split(ratings, ["line"], TEST_SHARE, SPLIT_SEED)
-    with_ids, users, items = _id_columns(ratings)
+    with_ids, users, items = PR.factorisation_ids(ratings)
 
     def fit():
         with cached(with_ids(train)) as rows:
@@ -385,7 +367,7 @@ def course_recommendations(spark: SparkSession, tables_dir: str) -> DataFrame:
     model, _, ratings, users, items = _als(spark, tables_dir)
     chosen = chosen_users(ratings)
     if users is None:
-        chosen = chosen.where(F.col("user_id").between(INT_MIN, INT_MAX)).withColumn("user", F.col("user_id").cast("int"))
+        chosen = chosen.where(F.col("user_id").between(PR.INT_MIN, PR.INT_MAX)).withColumn("user", F.col("user_id").cast("int"))
     else:
         chosen = chosen.join(users, "user_id")
     recs = model.recommendForUserSubset(chosen.select("user"), RECOMMENDATIONS)

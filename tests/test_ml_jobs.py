@@ -48,3 +48,14 @@ def test_classify_pair_files(spark, scratch):
     preds, acc = jobs.classify_pair_files(spark, {"tall": (f"{scratch}/tall.txt", 1),
                                                   "short": (f"{scratch}/short.txt", 2)})
     assert acc.first().accuracy == 1.0
+
+
+def test_recommend_job_on_a_generated_table(spark):
+    # Made-up ratings with a simple structure: course c suits user u when (u + c) is even.
+    rows = [(u, c, 5.0 if (u + c) % 2 == 0 else 1.0) for u in range(30) for c in range(20) if (u * c) % 3 != 1]
+    ratings = spark.createDataFrame(rows, "user_id bigint, course_id bigint, rating float")
+    users = spark.createDataFrame([(0,), (1,), (-1,)], "user_id bigint")
+    preds, top, err = jobs.recommend(ratings, users, n=5)
+    got = top.toPandas()
+    assert set(got.user_id) == {0, 1} and got.groupby("user_id").course_id.nunique().eq(5).all()
+    assert err.first().rmse < 1.5
