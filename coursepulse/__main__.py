@@ -1,4 +1,4 @@
-"""Command line: ``spark-submit -m coursepulse <command> ...`` or ``python -m coursepulse ...``.
+"""Command line: ``python -m coursepulse <command> ...`` (or this file under ``spark-submit``).
 
 Commands:
 
