@@ -68,6 +68,17 @@ def read_ledger(spark: SparkSession, root: str, schema: T.StructType) -> DataFra
         raise
 
 
+def newest_batches(spark: SparkSession, root: str) -> dict[str, int]:
+    """The highest stored batch id of each writer of a ledger, from the folder names alone."""
+    pattern, fs = hadoop_path(spark, f"{root}/writer=*/batch=*")
+    newest: dict[str, int] = {}
+    for status in fs.globStatus(pattern) or []:
+        batch = int(status.getPath().getName()[len("batch="):])
+        writer = status.getPath().getParent().getName()[len("writer="):]
+        newest[writer] = max(batch, newest.get(writer, batch))
+    return newest
+
+
 def counter_totals(ledger: DataFrame, keys: list[str], value: str = "click_count") -> DataFrame:
     """Current counter values: the sum of all increments per key."""
     return ledger.groupBy(*keys).agg(F.sum(value).cast("bigint").alias(value))

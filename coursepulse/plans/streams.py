@@ -90,7 +90,7 @@ def running_word_count(spark: SparkSession, tables_dir: str) -> DataFrame:
     run = run_folder(spark, "running_word_count")
     finish(WS.running_word_count(lines, f"{run}/out", f"{run}/checkpoint",
                                  state_partitions=_state_partitions(spark)))
-    return WS.running_totals(spark, f"{run}/out")
+    return WS.running_totals(spark, f"{run}/out", complete=True)
 
 
 def resumable_word_count(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -53,7 +53,9 @@ def test_running_count_resumes_after_restart(spark, scratch):
     def run():
         lines = file_line_stream(spark, landing, max_files_per_trigger=1).select("value")
         finish(WS.running_word_count(lines, out, ck))
-        return as_dict(WS.running_totals(spark, out))
+        totals = as_dict(WS.running_totals(spark, out))
+        assert as_dict(WS.running_totals(spark, out, complete=True)) == totals
+        return totals
 
     assert run() == {"a": 2, "b": 1}
     land_text(landing, "2.txt", ["b c"], time.time() - 20)
