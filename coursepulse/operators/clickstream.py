@@ -117,6 +117,15 @@ def malformed_click_lines(raw: DataFrame) -> DataFrame:
     return distinct_records(bad)
 
 
+def landed_clicks(clean: DataFrame) -> DataFrame:
+    """Cleaned clicks read back from a landed table, with ``day`` for the reports.
+
+    The landed table holds each record once, so reports over it need no copy-removing shuffle:
+    ``daily_course_clicks(landed_clicks(spark.read.parquet(path)))``.
+    """
+    return clean.withColumn("day", L.day_key(F.col("time")))
+
+
 def course_click_events(raw: DataFrame, *columns: str) -> DataFrame:
     """Distinct course-click records projected to their identity and ``columns``."""
     clicks = course_clicks(parsed_records(raw)).select(*RECORD_KEY, *columns)

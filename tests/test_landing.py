@@ -46,3 +46,14 @@ def test_cell_upsert_applies_newer_versions_only(spark):
     updates = spark.createDataFrame([("r", "info", "t", "older", 3, 2), ("r", "info", "u", "x", 1, 3)], schema)
     got = {(r.qualifier, r.value) for r in cell_upsert(cells, updates).collect()}
     assert got == {("t", "old"), ("u", "x")}
+
+
+def test_reports_over_landed_clicks_equal_the_raw_reports(spark, sf0001, scratch):
+    from coursepulse.operators import clickstream as C
+    from coursepulse.plans import clickstream as P
+    landing.land_clean_clicks(spark, sf0001, scratch)
+    clicks = C.landed_clicks(spark.read.parquet(f"{scratch}/clean_clicks"))
+    for report, query in ((C.daily_course_clicks, P.daily_course_clicks),
+                          (C.daily_referrer_clicks, P.daily_referrer_clicks)):
+        got = sorted(map(tuple, report(clicks).collect()))
+        assert got == sorted(map(tuple, query(spark, sf0001).collect()))
