@@ -276,3 +276,16 @@ def test_streamed_counters_equal_the_backfill(spark, sf0001, scratch):
         bad = {tuple(r) for r in CS.quarantined(spark, f"{run}/out").collect()}
         assert bad == {tuple(r) for r in backfill.malformed_click_lines(spark, sf0001).collect()}
     ranged.unpersist()
+
+
+def test_cell_compaction_keeps_the_winners(spark, scratch):
+    # Made-up cell puts written as three batches, with a snapshot taken after the second.
+    schema = TS.CELL_SCHEMA
+    batch = lambda rows: spark.createDataFrame(rows, schema)
+    out = f"{scratch}/cells"
+    write_batch(batch([("r", "info", "t", "a", 5, 1), ("r", "info", "u", "x", 1, 2)]), out, "w1", 0)
+    write_batch(batch([("r", "info", "t", "b", 3, 3)]), out, "w1", 1)
+    assert TS.compact_cells(spark, out) == 1
+    write_batch(batch([("r", "info", "t", "c", 9, 4), ("r", "info", "u", "y", 1, 1)]), out, "w1", 2)
+    got = {(r.qualifier, r.value, r.version) for r in TS.cell_table(spark, out).collect()}
+    assert got == {("t", "c", 9), ("u", "x", 1)}
