@@ -171,3 +171,9 @@ def late_click_daily_totals(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per-day click totals kept by the stream; late clicks count on their own day."""
     out = _clickstream(spark, tables_dir, "late_click_daily_totals", ("daily_counters",))
     return CS.counters(spark, out, "daily_counters")
+
+
+def messages_per_batch(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Distinct records received per 60-second batch of broker time, as the stream's monitor counts them."""
+    out = _clickstream(spark, tables_dir, "messages_per_batch", ("messages",))
+    return CS.messages_per_batch(spark, out)

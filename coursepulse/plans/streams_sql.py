@@ -56,3 +56,5 @@ CLICKSTREAM_REFERRER_COUNTERS_SQL = C.DAILY_REFERRER_CLICKS_SQL
 LATE_CLICK_DAILY_TOTALS_SQL = C.PARSED_CLICKS + """
 SELECT day, count(*)::BIGINT AS click_count FROM clicks GROUP BY day
 """
+
+MESSAGES_PER_BATCH_SQL = C.MESSAGES_PER_BATCH_SQL
