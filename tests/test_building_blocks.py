@@ -91,3 +91,12 @@ def test_isotonic_fit_pools_violators(spark):
     test = PR.assemble(spark.createDataFrame([(0.0,), (1.5,), (2.5,), (9.0,)], "square double"), ["square"])
     model = M.isotonic_regression(train, label="price")
     assert [r.prediction for r in model.transform(test).orderBy("square").collect()] == pytest.approx([1, 2, 3, 5])
+
+
+@pytest.mark.parametrize("n, fraction, seed", [(1000, 0.2, 1), (2500, 0.3, 7), (6000, 0.2, 99), (1200, 0.3, 5)])
+def test_split_share_is_on_target(spark, n, fraction, seed):
+    from coursepulse.operators.sampling import assign_split
+    df = spark.range(n).withColumn("cls", (F.col("id") % 5 == 0).cast("int"))
+    tagged = assign_split(df, ["id"], fraction, seed, strata=["cls"])
+    shares = {r.cls: r.share for r in tagged.groupBy("cls").agg(F.avg(F.col("is_test").cast("double")).alias("share")).collect()}
+    assert all(abs(s - fraction) <= 0.01 for s in shares.values()), shares
