@@ -289,3 +289,21 @@ def test_cell_compaction_keeps_the_winners(spark, scratch):
     write_batch(batch([("r", "info", "t", "c", 9, 4), ("r", "info", "u", "y", 1, 1)]), out, "w1", 2)
     got = {(r.qualifier, r.value, r.version) for r in TS.cell_table(spark, out).collect()}
     assert got == {("t", "c", 9), ("u", "x", 1)}
+
+
+def test_file_and_cell_apps_process_what_lands(spark, scratch):
+    from coursepulse.streaming import apps
+    land_text(f"{scratch}/landing", "a.txt", ["x y x"], 1_700_000_000)
+    q = apps.file_word_count(spark, f"{scratch}/landing", f"{scratch}/words", f"{scratch}/ck1", show_rows=0,
+                             trigger="1 second")
+    q.processAllAvailable()
+    q.stop()
+    assert {r.word: r["count"] for r in WS.per_batch_totals(spark, f"{scratch}/words").collect()} == {"x": 2, "y": 1}
+    # Made-up cell puts landed as one file.
+    schema = "put_id bigint, row_key string, family string, qualifier string, value string, version bigint"
+    spark.createDataFrame([(1, "r", "info", "t", "v1", 1), (2, "r", "info", "t", "v2", 2)], schema).write.parquet(
+        f"{scratch}/puts")
+    q = apps.cell_upsert(spark, f"{scratch}/puts", schema, f"{scratch}/cells", f"{scratch}/ck2", trigger="1 second")
+    q.processAllAvailable()
+    q.stop()
+    assert [(r.value, r.version) for r in TS.cell_table(spark, f"{scratch}/cells").collect()] == [("v2", 2)]
