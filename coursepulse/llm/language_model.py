@@ -27,7 +27,7 @@ from coursepulse.llm.words import Words, hash_words, text_slices
 GROUPS, GROUP_SIZE, HASHED, WIDTH, SIDE = 32, 32, 256, 32, 2
 VOCABULARY = GROUPS * GROUP_SIZE
 #: One in so many positions is trained on, in each of so many rounds.
-STRIDE, ROUNDS, BATCH, RATE = 16, 2, 1024, 0.15
+STRIDE, ROUNDS, BATCH, RATE = 16, 2, 512, 1.0
 
 _SHAPES = ((2 * SIDE, VOCABULARY + 1, WIDTH), (GROUPS, WIDTH), (GROUPS,),
            (GROUPS, GROUP_SIZE, WIDTH), (GROUPS, GROUP_SIZE))

@@ -8,7 +8,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from coursepulse.llm import (
-    decontaminate, language_model, mixing, personal_data, quality_model, quality_rules, token_counts, toxicity,
+    decontaminate, language_model, mixing, near_dedup, personal_data, quality_model, quality_rules, token_counts,
+    toxicity,
 )
 from coursepulse.session import read_table
 
@@ -86,3 +87,8 @@ def document_likelihood(spark: SparkSession, tables_dir: str) -> DataFrame:
     docs = read_table(spark, tables_dir, "documents").select("doc_id", "text")
     frequent = language_model.frequent_words(docs)
     return language_model.with_likelihood(docs, frequent, language_model.train(docs, frequent)).drop("text")
+
+
+def document_near_duplicates(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The group of near duplicates of every document, by sets of four-word shingles that overlap by 80%."""
+    return near_dedup.near_duplicates(read_table(spark, tables_dir, "documents"), size=4, percent=80)
