@@ -8,8 +8,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from coursepulse.llm import (
-    decontaminate, language_model, mixing, near_dedup, personal_data, quality_model, quality_rules, token_counts,
-    toxicity,
+    decontaminate, language_model, mixing, near_dedup, personal_data, quality_model, quality_rules, repeated_text,
+    token_counts, toxicity,
 )
 from coursepulse.session import read_table
 
@@ -92,3 +92,10 @@ def document_likelihood(spark: SparkSession, tables_dir: str) -> DataFrame:
 def document_near_duplicates(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The group of near duplicates of every document, by sets of four-word shingles that overlap by 80%."""
     return near_dedup.near_duplicates(read_table(spark, tables_dir, "documents"), size=4, percent=80)
+
+
+def document_repeated_text(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """What is left of every document without passages of 50 bytes that earlier documents hold."""
+    docs = read_table(spark, tables_dir, "documents").select("doc_id", "text")
+    return repeated_text.without_repeated_text(docs).select(
+        "doc_id", "n_bytes", "n_removed", "n_spans", F.sha2("left", 256).alias("kept_sha256"))

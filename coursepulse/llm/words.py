@@ -77,7 +77,8 @@ def text_bytes(column: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     return raw[offsets[0]:offsets[-1]], offsets - offsets[0]
 
 
-def _powers(base: np.uint64, n: int) -> np.ndarray:
+def powers(base: np.uint64, n: int) -> np.ndarray:
+    """The first ``n`` powers of ``base`` modulo 2^64, from 1 on."""
     out = np.full(n, base, dtype=np.uint64)
     out[0] = 1
     return np.cumprod(out, dtype=np.uint64)
@@ -97,14 +98,14 @@ def hash_words(column: pa.Array, lower: bool = True, breaks: np.ndarray = _SPACE
     starts, stops = np.flatnonzero(begins), np.flatnonzero(ends) + 1
     hashes = np.empty(len(starts), dtype=np.uint64)
     table = _BYTE_LOWER if lower else _BYTE
-    up, down = _powers(_BASE, BLOCK_BYTES), _powers(_INVERSE, BLOCK_BYTES)
+    up, down = powers(_BASE, BLOCK_BYTES), powers(_INVERSE, BLOCK_BYTES)
     first = 0
     while first < len(starts):
         a = starts[first]
         last = max(first + 1, int(np.searchsorted(stops, a + BLOCK_BYTES, "right")))
         size = int(stops[last - 1] - a)
         if size > len(up):
-            up, down = _powers(_BASE, size), _powers(_INVERSE, size)
+            up, down = powers(_BASE, size), powers(_INVERSE, size)
         sums = np.zeros(size + 1, dtype=np.uint64)
         np.cumsum(table[raw[a:a + size]] * up[:size], out=sums[1:])
         s, e = starts[first:last] - a, stops[first:last] - a
