@@ -7,8 +7,9 @@ Two classes whose sets overlap by a share J stay together with chance J at every
 but a vanishing part of similar pairs meet in some tree. In a node of few classes all pairs are
 compared. A larger node is split further, and meanwhile every class in it is compared with one
 pivot, so a large group of near copies is tied together without making all its pairs. What is
-still crowded at the last level is settled exactly: classes outside the node's largest group
-are compared with every class of the other groups.
+still crowded at the last level is settled exactly: classes with too many shingles of their own
+can't have links and are left out, the others are compared with the node's most central class,
+and any that then stand outside the node's largest group with every class of the other groups.
 
 Candidates are screened by short sketches and confirmed on the full shingle sets. Links that
 can't change a group any more, as both ends are already in it, aren't confirmed.
@@ -136,20 +137,43 @@ def _candidates(classes: DataFrame, percent: int) -> tuple[DataFrame, DataFrame
     return found.distinct().checkpoint(), crowded
 
 
+def _sets_of(ids: DataFrame, classes: DataFrame, texts: DataFrame, size: int) -> DataFrame:
+    """The full shingle sets of some classes, each read from one of its texts."""
+    keys = classes.join(ids, "id", "left_semi").select("key").distinct()
+    return (texts.join(broadcast_if_small(keys, BROADCAST_KEYS), "key", "left_semi")
+            .select(_shingle_sets(size)("text").alias("s")).select("s.*")
+            .join(ids, "id", "left_semi").dropDuplicates(["id"]).checkpoint())
+
+
 def _confirmed(pairs: DataFrame, classes: DataFrame, texts: DataFrame, size: int, percent: int) -> DataFrame:
-    """The pairs of classes whose full shingle sets overlap enough, read from one text of each class."""
+    """The pairs of classes whose full shingle sets overlap enough."""
     pairs = pairs.select("a", "b").checkpoint()
-    ends = pairs.select(F.explode(F.array("a", "b")).alias("id")).distinct()
-    keys = classes.join(ends, "id", "left_semi").select("key").distinct()
-    sets = (texts.join(broadcast_if_small(keys, BROADCAST_KEYS), "key", "left_semi")
-            .select(_shingle_sets(size)("text").alias("s")).select("s.*")
-            .join(ends, "id", "left_semi").dropDuplicates(["id"]).checkpoint())
+    sets = _sets_of(pairs.select(F.explode(F.array("a", "b")).alias("id")).distinct(), classes, texts, size)
     common = F.size(F.array_intersect("x", "y"))
     return (pairs.join(sets.select(F.col("id").alias("a"), F.col("found").alias("x")), "a")
             .join(sets.select(F.col("id").alias("b"), F.col("found").alias("y")), "b")
             .where(100 * common >= percent * (F.size("x") + F.size("y") - common)).select("a", "b").checkpoint())
 
 
+def _linkable(crowded: DataFrame, classes: DataFrame, texts: DataFrame, size: int, percent: int) -> DataFrame:
+    """Crowded classes that can have a link at all, with the share of their shingles that others there have too.
+
+    A set with too many shingles of its own overlaps with none enough.
+    """
+    parts = _sets_of(crowded.select("id").distinct(), classes, texts, size).select(
+        "id", F.size("found").alias("size"), F.explode("found").alias("shingle"))
+    common = parts.groupBy("shingle").count().where("count > 1").select("shingle")
+    shares = parts.join(common, "shingle").groupBy("id", "size").count().select("id", (F.col("count") / F.col("size")).alias("share"))
+    return crowded.join(shares.where(F.col("share") * 100 >= percent - 1e-9), "id").checkpoint()
+
+
+def _central_pairs(crowded: DataFrame) -> DataFrame:
+    """Each class of a crowded node with the one there that has the least of its own."""
+    central = crowded.groupBy("node").agg(F.max(F.struct("share", "id")).alias("central"))
+    return crowded.join(central, "node").where("id != central.id").select(
+        F.greatest("id", "central.id").alias("a"), F.least("id", "central.id").alias("b")).distinct()
+
+
 def _between_groups(pairs: DataFrame, groups: DataFrame) -> DataFrame:
     """The pairs whose ends aren't in one group yet."""
     left = groups.select(F.col("id").alias("a"), F.col("component").alias("x"))
@@ -187,12 +211,12 @@ def near_duplicates(docs: DataFrame, key: str = "doc_id", text: str = "text", si
     pairs, crowded = _candidates(classes, percent)
     links = _confirmed(pairs.groupBy("a").agg(F.min_by("b", F.struct("apart", "b")).alias("b")), classes, texts, size, percent)
     groups = connected_components(links)
-    for others in (_between_groups(pairs, groups), crowded):
-        if others is None:
-            continue
-        if others is crowded:
-            others = _crowded_pairs(crowded, groups, percent)
-        more = _confirmed(others, classes, texts, size, percent)
+    steps = [lambda: _between_groups(pairs, groups)]
+    if crowded is not None:
+        crowded = _linkable(crowded, classes, texts, size, percent)
+        steps += [lambda: _between_groups(_central_pairs(crowded), groups), lambda: _crowded_pairs(crowded, groups, percent)]
+    for candidates in steps:
+        more = _confirmed(candidates(), classes, texts, size, percent)
         if not more.isEmpty():
             links = links.unionByName(more)
             groups = connected_components(links)

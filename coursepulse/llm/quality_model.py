@@ -61,9 +61,8 @@ def train(docs: DataFrame, ratings: DataFrame, key: str = "doc_id", text: str =
     Rows of ``ratings`` with a null are left out; a key with several grades takes the highest.
     """
     rated = ratings.select(key, grade).dropna().groupBy(key).agg(F.max(grade).cast("int").alias("grade"))
-    rows = gather(docs, sampled(rated, key, MAX_RATED), key, text)
-    return fit_ordinal([np.array(r["features"], dtype=np.int32) for r in rows],
-                       np.array([r["grade"] for r in rows], dtype=np.int64), n_grades)
+    features, grades = gather(docs, sampled(rated, key, MAX_RATED), key, text, "grade")
+    return fit_ordinal(features, grades.astype(np.int64), n_grades)
 
 
 def with_grades(docs: DataFrame, model: OrdinalModel, text: str = "text") -> DataFrame:

@@ -126,11 +126,16 @@ def sampled(keys: DataFrame, key: str, n: int) -> DataFrame:
     return keys.orderBy(F.xxhash64(key), key).limit(n)
 
 
-def gather(docs: DataFrame, chosen: DataFrame, key: str, text: str) -> list:
-    """Rows of ``chosen`` with the feature numbers of their documents in ``features``, brought to the driver."""
-    found = docs.select(key, text).join(F.broadcast(chosen), key)
-    return found.select(*chosen.columns, feature_numbers(F.coalesce(text, F.lit(""))).alias("features")) \
-        .orderBy(F.xxhash64(key), key).collect()
+def gather(docs: DataFrame, chosen: DataFrame, key: str, text: str, value: str) -> tuple[list[np.ndarray], np.ndarray]:
+    """The feature numbers of the chosen documents and their ``value``, brought to the driver as packed arrays."""
+    found = docs.select(key, text).join(F.broadcast(chosen), key).select(
+        key, value, feature_numbers(F.coalesce(text, F.lit(""))).alias("features"))
+    table = found.orderBy(F.xxhash64(key, value), key).select(value, "features").toArrow()
+    features: list[np.ndarray] = []
+    for part in table.column("features").chunks:
+        numbers, ends = part.values.to_numpy(), part.offsets.to_numpy()
+        features += [numbers[a:b] for a, b in zip(ends, ends[1:])]
+    return features, table.column(value).to_numpy()
 
 
 def linear_score(text: Column, weights: np.ndarray, scaled: bool) -> Column:

@@ -76,12 +76,11 @@ def train(docs: DataFrame, labels: DataFrame, key: str = "doc_id", text: str = "
     known = labels.select(key, toxic).dropna().groupBy(key).agg(F.max(toxic).alias("toxic"))
     counts = known.agg(F.count("*").alias("n"), F.count_if(F.col("toxic") == 1).alias("toxic")).first()
     prior = (counts["toxic"] + 0.5) / (counts["n"] + 1)
-    chosen = sampled(known.where("toxic = 1").select(key), key, MAX_TOXIC).withColumn("positive", F.lit(True)) \
-        .unionByName(sampled(docs.select(key).dropna().distinct(), key, MAX_UNLABELLED).withColumn("positive", F.lit(False)))
-    rows = gather(docs, chosen, key, text)
-    features = {side: [np.array(r["features"], dtype=np.int32) for r in rows if r["positive"] == side]
-                for side in (True, False)}
-    return fit_positive_unlabelled(features[True], features[False], min(prior, 0.9))
+    chosen = sampled(known.where("toxic = 1").select(key), key, MAX_TOXIC).withColumn("positive", F.lit(1)) \
+        .unionByName(sampled(docs.select(key).dropna().distinct(), key, MAX_UNLABELLED).withColumn("positive", F.lit(0)))
+    features, positive = gather(docs, chosen, key, text, "positive")
+    return fit_positive_unlabelled([f for f, p in zip(features, positive) if p],
+                                   [f for f, p in zip(features, positive) if not p], min(prior, 0.9))
 
 
 def with_toxicity(docs: DataFrame, model: ToxicityModel, text: str = "text", out: str = "toxicity") -> DataFrame:
