@@ -90,6 +90,11 @@ def _kept(kind: Kind, value: Column, before: Column, after: Column) -> Column:
     return kind.confirmed(value) & (score >= THRESHOLD)
 
 
+def _before(pieces: Column, values: Column, i: Column) -> Column:
+    """The text in front of match ``i``, back to the match before the last."""
+    return F.concat(F.coalesce(F.get(pieces, i - 1), F.lit("")), F.coalesce(F.get(values, i - 1), F.lit("")), F.get(pieces, i))
+
+
 def _spans(text: Column, kind: Kind, rank: int) -> Column:
     """Spans of one kind in a text that isn't null, as structs of start, rank, name and end (exclusive)."""
 
@@ -99,7 +104,7 @@ def _spans(text: Column, kind: Kind, rank: int) -> Column:
                 F.length(p).cast("long"), F.coalesce(F.length(v), F.lit(0)).cast("long"))))
             return let(running_sums(lengths), lambda at: F.filter(
                 F.transform(values, lambda v, i: F.when(
-                    F.coalesce(_kept(kind, v, pieces[i], pieces[i + 1]), F.lit(False)),
+                    F.coalesce(_kept(kind, v, _before(pieces, values, i), pieces[i + 1]), F.lit(False)),
                     F.struct(at[2 * i + 1].alias("start"), F.lit(rank).alias("rank"), F.lit(kind.name).alias("kind"),
                              at[2 * i + 2].alias("end")))),
                 lambda s: s.isNotNull()))
@@ -149,7 +154,7 @@ def _masked(text: Column, kind: Kind) -> Column:
     def with_values(values: Column) -> Column:
         return let(F.split(text, kind.pattern, -1), lambda pieces: F.array_join(F.transform(
             pieces, lambda p, i: F.concat(p, F.when(i >= F.size(values), "").when(
-                F.coalesce(_kept(kind, F.get(values, i), p, F.get(pieces, i + 1)), F.lit(False)),
+                F.coalesce(_kept(kind, F.get(values, i), _before(pieces, values, i), F.get(pieces, i + 1)), F.lit(False)),
                 f"<{kind.name.upper()}>").otherwise(F.get(values, i)))), ""))
 
     return let(F.regexp_extract_all(text, F.lit(kind.pattern), F.lit(0)), with_values)

@@ -19,7 +19,7 @@ from coursepulse.llm.text_features import Adam, Sample, gather, linear_score, sa
 
 #: Rated texts that the fit uses at most.
 MAX_RATED = 12_000
-ROUNDS, RATE, DECAY = 120, 0.1, 1e-4
+ROUNDS, RATE, DECAY = 250, 0.3, 1e-5
 
 
 @dataclass
