@@ -142,14 +142,12 @@ def recommend(ratings: DataFrame, users: DataFrame, n: int = 10, test_fraction:
     with_ids, user_map, item_map = PR.factorisation_ids(ratings)
     train, test = train_test_split(ratings, key_cols or ["user_id", "course_id", "rating"], test_fraction, seed)
     rows = with_ids(train).persist()
-    fitted = M.als(rows)
+    fitted = M.rating_model(rows)
     rows.unpersist()
-    predictions = fitted.transform(with_ids(test))
+    predictions = fitted.predict(with_ids(test))
     chosen = users.select("user_id").withColumn("user", F.col("user_id").cast("int")) if user_map is None \
         else users.select("user_id").join(user_map, "user_id")
-    top = fitted.recommendForUserSubset(chosen.select("user"), n).select("user", F.posexplode("recommendations"))
-    top = top.select("user", (F.col("pos") + 1).cast("int").alias("rank"), F.col("col.item").alias("item"),
-                     F.col("col.rating").alias("score"))
+    top = fitted.top_items(chosen.select("user"), n)
     if user_map is None:
         top = top.withColumns({"user_id": F.col("user").cast("bigint"), "course_id": F.col("item").cast("bigint")})
     else:

@@ -7,6 +7,8 @@ rerun on the same split gives the same model.
 
 from __future__ import annotations
 
+from dataclasses import dataclass
+
 from pyspark.ml import Model, Pipeline
 from pyspark.ml.classification import DecisionTreeClassifier, LinearSVC, LogisticRegression, NaiveBayes
 from pyspark.ml.clustering import KMeans, LDA
@@ -105,6 +107,34 @@ def lda(train: DataFrame, k: int = 3, max_iter: int = 40, features: str = "featu
     return LDA(k=k, maxIter=max_iter, featuresCol=features, seed=seed, optimizer="online").fit(train)
 
 
+@dataclass
+class RatingModel:
+    """Factors of ratings less their mean, and the mean.
+
+    Centring matters where ratings are sparse: the penalty then draws unknown tastes to the mean
+    rating and not to zero.
+    """
+
+    factors: Model
+    mean: float
+
+    def predict(self, rows: DataFrame) -> DataFrame:
+        """Rows with known users and items, with their ``prediction``."""
+        return self.factors.transform(rows).withColumn("prediction", F.col("prediction") + F.lit(self.mean))
+
+    def top_items(self, users: DataFrame, n: int) -> DataFrame:
+        """``user``, ``rank``, ``item`` and ``score`` of the ``n`` best items of each user."""
+        best = self.factors.recommendForUserSubset(users, n).select("user", F.posexplode("recommendations"))
+        return best.select("user", (F.col("pos") + 1).cast("int").alias("rank"), F.col("col.item").alias("item"),
+                           (F.col("col.rating") + F.lit(self.mean)).cast("float").alias("score"))
+
+
+def rating_model(train: DataFrame, rating: str = "rating") -> RatingModel:
+    """Factorise the ratings of ``train`` around their mean."""
+    mean = train.agg(F.avg(rating)).first()[0] or 0.0
+    return RatingModel(als(train.withColumn(rating, F.col(rating) - F.lit(mean)), rating=rating), float(mean))
+
+
 def als(train: DataFrame, user: str = "user", item: str = "item", rating: str = "rating",
         rank: int = 10, max_iter: int = 20, reg: float = 0.01, seed: int = SEED,
         checkpoint_interval: int = 10) -> Model:

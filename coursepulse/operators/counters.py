@@ -20,7 +20,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from coursepulse.session import hadoop_path
+from coursepulse.session import hadoop_path, rename_new
 
 CELL_KEY = ["row_key", "family", "qualifier"]
 
@@ -48,7 +48,7 @@ def write_batch(df: DataFrame, root: str, writer: str, batch_id: int) -> bool:
     df.write.mode("errorifexists").parquet(staging_path)
     staging, _ = hadoop_path(spark, staging_path)
     fs.mkdirs(final.getParent())
-    if fs.rename(staging, final):
+    if rename_new(spark, staging, final):
         return True
     fs.delete(staging, True)  # a concurrent attempt committed first; drop this run's own copy
     return False

@@ -2,7 +2,7 @@
 
 ``dense_index`` numbers the distinct values of a column 0, 1, 2, ... in ascending order. The
 values are range-partitioned and sorted within each partition; each partition's row count is
-gathered (one number per partition), and a value's index is the number of values in earlier
+summed up over the earlier ones (one row per partition), and a value's index is the number of values in earlier
 partitions plus its position in its own. No task ever holds more than one partition's range.
 The ranged values are checkpointed to the shared checkpoint folder first: range boundaries
 come from sampling, so a recomputation could place values differently from the counts.
@@ -10,7 +10,7 @@ come from sampling, so a recomputation could place values differently from the c
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from coursepulse.session import checkpoint_root
@@ -29,13 +29,7 @@ def dense_index(values: DataFrame, col: str, out: str, partitions: int | None =
         .select(col, F.spark_partition_id().alias("_part"),
                 F.monotonically_increasing_id().alias("_mono"))
     ).checkpoint(eager=True)
-    counts = {r["_part"]: r["count"] for r in ranged.groupBy("_part").count().collect()}  # one per partition
-    offsets, running = {}, 0
-    for part in sorted(counts):
-        offsets[part] = running
-        running += counts[part]
-    offset = F.lit(0)
-    for part, start in offsets.items():
-        offset = F.when(F.col("_part") == part, F.lit(start)).otherwise(offset)
+    earlier = Window.orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)  # one row per partition
+    offsets = ranged.groupBy("_part").count().select("_part", F.coalesce(F.sum("count").over(earlier), F.lit(0)).alias("_before"))
     position = F.col("_mono") - F.shiftleft(F.col("_part").cast("bigint"), _POSITION_BITS)
-    return ranged.select(col, (offset + position).cast("int").alias(out))
+    return ranged.join(F.broadcast(offsets), "_part").select(col, (F.col("_before") + position).cast("int").alias(out))

@@ -324,7 +324,7 @@ def _als(spark: SparkSession, tables_dir: str):
 
     def fit():
         with cached(with_ids(train)) as rows:
-            return M.als(rows)
+            return M.rating_model(rows)
 
     model = _fit(spark, tables_dir, "rating_lines", "course_ratings_als", fit)
     return model, with_ids(test), ratings, users, items
@@ -333,7 +333,7 @@ def _als(spark: SparkSession, tables_dir: str):
 def course_rating_prediction(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Predicted ratings of held-out ratings whose user and course occur in training."""
     model, test, _, _, _ = _als(spark, tables_dir)
-    return model.transform(test).select("user_id", "course_id", "rating",
+    return model.predict(test).select("user_id", "course_id", "rating",
                                         F.col("prediction").cast("float").alias("prediction"))
 
 
@@ -370,10 +370,7 @@ def course_recommendations(spark: SparkSession, tables_dir: str) -> DataFrame:
         chosen = chosen.where(F.col("user_id").between(PR.INT_MIN, PR.INT_MAX)).withColumn("user", F.col("user_id").cast("int"))
     else:
         chosen = chosen.join(users, "user_id")
-    recs = model.recommendForUserSubset(chosen.select("user"), RECOMMENDATIONS)
-    top = recs.select("user", F.posexplode("recommendations")).select(
-        "user", (F.col("pos") + 1).cast("int").alias("rank"), F.col("col.item").alias("item"),
-        F.col("col.rating").cast("float").alias("score"))
+    top = model.top_items(chosen.select("user"), RECOMMENDATIONS)
     if users is None:
         top = top.withColumns({"user_id": F.col("user").cast("bigint"), "course_id": F.col("item").cast("bigint")})
     else:

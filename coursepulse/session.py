@@ -5,12 +5,16 @@ from __future__ import annotations
 import os
 import uuid
 
+from py4j.protocol import Py4JJavaError
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 #: Largest static side, in rows, that operators broadcast without asking the caller.
 BROADCAST_ROW_LIMIT = 100_000
 
+#: Largest input, in bytes, that is redistributed to give every task slot a share.
+SPREAD_BYTES = 1 << 30
+
 
 def hadoop_path(spark: SparkSession, path: str):
     """A Hadoop path and its file system, for metadata operations on the driver."""
@@ -19,6 +23,22 @@ def hadoop_path(spark: SparkSession, path: str):
     return hpath, hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
 
 
+def rename_new(spark: SparkSession, source, target) -> bool:
+    """Rename a Hadoop path unless the target exists. Returns False, with nothing moved, when it does."""
+    context = spark.sparkContext
+    fs = context._jvm.org.apache.hadoop.fs
+    files = fs.FileContext.getFileContext(source.toUri(), context._jsc.hadoopConfiguration())
+    options = context._gateway.new_array(getattr(fs, "Options$Rename"), 1)
+    options[0] = getattr(fs, "Options$Rename").NONE
+    try:
+        files.rename(source, target, options)
+    except Py4JJavaError as error:
+        if "FileAlreadyExistsException" in str(error.java_exception):
+            return False
+        raise
+    return True
+
+
 def use_utc(spark: SparkSession) -> None:
     """Pin the session zone to UTC; every time rule in this package is stated in UTC."""
     spark.conf.set("spark.sql.session.timeZone", "UTC")
@@ -29,12 +49,15 @@ def checkpoint_root(spark: SparkSession) -> str:
 
     Uses the folder the cluster names in ``spark.checkpoint.dir``. When that is unset (as in
     a local test session) it falls back to a folder under the SQL warehouse and registers it
-    as the context's checkpoint folder.
+    as the context's checkpoint folder. On a cluster an unset folder is an error, as the
+    warehouse may be on each machine's own disk.
     """
     root = spark.conf.get("spark.checkpoint.dir", None)
     if not root:
         root = spark.sparkContext.getConf().get("spark.checkpoint.dir", None)
     if not root:
+        if not spark.sparkContext.master.startswith("local"):
+            raise ValueError("set spark.checkpoint.dir to a folder that all executors share")
         warehouse = spark.conf.get("spark.sql.warehouse.dir")
         root = warehouse.rstrip("/") + "/_checkpoints"
     if spark.sparkContext.getCheckpointDir() is None:
@@ -67,14 +90,21 @@ def broadcast_if_small(df: DataFrame, max_rows: int = BROADCAST_ROW_LIMIT) -> Da
     return F.broadcast(df) if is_small(df, max_rows) else df
 
 
+def plan_bytes(df: DataFrame) -> int:
+    """Spark's own estimate of the size of ``df``."""
+    return int(df._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())
+
+
 def spread_small_input(df: DataFrame, min_partitions: int | None = None) -> DataFrame:
     """Spread an input read as fewer partitions than there are task slots.
 
     A table stored as one file with one row group is scanned by a single task, which would
-    then also do all the per-row parsing. Such an input is redistributed round-robin first;
-    an input that already has enough partitions (any large table) is returned unchanged, so
-    no shuffle is added at scale. Only the plan is inspected, nothing is run.
+    then also do all the per-row parsing. Such an input is redistributed round-robin first. An
+    input of more than ``SPREAD_BYTES`` is never shuffled for this, however many slots there
+    are. Only the plan is inspected, nothing is run.
     """
+    if plan_bytes(df) > SPREAD_BYTES:
+        return df
     try:
         slots = min_partitions or df.sparkSession.sparkContext.defaultParallelism
         partitions = df.rdd.getNumPartitions()

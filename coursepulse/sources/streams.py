@@ -13,25 +13,29 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from coursepulse.session import table_path
+from coursepulse.session import SPREAD_BYTES, hadoop_path, plan_bytes, table_path
 
 
 def table_stream(spark: SparkSession, tables_dir: str, name: str,
                  max_files_per_trigger: int | None = None) -> DataFrame:
     """Replay a stored Parquet table of a table folder as a stream of its rows.
 
-    The folder is watched with a file-name filter, so only ``<name>.parquet`` (and files of
-    that name landed later) feed the stream. The schema is taken from the stored table. A
-    table stored as fewer scan partitions than task slots is spread round-robin, so per-row
-    work in the batches does not run in a single task.
+    A table that is a folder of part files is watched itself; for one in a single file, the
+    folder around it is, with a file-name filter. The schema is taken from the stored table, and
+    a missing table is an error. A small table stored as fewer scan partitions than task slots
+    is spread round-robin, so per-row work in the batches does not run in a single task.
     """
     stored = spark.read.parquet(table_path(tables_dir, name))
-    reader = spark.readStream.schema(stored.schema).option("pathGlobFilter", f"{name}.parquet")
+    path, files = hadoop_path(spark, table_path(tables_dir, name))
+    reader = spark.readStream.schema(stored.schema)
+    folder = files.getFileStatus(path).isDirectory()
+    if not folder:
+        reader = reader.option("pathGlobFilter", f"{name}.parquet")
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
-    stream = reader.parquet(tables_dir)
+    stream = reader.parquet(table_path(tables_dir, name) if folder else tables_dir)
     slots = spark.sparkContext.defaultParallelism
-    if stored.rdd.getNumPartitions() < slots:
+    if plan_bytes(stored) <= SPREAD_BYTES and stored.rdd.getNumPartitions() < slots:
         stream = stream.repartition(slots)
     return stream
 

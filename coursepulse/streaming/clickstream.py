@@ -60,19 +60,14 @@ KEYS = {
 }
 
 
-def distinct_stream(facts: DataFrame, dedup_within: str | None = None) -> DataFrame:
+def distinct_stream(facts: DataFrame) -> DataFrame:
     """Drop redelivered copies of a record (same topic, partition and offset).
 
-    By default the state keeps every record id seen (ids only; use the RocksDB state store
-    for long streams): exact whatever the order and delay of copies. With ``dedup_within``
-    the broker time joins the key and an id is kept only until broker time has moved that far
-    past it, which bounds the state; rows whose broker time is already further behind are
-    then dropped as late, so use it only for sources that deliver in broker-time order, such
-    as a topic, where an offset is read once per query anyway.
+    The state keeps every record id seen (ids only; use the RocksDB state store for long
+    streams), so this is exact whatever the order and delay of copies. A query that reads a
+    topic itself gets each offset once and doesn't need it.
     """
-    if dedup_within is None:
-        return facts.dropDuplicates(C.RECORD_KEY)
-    return facts.withWatermark("published_at", dedup_within).dropDuplicates([*C.RECORD_KEY, "published_at"])
+    return facts.dropDuplicates(C.RECORD_KEY)
 
 
 def _batch_outputs(facts: DataFrame, outputs: tuple[str, ...]) -> dict[str, DataFrame]:
@@ -91,12 +86,13 @@ def _batch_outputs(facts: DataFrame, outputs: tuple[str, ...]) -> dict[str, Data
 
 def clickstream_job(records: DataFrame, out: str, checkpoint: str,
                     outputs: tuple[str, ...] = ("quarantine", "course_counters", "referrer_counters"),
-                    dedup_within: str | None = None,
+                    dedup: bool = True,
                     trigger: str | None = AVAILABLE_NOW,
                     state_partitions: int | None = None,
                     settings: dict[str, str] | None = None) -> StreamingQuery:
     """Start the clickstream query over a stream of topic records, writing ``outputs`` under ``out``.
 
+    ``dedup`` drops redelivered copies; leave it out for records that are read from a topic.
     ``state_partitions`` sizes the dedup state and ``settings`` holds further SQL settings
     for this query (see :func:`~coursepulse.streaming.runner.start_batches`).
     """
@@ -104,7 +100,8 @@ def clickstream_job(records: DataFrame, out: str, checkpoint: str,
     if unknown:
         raise ValueError(f"unknown outputs: {sorted(unknown)}")
     writer = writer_id(checkpoint)
-    distinct = distinct_stream(C.click_facts(records), dedup_within)
+    facts = C.click_facts(records)
+    distinct = distinct_stream(facts) if dedup else facts
 
     def handle(batch: DataFrame, batch_id: int) -> None:
         facts = batch.persist()
@@ -118,16 +115,17 @@ def clickstream_job(records: DataFrame, out: str, checkpoint: str,
 
 def clickstream_from_topics(spark: SparkSession, brokers: str, topics: str, group: str,
                             out: str, checkpoint: str, interval: str = "60 seconds",
-                            max_offsets_per_trigger: int | None = None,
-                            dedup_within: str | None = "1 hour") -> StreamingQuery:
+                            max_offsets_per_trigger: int | None = None) -> StreamingQuery:
     """The production entry: subscribe to ``topics`` and keep the counters every ``interval``.
 
-    A topic delivers records in broker-time order and each offset once per query, so the
-    dedup state can be bounded by broker time (``dedup_within``).
+    Clicks per day are kept too, by the day in the line. A query reads each offset of a topic
+    once, so no record comes twice and none is ever late: a partition may lag behind the others
+    by any time.
     """
     records = topic_stream(spark, brokers, topics, group=group,
                            max_offsets_per_trigger=max_offsets_per_trigger)
-    return clickstream_job(records, out, checkpoint, trigger=interval, dedup_within=dedup_within)
+    return clickstream_job(records, out, checkpoint, trigger=interval, dedup=False,
+                           outputs=("course_counters", "referrer_counters", "daily_counters", "quarantine"))
 
 
 def counters(spark: SparkSession, out: str, name: str) -> DataFrame:
@@ -152,16 +150,15 @@ def messages_per_batch(spark: SparkSession, out: str) -> DataFrame:
 
 
 def clean_click_messages(records: DataFrame, topic: str = "course-clicks-clean",
-                         dedup_within: str | None = None) -> DataFrame:
+                         dedup: bool = True) -> DataFrame:
     """Stream of keyless tab-separated messages, one per distinct cleaned course click."""
     parsed = C.parse_click_log(C.message_values(records))
     clicks = C.course_clicks(parsed).select(*C.RECORD_KEY, "published_at", *C.CLEAN_COLUMNS)
-    return C.click_messages(distinct_stream(clicks, dedup_within), topic)
+    return C.click_messages(distinct_stream(clicks) if dedup else clicks, topic)
 
 
-def republish_clicks(records: DataFrame, brokers: str, topic: str, checkpoint: str,
-                     dedup_within: str | None = "1 hour") -> StreamingQuery:
+def republish_clicks(records: DataFrame, brokers: str, topic: str, checkpoint: str) -> StreamingQuery:
     """Publish every cleaned course click as a keyless tab-separated message to ``topic``,
-    with leader-only acknowledgement."""
-    messages = clean_click_messages(records, topic, dedup_within)
+    with leader-only acknowledgement. ``records`` come from a topic, whose offsets are read once each."""
+    messages = clean_click_messages(records, topic, dedup=False)
     return topic_publish_stream(messages.drop("topic"), brokers, checkpoint, topic, acks="1")

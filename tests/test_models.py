@@ -7,9 +7,11 @@ import pytest
 from pyspark.sql import functions as F
 
 from coursepulse.ml import prepare as PR
+from coursepulse.ml.models import rating_model
+from coursepulse.operators.records import parse_rating_lines
 from coursepulse.operators.sampling import assign_split, train_test_split
 from coursepulse.plans import models as P
-from coursepulse.session import read_table
+from coursepulse.session import checkpoint_root, read_table
 
 
 def acc(df, label="label"):
@@ -229,3 +231,15 @@ def test_review_features_equal_a_brute_force_count(spark, sf0001):
     got = {(r.review_id, r.bucket): (r.tf, r.weight) for r in P.review_tfidf_features(spark, sf0001).collect()}
     assert got.keys() == expected.keys()
     assert all(got[k][0] == expected[k][0] and abs(got[k][1] - expected[k][1]) < 1e-9 for k in got)
+
+
+@pytest.mark.parametrize("seed", [1234, 7, 99])
+def test_rating_model_beats_the_mean_rating(spark, sf001, seed):
+    checkpoint_root(spark)
+    ratings = parse_rating_lines(read_table(spark, sf001, "rating_lines")).where("well_formed").select(
+        "line", F.col("user_id").cast("int").alias("user"), F.col("course_id").cast("int").alias("item"), "rating")
+    train, test = train_test_split(ratings, ["line"], 0.2, seed)
+    predicted = rating_model(train.cache()).predict(test)
+    mean = train.agg(F.avg("rating")).first()[0]
+    error, plain = predicted.agg(F.avg((F.col("rating") - F.col("prediction")) ** 2), F.avg((F.col("rating") - mean) ** 2)).first()
+    assert error < plain

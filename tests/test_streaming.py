@@ -5,11 +5,13 @@ import os
 import time
 import uuid
 
+import pytest
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from coursepulse.operators.counters import counter_lookup, counter_totals, read_ledger, write_batch
-from coursepulse.sources.streams import file_line_stream, landed_table_stream
+from coursepulse.session import hadoop_path, rename_new
+from coursepulse.sources.streams import file_line_stream, landed_table_stream, table_stream
 from coursepulse.streaming import clickstream as CS
 from coursepulse.streaming import tables as TS
 from coursepulse.streaming import wordcount as WS
@@ -78,17 +80,50 @@ def test_sql_per_batch_count_uses_a_words_view(spark, scratch):
 
 def test_counter_increments_are_replay_safe(spark, scratch):
     schema = T.StructType([T.StructField("row_key", T.StringType()), T.StructField("click_count", T.LongType())])
-    deltas = spark.createDataFrame([("20171111_88", 8), ("20171111_9", 9), ("20171111_1", 100)], schema)
+    deltas = spark.createDataFrame([("20260304_145", 3), ("20260304_27", 40), ("20260305_145", 5)], schema)
     write_batch(deltas, scratch, "w1", 0)
     totals = lambda: as_dict(counter_totals(read_ledger(spark, scratch, schema), ["row_key"]), "row_key", "click_count")
-    assert totals() == {"20171111_88": 8, "20171111_9": 9, "20171111_1": 100}
+    once = {"20260304_145": 3, "20260304_27": 40, "20260305_145": 5}
+    assert totals() == once
     write_batch(deltas, scratch, "w1", 0)
-    assert totals() == {"20171111_88": 8, "20171111_9": 9, "20171111_1": 100}
+    assert totals() == once
     write_batch(deltas, scratch, "w1", 1)
-    assert totals() == {"20171111_88": 16, "20171111_9": 18, "20171111_1": 200}
-    keys = spark.createDataFrame([("20171111_88",), ("20171111_0",)], "row_key string")
+    assert totals() == {k: 2 * n for k, n in once.items()}
+    keys = spark.createDataFrame([("20260304_145",), ("20260306_145",)], "row_key string")
     looked = counter_lookup(counter_totals(read_ledger(spark, scratch, schema), ["row_key"]), keys, ["row_key"])
-    assert as_dict(looked, "row_key", "click_count") == {"20171111_88": 16, "20171111_0": 0}
+    assert as_dict(looked, "row_key", "click_count") == {"20260304_145": 6, "20260306_145": 0}
+
+
+def test_overlapping_attempts_at_a_batch_count_once(spark, scratch):
+    # The second attempt has passed its look for the partition when the first one commits.
+    staged, fs = hadoop_path(spark, f"{scratch}/second")
+    final, _ = hadoop_path(spark, f"{scratch}/ledger/writer=w1/batch=0")
+    rows = spark.createDataFrame([("20260304_27", 4)], "row_key string, click_count bigint")
+    rows.write.parquet(f"{scratch}/second")
+    assert write_batch(rows, f"{scratch}/ledger", "w1", 0)
+    assert not rename_new(spark, staged, final)
+    assert read_ledger(spark, f"{scratch}/ledger", rows.schema).agg(F.sum("click_count")).first()[0] == 4
+
+
+@pytest.mark.parametrize("files", [1, 3])
+def test_table_in_part_files_is_replayed_whole(spark, scratch, files):
+    spark.range(90).repartition(files).write.parquet(f"{scratch}/tables/numbers.parquet")
+    query = (table_stream(spark, f"{scratch}/tables", "numbers", max_files_per_trigger=1).writeStream.format("memory")
+             .queryName(f"numbers_{files}").option("checkpointLocation", f"{scratch}/ck").trigger(availableNow=True).start())
+    finish(query)
+    assert spark.table(f"numbers_{files}").count() == 90
+
+
+def test_lagging_partition_of_a_topic_counts_in_full(spark, scratch):
+    # Made-up clicks of a topic; partition 1 is five hours behind partition 0.
+    line = '10.0.0.1\t2026-03-02 11:59:00\t"GET /class/7.html HTTP/1.1"\t200\t-'
+    for start, partition in ((12, 0), (7, 1), (13, 0)):
+        rows = [_record(100 * start + i, line, dt.datetime(2026, 3, 2, start, i), partition) for i in range(10)]
+        spark.createDataFrame(rows, RECORD_SCHEMA).coalesce(1).write.mode("append").parquet(f"{scratch}/records")
+        time.sleep(1.1)
+    stream = landed_table_stream(spark, f"{scratch}/records", RECORD_SCHEMA, max_files_per_trigger=1)
+    finish(CS.clickstream_job(stream, f"{scratch}/out", f"{scratch}/ck", dedup=False))
+    assert CS.counters(spark, f"{scratch}/out", "course_counters").agg(F.sum("click_count")).first()[0] == 30
 
 
 def _record(offset, line, published, partition=0):
@@ -150,10 +185,10 @@ def test_cell_stream_keeps_the_highest_version(spark, scratch):
 
 
 def test_blocklist_stream_is_case_and_space_sensitive(spark, scratch):
-    # Made-up visitor lines; zs and ls are blocked.
-    lines = [(1, "1,zs"), (2, "2,ww"), (3, "2,ww"), (4, "3,ZS"), (5, "4, ls"), (6, "no comma"), (7, "")]
+    # Made-up visitor lines; ida and bo are blocked.
+    lines = [(1, "1,ida"), (2, "2,max"), (3, "2,max"), (4, "3,IDA"), (5, "4, bo"), (6, "no comma"), (7, "")]
     spark.createDataFrame(lines, "line_id bigint, value string").write.parquet(f"{scratch}/in")
-    blocked = spark.createDataFrame([("zs",), ("ls",), ("zs",)], "name string")
+    blocked = spark.createDataFrame([("ida",), ("bo",), ("ida",)], "name string")
     stream = landed_table_stream(spark, f"{scratch}/in", "line_id bigint, value string")
     finish(TS.blocklist_filter_stream(stream, blocked, f"{scratch}/out", f"{scratch}/bad", f"{scratch}/ck"))
     assert sorted(r.line_id for r in TS.passed_lines(spark, f"{scratch}/out").collect()) == [2, 3, 4, 5]
@@ -257,15 +292,15 @@ def test_streamed_counters_equal_the_backfill(spark, sf0001, scratch):
     raw = read_table(spark, sf0001, "click_messages")
     ranged = raw.repartitionByRange(4, "published_at").persist()
     # The stored records as four files of broker-time ranges, landed together (so in no
-    # particular order) for exact dedup, and one after another for dedup bounded by broker time.
+    # particular order) and one after another.
     ranged.write.parquet(f"{scratch}/together")
     for part in range(4):
         ranged.where(F.spark_partition_id() == part).coalesce(1).write.mode("append").parquet(f"{scratch}/ordered")
         time.sleep(1.1)
-    for landing, dedup in (("together", None), ("ordered", "1 hour")):
+    for landing in ("together", "ordered"):
         run = f"{scratch}/run_{landing}"
         records = landed_table_stream(spark, f"{scratch}/{landing}", raw.schema, max_files_per_trigger=1)
-        query = CS.clickstream_job(records, f"{run}/out", f"{run}/ck", outputs=CS.OUTPUTS, dedup_within=dedup)
+        query = CS.clickstream_job(records, f"{run}/out", f"{run}/ck", outputs=CS.OUTPUTS)
         finish(query)
         assert len([p for p in query.recentProgress if p["numInputRows"] > 0]) == 4
         pairs = [("course_counters", backfill.daily_course_clicks(spark, sf0001)),
