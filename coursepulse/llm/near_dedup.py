@@ -9,7 +9,8 @@ compared. A larger node is split further, and meanwhile every class in it is com
 pivot, so a large group of near copies is tied together without making all its pairs. What is
 still crowded at the last level is settled exactly: classes with too many shingles of their own
 can't have links and are left out, the others are compared with the node's most central class,
-and any that then stand outside the node's largest group with every class of the other groups.
+and any that then stand outside the node's largest group with every class of the other groups whose
+shingles are spread alike enough for a link.
 
 Candidates are screened by short sketches and confirmed on the full shingle sets. Links that
 can't change a group any more, as both ends are already in it, aren't confirmed.
@@ -32,6 +33,9 @@ from coursepulse.session import broadcast_if_small, checkpoint_root
 #: are small at the root, and of 0.36 ** 12 one level below.
 TREES, LEVELS, SMALL_NODE = 12, 4, 32
 
+#: Buckets over which a shingle set is spread to bound its common part with others.
+BUCKETS = 512
+
 #: Keys that are sent to all tasks at most; more are joined by shuffling the texts.
 BROADCAST_KEYS = 500_000
 
@@ -80,10 +84,31 @@ def _signer(size: int):
     return signed
 
 
+def _spread(found: np.ndarray) -> np.ndarray:
+    """How a shingle set spreads over ``BUCKETS`` buckets, from which ``_may_overlap`` bounds its common part with another.
+
+    One bit a bucket tells whether it has a shingle, another whether it has a second one; the
+    last number counts the shingles beyond these.
+    """
+    held = np.bincount((found % np.uint64(BUCKETS)).astype(np.int64), minlength=BUCKETS)
+    bits = np.concatenate([held > 0, held > 1])
+    return np.append(np.packbits(bits).view(np.int64), len(found) - bits.sum())
+
+
+def _may_overlap(n: Column, a: Column, m: Column, b: Column, percent: int) -> Column:
+    """Whether sets of ``n`` and ``m`` shingles, spread as ``a`` and ``b``, can have the wanted overlap. Never wrong about a no."""
+    last = 2 * BUCKETS // 64
+    common = F.least(a[last], b[last])
+    for i in range(last):
+        common = common + F.bit_count(a[i].bitwiseAND(b[i]))
+    return (100 + percent) * common >= percent * (n + m)
+
+
 def _shingle_sets(size: int):
-    """A function that gives each text's shingle set, with the number by which its class is known."""
+    """A function that gives each text's shingle set and its spread, with the number by which its class is known."""
 
-    @F.arrow_udf(T.StructType([T.StructField("id", T.LongType()), T.StructField("found", T.ArrayType(T.LongType()))]))
+    @F.arrow_udf(T.StructType([T.StructField("id", T.LongType()), T.StructField("found", T.ArrayType(T.LongType())),
+                               T.StructField("spread", T.ArrayType(T.LongType()))]))
     def sets(texts: pa.Array) -> pa.Array:
         ids, found = [], []
         for part in text_slices(texts):
@@ -91,7 +116,8 @@ def _shingle_sets(size: int):
             found += [np.unique(runs.hashes[a:b]) for a, b in zip(runs.splits, runs.splits[1:])]
         ids = np.array([f.sum(dtype=np.uint64) for f in found], dtype=np.uint64).view(np.int64)
         return pa.StructArray.from_arrays(
-            [pa.array(ids), pa.array([f.view(np.int64) for f in found], pa.list_(pa.int64()))], ["id", "found"])
+            [pa.array(ids), pa.array([f.view(np.int64) for f in found], pa.list_(pa.int64())),
+             pa.array([_spread(f) for f in found], pa.list_(pa.int64()))], ["id", "found", "spread"])
 
     return sets
 
@@ -126,7 +152,7 @@ def _candidates(classes: DataFrame, percent: int) -> tuple[DataFrame, DataFrame
         if many.isEmpty():
             break
         if level == LEVELS - 1:
-            crowded = many.select("node", "id", "sketch")
+            crowded = many.select("node", "id")
         rows = many.select("id", "sketch", F.xxhash64("node", F.get("rest", F.lit(0))).alias("node"),
                            F.slice("rest", 2, LEVELS).alias("rest"))
     found = pairs[0]
@@ -158,13 +184,14 @@ def _confirmed(pairs: DataFrame, classes: DataFrame, texts: DataFrame, size: int
 def _linkable(crowded: DataFrame, classes: DataFrame, texts: DataFrame, size: int, percent: int) -> DataFrame:
     """Crowded classes that can have a link at all, with the share of their shingles that others there have too.
 
-    A set with too many shingles of its own overlaps with none enough.
+    A set with too many shingles of its own overlaps with none enough. Adds the sets' sizes and spreads.
     """
-    parts = _sets_of(crowded.select("id").distinct(), classes, texts, size).select(
-        "id", F.size("found").alias("size"), F.explode("found").alias("shingle"))
+    sets = _sets_of(crowded.select("id").distinct(), classes, texts, size)
+    parts = sets.select("id", F.size("found").alias("size"), F.explode("found").alias("shingle"))
     common = parts.groupBy("shingle").count().where("count > 1").select("shingle")
     shares = parts.join(common, "shingle").groupBy("id", "size").count().select("id", (F.col("count") / F.col("size")).alias("share"))
-    return crowded.join(shares.where(F.col("share") * 100 >= percent - 1e-9), "id").checkpoint()
+    linkable = shares.where(F.col("share") * 100 >= percent - 1e-9).join(sets.select("id", F.size("found").alias("size"), "spread"), "id")
+    return crowded.join(linkable, "id").checkpoint()
 
 
 def _central_pairs(crowded: DataFrame) -> DataFrame:
@@ -183,13 +210,14 @@ def _between_groups(pairs: DataFrame, groups: DataFrame) -> DataFrame:
 
 
 def _crowded_pairs(crowded: DataFrame, groups: DataFrame, percent: int) -> DataFrame:
-    """In each crowded node, pairs of a class outside the largest group with classes of other groups."""
-    placed = crowded.join(groups, "id", "left").select("node", "id", "sketch", F.coalesce("component", "id").alias("group"))
+    """In each crowded node, pairs of a class outside the largest group with classes of other groups that can overlap enough."""
+    placed = crowded.join(groups, "id", "left").select("node", "id", "size", "spread", F.coalesce("component", "id").alias("group"))
     largest = placed.groupBy("node", "group").count().groupBy("node").agg(F.max_by("group", "count").alias("largest"))
     outside = placed.join(largest, "node").where("`group` != largest").select(
-        "node", F.col("id").alias("i"), F.col("sketch").alias("x"), F.col("group").alias("g"))
-    return outside.join(placed, "node").where((F.col("group") != F.col("g")) & _alike(F.col("x"), F.col("sketch"), percent)) \
-        .select(F.greatest("i", "id").alias("a"), F.least("i", "id").alias("b")).distinct()
+        "node", F.col("id").alias("i"), F.col("size").alias("n"), F.col("spread").alias("x"), F.col("group").alias("g"))
+    fits = _may_overlap(F.col("n"), F.col("x"), F.col("size"), F.col("spread"), percent)
+    return outside.join(placed, "node").where((F.col("group") != F.col("g")) & fits).select(
+        F.greatest("i", "id").alias("a"), F.least("i", "id").alias("b")).distinct()
 
 
 def near_duplicates(docs: DataFrame, key: str = "doc_id", text: str = "text", size: int = 5, percent: int = 80) -> DataFrame:

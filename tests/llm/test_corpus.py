@@ -41,6 +41,23 @@ def as_rows(df, *columns, key="doc_id"):
     return {r[key]: tuple(r[c] for c in columns) for r in df.collect()}
 
 
+def test_spread_sets_never_hide_an_overlap(spark):
+    rng = np.random.default_rng(3)
+    sets = []
+    for n in (1, 5, 150, 150, 3000):
+        base = rng.integers(0, 1 << 63, n, dtype=np.uint64)
+        sets += [np.unique(np.append(base[int(n * cut):], rng.integers(0, 1 << 63, int(n * cut), dtype=np.uint64)))
+                 for cut in (0, 0.05, 0.1, 0.3)]
+    rows = [(i, len(s), near_dedup._spread(s).tolist()) for i, s in enumerate(sets)]
+    a, b = (spark.createDataFrame(rows, f"{k} int, n{k} int, s{k} array<long>") for k in "ab")
+    fits = near_dedup._may_overlap(F.col("na"), F.col("sa"), F.col("nb"), F.col("sb"), 80)
+    passed = {(r.a, r.b) for r in a.join(b, F.col("a") < F.col("b")).where(fits).collect()}
+    linked = {(i, j) for j in range(len(sets)) for i in range(j)
+              if 100 * len(np.intersect1d(sets[i], sets[j])) >= 80 * len(np.union1d(sets[i], sets[j]))}
+    assert linked and linked <= passed
+    assert (8, 11) not in passed
+
+
 def test_near_duplicates_match_all_pairs(spark, docs, empty):
     sets = {}
     for i, t in enumerate(odd_texts()):
