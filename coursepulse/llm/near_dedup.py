@@ -12,8 +12,9 @@ can't have links and are left out, the others are compared with the node's most
 and any that then stand outside the node's largest group with every class of the other groups whose
 shingles are spread alike enough for a link.
 
-Candidates are screened by short sketches and confirmed on the full shingle sets. Links that
-can't change a group any more, as both ends are already in it, aren't confirmed.
+Candidates are screened by short sketches, then by how their shingles are spread, and confirmed
+on the full shingle sets. Links that can't change a group any more, as both ends are already in
+it, aren't confirmed.
 """
 
 from __future__ import annotations
@@ -171,22 +172,28 @@ def _sets_of(ids: DataFrame, classes: DataFrame, texts: DataFrame, size: int) ->
             .join(ids, "id", "left_semi").dropDuplicates(["id"]).checkpoint())
 
 
-def _confirmed(pairs: DataFrame, classes: DataFrame, texts: DataFrame, size: int, percent: int) -> DataFrame:
+def _fitting(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
+    """The pairs whose shingles are spread alike enough for a link."""
+    one = sets.select(F.col("id").alias("a"), F.size("found").alias("n"), F.col("spread").alias("x"))
+    two = sets.select(F.col("id").alias("b"), F.size("found").alias("m"), F.col("spread").alias("y"))
+    return pairs.join(one, "a").join(two, "b").where(
+        _may_overlap(F.col("n"), F.col("x"), F.col("m"), F.col("y"), percent)).select(*pairs.columns).checkpoint()
+
+
+def _confirmed(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
     """The pairs of classes whose full shingle sets overlap enough."""
-    pairs = pairs.select("a", "b").checkpoint()
-    sets = _sets_of(pairs.select(F.explode(F.array("a", "b")).alias("id")).distinct(), classes, texts, size)
     common = F.size(F.array_intersect("x", "y"))
-    return (pairs.join(sets.select(F.col("id").alias("a"), F.col("found").alias("x")), "a")
+    return (pairs.select("a", "b").join(sets.select(F.col("id").alias("a"), F.col("found").alias("x")), "a")
             .join(sets.select(F.col("id").alias("b"), F.col("found").alias("y")), "b")
             .where(100 * common >= percent * (F.size("x") + F.size("y") - common)).select("a", "b").checkpoint())
 
 
-def _linkable(crowded: DataFrame, classes: DataFrame, texts: DataFrame, size: int, percent: int) -> DataFrame:
+def _linkable(crowded: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
     """Crowded classes that can have a link at all, with the share of their shingles that others there have too.
 
     A set with too many shingles of its own overlaps with none enough. Adds the sets' sizes and spreads.
     """
-    sets = _sets_of(crowded.select("id").distinct(), classes, texts, size)
+    sets = sets.join(crowded.select("id").distinct(), "id", "left_semi")
     parts = sets.select("id", F.size("found").alias("size"), F.explode("found").alias("shingle"))
     common = parts.groupBy("shingle").count().where("count > 1").select("shingle")
     shares = parts.join(common, "shingle").groupBy("id", "size").count().select("id", (F.col("count") / F.col("size")).alias("share"))
@@ -237,14 +244,19 @@ def near_duplicates(docs: DataFrame, key: str = "doc_id", text: str = "text", si
     classes = sets.where("n > 0 AND key IS NOT NULL").groupBy("id").agg(
         F.min("key").alias("key"), F.min("sketch").alias("sketch"), F.min("least").alias("least")).checkpoint()
     pairs, crowded = _candidates(classes, percent)
-    links = _confirmed(pairs.groupBy("a").agg(F.min_by("b", F.struct("apart", "b")).alias("b")), classes, texts, size, percent)
+    ids = pairs.select(F.explode(F.array("a", "b")).alias("id"))
+    if crowded is not None:
+        ids = ids.unionByName(crowded.select("id"))
+    full_sets = _sets_of(ids.distinct().checkpoint(), classes, texts, size)
+    pairs = _fitting(pairs, full_sets, percent)
+    links = _confirmed(pairs.groupBy("a").agg(F.min_by("b", F.struct("apart", "b")).alias("b")), full_sets, percent)
     groups = connected_components(links)
     steps = [lambda: _between_groups(pairs, groups)]
     if crowded is not None:
-        crowded = _linkable(crowded, classes, texts, size, percent)
+        crowded = _linkable(crowded, full_sets, percent)
         steps += [lambda: _between_groups(_central_pairs(crowded), groups), lambda: _crowded_pairs(crowded, groups, percent)]
     for candidates in steps:
-        more = _confirmed(candidates(), classes, texts, size, percent)
+        more = _confirmed(candidates(), full_sets, percent)
         if not more.isEmpty():
             links = links.unionByName(more)
             groups = connected_components(links)
