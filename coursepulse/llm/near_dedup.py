@@ -251,10 +251,12 @@ def near_duplicates(docs: DataFrame, key: str = "doc_id", text: str = "text", si
     pairs = _fitting(pairs, full_sets, percent)
     links = _confirmed(pairs.groupBy("a").agg(F.min_by("b", F.struct("apart", "b")).alias("b")), full_sets, percent)
     groups = connected_components(links)
+    pairs = pairs.select("a", "b")
     steps = [lambda: _between_groups(pairs, groups)]
     if crowded is not None:
         crowded = _linkable(crowded, full_sets, percent)
-        steps += [lambda: _between_groups(_central_pairs(crowded), groups), lambda: _crowded_pairs(crowded, groups, percent)]
+        pairs = pairs.unionByName(_central_pairs(crowded))
+        steps.append(lambda: _crowded_pairs(crowded, groups, percent))
     for candidates in steps:
         more = _confirmed(candidates(), full_sets, percent)
         if not more.isEmpty():
