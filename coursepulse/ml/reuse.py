@@ -26,6 +26,11 @@ def input_identity(spark: SparkSession, path: str) -> tuple:
     return (str(status.getPath()), int(length), int(status.getModificationTime()))
 
 
+def forget_fitted() -> None:
+    """Forget all fitted models, so that the next report that needs one fits it again."""
+    _FITTED.clear()
+
+
 def fitted(spark: SparkSession, name: str, inputs: list[str], settings: tuple,
            fit: Callable[[], Any]) -> Any:
     """The model ``fit()`` returns, fitted at most once per application and input version."""

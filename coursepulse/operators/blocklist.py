@@ -46,12 +46,13 @@ def blocklist_filter(keyed: DataFrame, blocked: DataFrame, name: str = "name") -
 def blocked_line_counts(keyed: DataFrame, blocked: DataFrame, name: str = "name") -> DataFrame:
     """Lines removed per blocked name, including names that removed nothing.
 
-    Lines are counted per key before the join, so the join sees one row per distinct key.
+    Only lines of blocked names are counted, and they are counted per key before the last join.
     """
-    per_key = well_formed_keys(keyed).groupBy("key").agg(F.count(F.lit(1)).alias("removed_lines"))
+    names = blocked_set(blocked, name)
+    removed = well_formed_keys(keyed).join(broadcast_if_small(names), "key", "left_semi")
+    per_key = removed.groupBy("key").agg(F.count(F.lit(1)).alias("removed_lines"))
     return (
-        blocked_set(blocked, name)
-        .join(per_key, "key", "left")
+        names.join(per_key, "key", "left")
         .select(
             F.col("key").alias("name"),
             F.coalesce(F.col("removed_lines"), F.lit(0)).cast("bigint").alias("removed_lines"),

@@ -137,6 +137,15 @@ def with_host(clicks: DataFrame) -> DataFrame:
     return clicks.withColumn("host", L.referrer_host(F.col("referer"))).where(F.col("host") != "")
 
 
+def referred_click_events(raw: DataFrame, *columns: str) -> DataFrame:
+    """Distinct course-click records that have a referring host: their identity, ``host`` and ``columns``.
+
+    The host is taken before copies are removed, so the shuffle never carries whole referrers.
+    """
+    clicks = with_host(course_clicks(parsed_records(raw)))
+    return distinct_records(clicks.select(*RECORD_KEY, "host", *columns))
+
+
 def daily_course_clicks(clicks: DataFrame) -> DataFrame:
     """Clicks per (day, course_id)."""
     return clicks.groupBy("day", "course_id").agg(F.count(F.lit(1)).alias("click_count"))
@@ -198,11 +207,10 @@ def course_counter_deltas(clicks: DataFrame, seconds: int = 60, time_col: str =
     )
 
 
-def referrer_counter_deltas(clicks: DataFrame, seconds: int = 60, time_col: str = "published_at") -> DataFrame:
-    """Per-batch increments of the referrer counters, keyed ``<day>_<host>_<course>``."""
+def referrer_counter_deltas(hosted: DataFrame, seconds: int = 60, time_col: str = "published_at") -> DataFrame:
+    """Per-batch increments of the referrer counters, keyed ``<day>_<host>_<course>``, of clicks with a ``host``."""
     return (
-        with_host(clicks)
-        .withColumn("batch_start", interval_start(F.col(time_col), seconds))
+        hosted.withColumn("batch_start", interval_start(F.col(time_col), seconds))
         .groupBy("batch_start", "day", "host", "course_id")
         .agg(F.count(F.lit(1)).alias("click_count"))
         .select(
@@ -227,9 +235,9 @@ def top_courses_per_day(daily: DataFrame, n: int = 10) -> DataFrame:
     )
 
 
-def referrer_host_totals(clicks: DataFrame) -> DataFrame:
-    """Course clicks per non-empty referring host over all days and courses."""
-    return with_host(clicks).groupBy("host").agg(F.count(F.lit(1)).alias("click_count"))
+def referrer_host_totals(hosted: DataFrame) -> DataFrame:
+    """Course clicks per referring host over all days and courses, of clicks that carry a non-empty ``host``."""
+    return hosted.groupBy("host").agg(F.count(F.lit(1)).alias("click_count"))
 
 
 def course_click_totals(daily: DataFrame) -> DataFrame:

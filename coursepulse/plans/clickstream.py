@@ -37,8 +37,7 @@ def daily_course_clicks(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def daily_referrer_clicks(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Clicks per day, referring host and course over the whole stored history."""
-    clicks = C.course_click_events(_raw(spark, tables_dir), "day", "course_id", "referer")
-    return C.daily_referrer_clicks(clicks)
+    return C.daily_host_clicks(C.referred_click_events(_raw(spark, tables_dir), "day", "course_id"))
 
 
 def course_counter_deltas(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -49,9 +48,7 @@ def course_counter_deltas(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def referrer_counter_deltas(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Increments the streaming job adds to the referrer counters in each 60-second batch."""
-    clicks = C.course_click_events(
-        _raw(spark, tables_dir), "day", "course_id", "referer", "published_at"
-    )
+    clicks = C.referred_click_events(_raw(spark, tables_dir), "day", "course_id", "published_at")
     return C.referrer_counter_deltas(clicks)
 
 
@@ -62,8 +59,7 @@ def top_courses_per_day(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def referrer_host_totals(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Course clicks per referring host over the whole history."""
-    clicks = C.course_click_events(_raw(spark, tables_dir), "referer")
-    return C.referrer_host_totals(clicks)
+    return C.referrer_host_totals(C.referred_click_events(_raw(spark, tables_dir)))
 
 
 def course_click_totals(spark: SparkSession, tables_dir: str) -> DataFrame:

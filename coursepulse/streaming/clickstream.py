@@ -71,13 +71,15 @@ def distinct_stream(facts: DataFrame) -> DataFrame:
 
 
 def _batch_outputs(facts: DataFrame, outputs: tuple[str, ...]) -> dict[str, DataFrame]:
-    clicks = facts.where(F.col("well_formed") & (F.col("course_id") != 0))
+    def clicks() -> DataFrame:
+        return facts.where(F.col("well_formed") & (F.col("course_id") != 0))
+
     frames = {
         "quarantine": lambda: facts.where(F.col("bad_line").isNotNull()).select(
             *C.RECORD_KEY, F.col("bad_line").alias("line")),
-        "course_counters": lambda: C.daily_course_clicks(clicks),
-        "referrer_counters": lambda: C.daily_host_clicks(clicks.where(F.col("host") != "")),
-        "daily_counters": lambda: C.daily_click_totals(clicks),
+        "course_counters": lambda: C.daily_course_clicks(clicks()),
+        "referrer_counters": lambda: C.daily_host_clicks(clicks().where(F.col("host") != "")),
+        "daily_counters": lambda: C.daily_click_totals(clicks()),
         "messages": lambda: facts.withColumn("batch_start", interval_start(F.col("published_at"), 60))
         .groupBy("batch_start").agg(F.count(F.lit(1)).alias("messages")),
     }
@@ -100,7 +102,10 @@ def clickstream_job(records: DataFrame, out: str, checkpoint: str,
     if unknown:
         raise ValueError(f"unknown outputs: {sorted(unknown)}")
     writer = writer_id(checkpoint)
-    facts = C.click_facts(records)
+    if set(outputs) == {"messages"}:  # counting records needs none of their content
+        facts = records.select(*C.RECORD_KEY, "published_at")
+    else:
+        facts = C.click_facts(records)
     distinct = distinct_stream(facts) if dedup else facts
 
     def handle(batch: DataFrame, batch_id: int) -> None:

@@ -40,3 +40,11 @@ def test_blocklist_is_broadcast(spark, sf001):
 def test_dedup_is_a_hash_aggregate(spark, sf001):
     p = plan(C.daily_course_clicks(spark, sf001))
     assert "SortAggregate" not in p and "HashAggregate" in p
+
+
+def test_referrer_counts_shuffle_hosts_not_referrers(spark, sf001):
+    for df in (C.daily_referrer_clicks(spark, sf001), C.referrer_counter_deltas(spark, sf001),
+               C.referrer_host_totals(spark, sf001)):
+        plan = df._jdf.queryExecution().executedPlan().toString()
+        exchanges = [line for line in plan.splitlines() if "Exchange hashpartitioning" in line]
+        assert exchanges and not any("referer" in line for line in exchanges)
