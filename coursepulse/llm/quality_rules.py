@@ -1,19 +1,23 @@
 """Quality rules whose thresholds are certified on labelled texts.
 
-A rule rejects a text when one of its measures, such as the share of symbols, is above a
-cutoff. Cutoffs aren't set by hand: for each stratum (a language, say) the labelled good texts
-tell how often a cutoff would reject wrongly, and an exact binomial test decides whether that
-rate is below the allowed one. The cutoffs of a rule are tested from the mildest to the
-strictest until the first that can't be certified, which needs no correction within the rule;
-across rules and strata the error level is divided by their number (Bonferroni). Rules share
-the allowed rate, so that all rules together reject at most that share of a stratum's good
-texts, at the stated confidence. A stratum with too few labels gets no rules and keeps its texts.
+A rule rejects a text when one of its measures, such as the share of symbols, is above that
+measure's cutoff. Which rule a stratum (a language, say) gets isn't set by hand: its labelled good
+texts tell how often a rule would reject wrongly, and an exact binomial test decides whether that
+rate is below the allowed one. Rules bound all measures together and are tested along one fixed
+path, from the mildest to the strictest, until the first that can't be certified. Such a path needs
+no correction within a stratum, so every rule is tested against the whole allowed rate; only across
+strata the error level is divided by their number (Bonferroni). With four strata, 217 labelled good
+texts are enough for a rule that rejects none of them. A stratum with fewer gets no rule and keeps
+its texts.
 
 Everything runs as built-in column functions, text by text, and one small table of counts.
 """
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+from functools import reduce
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -21,10 +25,17 @@ from coursepulse.llm.native import let, words
 from coursepulse.session import checkpoint_root
 
 SYMBOLS = "#*$%&|<>"
-#: Measures that rules may bound from above, and the cutoffs that are tested for each.
+#: Measures that rules bound from above.
 MEASURES = ("symbol_share", "capital_share", "exclaim_share", "duplicate_line_share", "repeat_share")
-CUTOFFS = (0.02, 0.05, 0.1, 0.15, 0.2, 0.3, 0.4, 0.5, 0.7)
-#: Good texts of a stratum that all rules together may reject, and the chance that this bound fails.
+#: Cutoffs of all measures in each rule of the path. Signs of junk are bounded first: lists and songs
+#: repeat themselves too, so a bound on repetition that good texts break mustn't end the path early.
+PATH = (
+    *((c, capitals, c, 1.0, 1.0) for c, capitals in (
+        (0.7, 0.7), (0.5, 0.7), (0.4, 0.7), (0.3, 0.5), (0.2, 0.4), (0.15, 0.3), (0.1, 0.2), (0.05, 0.15))),
+    *((0.05, 0.15, 0.05, c, c) for c in (0.7, 0.5, 0.4, 0.3, 0.2, 0.15, 0.1, 0.05)),
+    (0.02, 0.1, 0.02, 0.05, 0.05),
+)
+#: Share of a stratum's good texts that its rule may reject, and the chance that this bound fails.
 MAX_FALSE_REJECTION, ERROR_LEVEL = 0.02, 0.05
 
 
@@ -130,37 +141,42 @@ def binomial_tail(k: Column, n: Column, p: float) -> Column:
     return F.when(k >= n * p, F.lit(1.0)).otherwise(F.exp(last) * tail)
 
 
+def _broken(cutoffs: Sequence[float] | Column) -> Column:
+    """Whether any measure is above its cutoff."""
+    return reduce(Column.__or__, (F.col(m) > cutoffs[i] for i, m in enumerate(MEASURES)))
+
+
 def certified_cutoffs(measured: DataFrame, stratum: str = "stratum", good: str = "good",
                       max_false_rejection: float = MAX_FALSE_REJECTION,
                       error_level: float = ERROR_LEVEL) -> DataFrame:
-    """The cutoff of each stratum and measure: of the certified ones that reject any bad text, the one
-    that rejects most bad texts, the mildest of equals.
+    """The rule of each stratum, as ``cutoffs`` in the order of ``MEASURES``: of the certified ones that
+    reject any bad text, the one that rejects most bad texts, the mildest of equals.
 
     ``measured`` holds labelled texts with their measures; ``good`` is true for texts to keep.
-    A stratum or measure without a certified cutoff has no row.
+    A stratum without a certified rule has no row.
     """
-    over = F.array(*(F.struct(
-        F.lit(m).alias("measure"), F.lit(c).alias("cutoff"),
-        F.count_if(F.col(good) & (F.col(m) > c)).alias("wrong"),
-        F.count_if(~F.col(good) & (F.col(m) > c)).alias("right")) for m in MEASURES for c in CUTOFFS))
-    per_stratum = measured.groupBy(stratum).agg(F.count_if(F.col(good)).alias("n"), over.alias("tests"))
+    tests = F.array(*(F.struct(
+        F.lit(step).alias("step"), F.count_if(F.col(good) & _broken(cutoffs)).alias("wrong"),
+        F.count_if(~F.col(good) & _broken(cutoffs)).alias("right")) for step, cutoffs in enumerate(PATH)))
+    per_stratum = measured.groupBy(stratum).agg(F.count_if(F.col(good)).alias("n"), tests.alias("tests"))
     strata = measured.agg(F.count_distinct(F.coalesce(F.col(stratum).cast("string"), F.lit(""))).alias("strata"))
-    level = F.lit(error_level / len(MEASURES)) / F.greatest(F.col("strata"), F.lit(1))
-    chance = binomial_tail(F.col("t.wrong"), F.col("n"), max_false_rejection / len(MEASURES))
+    level = F.lit(error_level) / F.greatest(F.col("strata"), F.lit(1))
+    chance = binomial_tail(F.col("t.wrong"), F.col("n"), max_false_rejection)
     tested = (per_stratum.crossJoin(F.broadcast(strata))  # one row
               .select(stratum, "n", "strata", F.explode("tests").alias("t"))
               .select(stratum, "t.*", (chance <= level).alias("certified")))
-    failed = F.max(F.when(~F.col("certified"), F.col("t_cutoff")))
-    first_failure = (tested.withColumnRenamed("cutoff", "t_cutoff").groupBy(stratum, "measure")
-                     .agg(F.coalesce(failed, F.lit(-1.0)).alias("failed"),
-                          F.collect_list(F.struct("right", -F.col("t_cutoff"))).alias("tests")))
-    usable = F.filter("tests", lambda t: (-t["col2"] > F.col("failed")) & (t["right"] > 0))
-    return first_failure.select(stratum, "measure", (-F.array_max(usable)["col2"]).alias("cutoff")).dropna(subset=["cutoff"])
+    until_failure = tested.groupBy(stratum).agg(
+        F.coalesce(F.min(F.when(~F.col("certified"), F.col("step"))), F.lit(len(PATH))).alias("failed"),
+        F.collect_list(F.struct("right", (-F.col("step")).alias("mildness"))).alias("tests"))
+    usable = F.filter("tests", lambda t: (-t["mildness"] < F.col("failed")) & (t["right"] > 0))
+    path = F.array(*(F.array(*map(F.lit, cutoffs)) for cutoffs in PATH))
+    return (until_failure.select(stratum, (-F.array_max(usable)["mildness"]).alias("step")).dropna(subset=["step"])
+            .select(stratum, F.get(path, F.col("step")).alias("cutoffs")))
 
 
 def judge(docs: DataFrame, labels: DataFrame, key: str = "doc_id", text: str = "text", stratum: str = "lang",
           quality: str = "quality") -> DataFrame:
-    """Measure every text and keep it unless a certified rule of its stratum rejects it.
+    """Measure every text and keep it unless the certified rule of its stratum rejects it.
 
     ``labels`` has ``key`` and ``quality`` (1: good, 0: bad); rows with nulls in them are left
     out, and a key labelled both ways counts as good. Returns ``key``, the counts, the measures
@@ -169,12 +185,6 @@ def judge(docs: DataFrame, labels: DataFrame, key: str = "doc_id", text: str = "
     checkpoint_root(docs.sparkSession)
     measured = with_measures(docs.select(key, text, F.col(stratum).alias("stratum")), text).checkpoint()
     rated = labels.select(key, quality).dropna().groupBy(key).agg((F.max(quality) == 1).alias("good"))
-    cutoffs = certified_cutoffs(measured.join(rated, key))
-    rules = cutoffs.groupBy("stratum").agg(F.map_from_entries(F.collect_list(F.struct("measure", "cutoff"))).alias("rules"))
-    broken = [F.coalesce(F.col(m) > F.col("rules")[m], F.lit(False)) for m in MEASURES]
-    rejected = broken[0]
-    for one in broken[1:]:
-        rejected = rejected | one
-    return (measured.alias("m").join(rules.withColumnRenamed("stratum", "_stratum"),
-                                     F.col("stratum").eqNullSafe(F.col("_stratum")), "left")
-            .withColumn("passed", ~rejected).drop("rules", "_stratum"))
+    rules = certified_cutoffs(measured.join(rated, key)).withColumnRenamed("stratum", "_stratum")
+    return (measured.alias("m").join(rules, F.col("stratum").eqNullSafe(F.col("_stratum")), "left")
+            .withColumn("passed", ~F.coalesce(_broken(F.col("cutoffs")), F.lit(False))).drop("cutoffs", "_stratum"))

@@ -124,6 +124,16 @@ def test_rules_reject_symbols_and_keep_good_texts(spark):
     assert {(r.doc_id % 4 != 0, r.passed) for r in quality_rules.judge(docs, labels).collect()} == {(True, True), (False, False)}
 
 
+def test_a_few_hundred_labels_in_a_language_are_enough_for_a_rule(spark):
+    sizes = {"de": 300, "en": 300, "es": 300, "fr": 80}
+    rows = [(f"{lang}{i}", "b@d $$$ ### " * 20 if i % 8 == 0 else "fine words " + BASE, lang) for lang, n in sizes.items() for i in range(n)]
+    bad = {key for key, text, _ in rows if "$" in text}
+    docs = spark.createDataFrame(rows, "doc_id string, text string, lang string")
+    labels = spark.createDataFrame([(key, int(key not in bad)) for key, _, _ in rows], "doc_id string, quality int")
+    rejected = {r.doc_id for r in quality_rules.judge(docs, labels).where(~F.col("passed")).collect()}
+    assert rejected == {key for key in bad if not key.startswith("fr")}
+
+
 def test_contamination_matches_a_window_search(spark, docs, empty):
     items = [(1, " ".join(BASE.split()[20:50])), (2, "One, two!"), (3, None), (4, "..."), (5, "not there at all")]
     split, windows = re.compile(r"[^\x00-\x2F\x3A-\x60\x7B-\x7F]+"), defaultdict(set)
