@@ -24,6 +24,27 @@ from coursepulse.llm.native import let, running_sums
 #: A span counts from this score on, a context word adds so much, and so many characters count as near.
 THRESHOLD, CONTEXT_BONUS, CONTEXT_BEFORE, CONTEXT_AFTER = 0.6, 0.4, 40, 20
 
+#: Characters of a bank account number (IBAN) without spaces, and the countries whose numbers have so many.
+IBAN_LENGTHS = {
+    15: "NO", 16: "BE", 18: "DK FI FK FO GL NL SD", 19: "MK SI", 20: "AT BA EE KZ LT LU MN XK",
+    21: "CH HR LI LV", 22: "BG BH CR DE GB GE IE ME RS VA", 23: "AE GI IL IQ OM SO TL",
+    24: "AD CZ ES MD PK RO SA SE SK TN VG", 25: "AO CV GW LY MZ PT ST", 26: "DZ IR IS TR",
+    27: "BI CF CG CM DJ FR GA GQ GR IT KM MC MG MR SM TD",
+    28: "AL AZ BF BJ BY CI CY DO GT HN HU LB MA ML NE NI PL SN SV TG", 29: "BR EG PS QA UA",
+    30: "JO KW MU YE", 31: "MT SC", 32: "LC", 33: "RU",
+}
+
+
+def _account_pattern() -> str:
+    """Account numbers, each as long as its country's are, so that words and numbers behind it stay outside.
+
+    Countries without a known length get the longest run.
+    """
+    known = "|".join(f"(?:{countries.replace(' ', '|')})[0-9]{{2}}(?: ?[A-Z0-9]){{{length - 4}}}+"
+                     for length, countries in IBAN_LENGTHS.items())
+    others = f"(?!{'|'.join(IBAN_LENGTHS.values()).replace(' ', '|')})[A-Z]{{2}}[0-9]{{2}}(?: ?[A-Z0-9]){{11,30}}+"
+    return f"(?<![A-Za-z0-9])(?=[A-Z]{{2}}[0-9]{{2}})(?:{known}|{others})(?![A-Za-z0-9])"
+
 
 def _digits(value: Column) -> Column:
     return F.regexp_replace(value, "[^0-9]", "")
@@ -63,8 +84,7 @@ KINDS = (
     Kind("card", r"(?<![0-9])(?<![0-9][ -])[0-9](?:[ -]?[0-9]){13,18}+(?![ -]?[0-9])",
          lambda v: F.call_function("luhn_check", _digits(v)), 1.0),
     Kind("phone", r"\+[0-9][ ().0-9-]+[0-9]", lambda v: F.length(_digits(v)).between(10, 15), 1.0),
-    Kind("iban", r"(?<![A-Za-z0-9])[A-Z]{2}[0-9]{2}(?: ?[A-Z0-9]){11,30}+(?![A-Za-z0-9])", _mod_97, 0.8,
-         r"iban|account|konto|compte|cuenta"),
+    Kind("iban", _account_pattern(), _mod_97, 0.8, r"iban|account|konto|compte|cuenta"),
     Kind("tax_id", r"(?<![0-9-])[0-9]{3}-[0-9]{2}-[0-9]{4}(?![0-9-])", _any, 0.4,
          r"ssn|social security|tax|steuer|fiscal"),
     Kind("secret", r"(?<![A-Za-z0-9])(?=[a-fA-F]{0,127}[0-9])[0-9a-fA-F]{32,128}(?![A-Za-z0-9])", _any, 0.3,

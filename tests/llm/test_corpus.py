@@ -167,6 +167,18 @@ def test_personal_data_spans_and_masks(spark):
     assert masked[1][0] == "<CARD> / 4111-1111-1111-1112" and masked[5][0] is None and masked[7][0] == "é 😀 <EMAIL>"
 
 
+def test_account_numbers_end_where_their_country_says(spark):
+    # Example numbers from the public description of the format, in sentences made up for the test.
+    texts = ["IBAN DE89370400440532013000 The rest", "DE89 3704 0044 0532 0130 00 Danke", "DE89 3704 0044 0532 0130 00 12 euros",
+             "DE89370400440532013000 GB82 WEST 1234 5698 7654 32 A", "DE89 3704 0044 0532 0130 01 Danke", "DE893704004405320130001"]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    masked = as_rows(personal_data.mask_personal_data(docs), "text")
+    assert [masked[i][0] for i in range(6)] == [
+        "IBAN <IBAN> The rest", "<IBAN> Danke", "<IBAN> 12 euros", "<IBAN> <IBAN> A", *texts[4:]]
+    spans = as_rows(personal_data.with_personal_data(docs).withColumn("s", personal_data.span_list(F.col("personal_data"))), "s")
+    assert [spans[i][0] for i in range(6)] == ["iban:5:27", "iban:0:27", "iban:0:27", "iban:0:22,iban:23:50", "", ""]
+
+
 def test_mix_meets_targets_within_three_passes(spark, docs, empty):
     rows = [(i, "w " * (i % 90), "ab"[i % 7 == 0] if i % 11 else None) for i in range(3000)]
     many = spark.createDataFrame(rows, "doc_id long, text string, source string")
