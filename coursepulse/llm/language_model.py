@@ -1,9 +1,12 @@
 """Score texts by how well a small network predicts each word from its neighbours on both sides.
 
 A text's masked pseudo-log-likelihood is the sum, over its words, of the log-chance that the
-network gives the word from the two words before and the two after it. The vocabulary holds the
-most frequent words of the whole corpus; all others share a fixed number of hashed entries. The
-output is a softmax in two steps, over groups of words and over the words of a group.
+model gives the word from the two words before and the two after it. The vocabulary holds every
+word of the corpus and grows with it. The most frequent words have entries of their own in the
+network; all others share a fixed number of hashed entries, and the chance of such a word is that
+of its entry times the word's part in all occurrences of the entry. The counts behind this stay a
+distributed table that is joined by word. The network's output is a softmax in two steps, over
+groups of entries and over the entries of a group.
 
 Training runs where the data is: from the same start, every task goes through a fixed share of
 the positions of all its texts, and the parameters of all tasks are averaged, weighted by the
@@ -22,6 +25,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from coursepulse.llm.words import Words, hash_words, text_slices
+from coursepulse.session import checkpoint_root
 
 #: Groups of the vocabulary and words in each; entries shared by hash; size of vectors; neighbours on a side.
 GROUPS, GROUP_SIZE, HASHED, WIDTH, SIDE = 32, 32, 256, 32, 2
@@ -112,8 +116,8 @@ class Network:
             np.subtract.at(vectors[k], near[:, k], back)
 
 
-def frequent_words(docs: DataFrame, text: str = "text", n: int = VOCABULARY - HASHED) -> np.ndarray:
-    """Hashes of the ``n`` most frequent words of all texts, ascending."""
+def word_counts(docs: DataFrame, text: str = "text") -> DataFrame:
+    """How often each word occurs in all texts: its hash as ``word``, and ``n``."""
 
     def counted(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -121,11 +125,57 @@ def frequent_words(docs: DataFrame, text: str = "text", n: int = VOCABULARY - HA
                 hashes, counts = np.unique(hash_words(part).hashes, return_counts=True)
                 yield pa.RecordBatch.from_arrays([pa.array(hashes.view(np.int64)), pa.array(counts)], ["word", "n"])
 
+    checkpoint_root(docs.sparkSession)
     counts = docs.select(text).mapInArrow(counted, "word long, n long").groupBy("word").agg(F.sum("n").alias("n"))
+    return counts.checkpoint()
+
+
+def most_frequent(counts: DataFrame, n: int = VOCABULARY - HASHED) -> np.ndarray:
+    """Hashes of the ``n`` most frequent words of a table of counts, ascending."""
     top = counts.orderBy(F.desc("n"), "word").limit(n).collect()
     return np.sort(np.array([r["word"] for r in top], dtype=np.int64).view(np.uint64))
 
 
+def frequent_words(docs: DataFrame, text: str = "text", n: int = VOCABULARY - HASHED) -> np.ndarray:
+    """Hashes of the ``n`` most frequent words of all texts, ascending."""
+    return most_frequent(word_counts(docs, text), n)
+
+
+def _entry_sizes(counts: DataFrame, frequent: np.ndarray) -> np.ndarray:
+    """Occurrences of all words behind each entry, and one for words never seen; 1 for entries of one word."""
+    shared = counts.where(~F.col("word").isin(frequent.view(np.int64).tolist())) if len(frequent) else counts
+    sizes = np.ones(VOCABULARY)
+    for r in shared.groupBy(F.col("word").bitwiseAND(F.lit(HASHED - 1)).alias("entry")).agg(F.sum("n").alias("n")).collect():
+        sizes[VOCABULARY - HASHED + r["entry"]] += r["n"]
+    return sizes
+
+
+def _mean_log_counts(rows: DataFrame, counts: DataFrame, frequent: np.ndarray) -> DataFrame:
+    """For each row's words that share an entry, the mean logarithm of their counts; words never seen count as 1.
+
+    ``rows`` has two keys and a text. A mean is the same for one row and for several equal ones.
+    """
+
+    def shared(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            first = 0
+            for part in text_slices(batch.column(2)):
+                words = hash_words(part)
+                some = np.flatnonzero(word_numbers(words, frequent) >= VOCABULARY - HASHED)
+                hashes, row = words.hashes[some], np.searchsorted(words.splits, some, "right") - 1 + first
+                order = np.lexsort((hashes, row))
+                hashes, row = hashes[order], row[order]
+                new = np.flatnonzero(np.append(True, (hashes[1:] != hashes[:-1]) | (row[1:] != row[:-1]))[:len(row)])
+                keys = [batch.column(k).take(pa.array(row[new])) for k in (0, 1)]
+                yield pa.RecordBatch.from_arrays([*keys, pa.array(hashes[new].view(np.int64)),
+                                                  pa.array(np.diff(np.append(new, len(row))))], ["_a", "_b", "word", "times"])
+                first += len(part)
+
+    found = rows.mapInArrow(shared, "_a long, _b int, word long, times long").join(counts, "word", "left")
+    return found.groupBy("_a", "_b").agg(
+        (F.sum(F.col("times") * F.log(F.coalesce("n", F.lit(1)))) / F.sum("times")).alias("_mean"))
+
+
 def train(docs: DataFrame, frequent: np.ndarray, text: str = "text", rounds: int = ROUNDS) -> np.ndarray:
     """Parameters learnt from all texts."""
     parameters = new_parameters()
@@ -155,32 +205,44 @@ def train(docs: DataFrame, frequent: np.ndarray, text: str = "text", rounds: int
     return parameters
 
 
-def with_likelihood(docs: DataFrame, frequent: np.ndarray, parameters: np.ndarray, text: str = "text") -> DataFrame:
+def with_likelihood(docs: DataFrame, frequent: np.ndarray, parameters: np.ndarray, text: str = "text",
+                    counts: DataFrame | None = None) -> DataFrame:
     """Add ``n_words``, ``log_likelihood`` (the sum over all words) and ``mean_log_likelihood`` (null without words).
 
-    Null and empty texts have no words and a sum of 0. Rows are scored one by one; columns with
-    the added names are replaced.
+    ``counts`` are the ``word_counts`` of the texts that the parameters were learnt from; without
+    them those of ``docs`` are taken. Null and empty texts have no words and a sum of 0. Rows are
+    scored one by one; columns with the added names are replaced.
     """
-    shape = T.StructType([T.StructField("n_words", T.LongType()), T.StructField("log_likelihood", T.DoubleType())])
+    counts = word_counts(docs, text) if counts is None else counts
+    log_sizes = np.log(_entry_sizes(counts, frequent))
+    shape = T.StructType([T.StructField("n_words", T.LongType()), T.StructField("n_shared", T.LongType()),
+                          T.StructField("log_likelihood", T.DoubleType())])
 
     @F.arrow_udf(shape)
     def scored(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         network = Network(parameters)
         for batch in batches:
-            counts, sums = [np.zeros(0, dtype=np.int64)], [np.zeros(0)]
+            lengths, shared, sums = [np.zeros(0, dtype=np.int64)], [np.zeros(0, dtype=np.int64)], [np.zeros(0)]
             for part in text_slices(batch):
                 words = hash_words(part)
                 numbers = word_numbers(words, frequent)
                 total = np.zeros(len(numbers) + 1)
                 for i in range(0, len(numbers), 1 << 15):
                     at = np.arange(i, min(i + (1 << 15), len(numbers)))
-                    total[at + 1] = network.log_chances(neighbours(numbers, words.splits, at), numbers[at])
+                    total[at + 1] = network.log_chances(neighbours(numbers, words.splits, at), numbers[at]) - log_sizes[numbers[at]]
                 total = np.cumsum(total)
-                counts.append(np.diff(words.splits))
+                lengths.append(np.diff(words.splits))
+                shared.append(np.diff(np.append(0, np.cumsum(numbers >= VOCABULARY - HASHED))[words.splits]))
                 sums.append(total[words.splits[1:]] - total[words.splits[:-1]])
-            yield pa.StructArray.from_arrays([pa.array(np.concatenate(counts), pa.int64()),
-                                              pa.array(np.concatenate(sums))], ["n_words", "log_likelihood"])
-
-    return docs.withColumn("_scored", scored(F.coalesce(F.col(text), F.lit("")))).withColumns({
-        "n_words": F.col("_scored.n_words"), "log_likelihood": F.col("_scored.log_likelihood"),
-        "mean_log_likelihood": F.try_divide(F.col("_scored.log_likelihood"), F.col("_scored.n_words"))}).drop("_scored")
+            yield pa.StructArray.from_arrays([pa.array(np.concatenate(lengths), pa.int64()),
+                                              pa.array(np.concatenate(shared), pa.int64()),
+                                              pa.array(np.concatenate(sums))], ["n_words", "n_shared", "log_likelihood"])
+
+    keys = {"_a": F.xxhash64(*docs.columns), "_b": F.hash(*docs.columns)}
+    means = _mean_log_counts(docs.select(*(k.alias(name) for name, k in keys.items()), text), counts, frequent)
+    scored_docs = docs.withColumns(keys | {"_scored": scored(F.coalesce(F.col(text), F.lit("")))})
+    own = F.coalesce(F.col("_mean") * F.col("_scored.n_shared"), F.lit(0.0))
+    return (scored_docs.join(means, ["_a", "_b"], "left")
+            .withColumns({"n_words": F.col("_scored.n_words"), "log_likelihood": F.col("_scored.log_likelihood") + own})
+            .withColumn("mean_log_likelihood", F.try_divide("log_likelihood", "n_words"))
+            .drop("_a", "_b", "_scored", "_mean"))

@@ -85,8 +85,10 @@ def document_toxicity(spark: SparkSession, tables_dir: str) -> DataFrame:
 def document_likelihood(spark: SparkSession, tables_dir: str) -> DataFrame:
     """How predictable every document's words are from their neighbours, by a network trained on all documents."""
     docs = read_table(spark, tables_dir, "documents").select("doc_id", "text")
-    frequent = language_model.frequent_words(docs)
-    return language_model.with_likelihood(docs, frequent, language_model.train(docs, frequent)).drop("text")
+    counts = language_model.word_counts(docs)
+    frequent = language_model.most_frequent(counts)
+    parameters = language_model.train(docs, frequent)
+    return language_model.with_likelihood(docs, frequent, parameters, counts=counts).drop("text")
 
 
 def document_near_duplicates(spark: SparkSession, tables_dir: str) -> DataFrame:

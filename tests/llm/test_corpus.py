@@ -5,6 +5,7 @@ import re
 from collections import Counter, defaultdict
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
@@ -13,6 +14,7 @@ from coursepulse.llm import (
     token_counts, toxicity,
 )
 from coursepulse.llm.quality_rules import binomial_tail
+from coursepulse.llm.words import hash_words
 
 WORD = re.compile(r"[^\x20\x09-\x0D]+")
 BASE = " ".join(f"w{i * 7919 % 1000}" for i in range(120))
@@ -241,3 +243,20 @@ def test_language_model_prefers_familiar_order(spark, docs, empty):
     scored = as_rows(language_model.with_likelihood(docs, frequent, parameters), "n_words", "log_likelihood")
     assert scored[0] == scored[1] == (0, 0.0) and all(np.isfinite(x) for _, x in scored.values())
     assert len(language_model.train(empty, language_model.frequent_words(empty))) == len(parameters)
+
+
+def test_rare_words_score_by_their_own_counts(spark):
+    common = [f"c{i}" for i in range(language_model.VOCABULARY)]
+    entry = lambda w: int(hash_words(pa.array([w])).hashes[0]) % language_model.HASHED
+    usual = "usual"
+    odd = next(w for w in (f"odd{i}" for i in range(10_000)) if entry(w) == entry(usual))
+    texts = [" ".join(common[:768])] * 50 + [f"c1 c2 {usual} c3 c4"] * 20 + [f"c1 c2 {odd} c3 c4"] + [f"c1 c2 {usual} c3 c4"]
+    docs = spark.createDataFrame([(i // 2 * 2, t) for i, t in enumerate(texts)], "doc_id long, text string")
+    frequent = language_model.frequent_words(docs)
+    scored = language_model.with_likelihood(docs, frequent, language_model.new_parameters()).where("n_words = 5").collect()
+    by_text = defaultdict(set)
+    for r in scored:
+        by_text[r.text].add(round(r.log_likelihood, 6))
+    assert len(scored) == 22 and all(len(s) == 1 for s in by_text.values())
+    (a,), (b,) = by_text[f"c1 c2 {usual} c3 c4"], by_text[f"c1 c2 {odd} c3 c4"]
+    assert a - b == pytest.approx(np.log(21), abs=1e-4)
