@@ -8,9 +8,9 @@ of its entry times the word's part in all occurrences of the entry. The counts b
 distributed table that is joined by word. The network's output is a softmax in two steps, over
 groups of entries and over the entries of a group.
 
-Training runs where the data is: from the same start, every task goes through a fixed share of
-the positions of all its texts, and the parameters of all tasks are averaged, weighted by the
-number of positions, once in each round. The sums are a plain grouped aggregation, so their cost
+Training runs where the data is and learns from every position of every text once. In each round
+every task starts from the same parameters and goes through its share of the positions of all its
+texts; then the parameters of all tasks are averaged, weighted by the number of positions. The sums are a plain grouped aggregation, so their cost
 follows the input and the driver only sees one set of parameters.
 """
 
@@ -30,8 +30,8 @@ from coursepulse.session import checkpoint_root
 #: Groups of the vocabulary and words in each; entries shared by hash; size of vectors; neighbours on a side.
 GROUPS, GROUP_SIZE, HASHED, WIDTH, SIDE = 32, 32, 256, 32, 2
 VOCABULARY = GROUPS * GROUP_SIZE
-#: One in so many positions is trained on, in each of so many rounds.
-STRIDE, ROUNDS, BATCH, RATE = 16, 2, 512, 1.0
+#: Rounds of training, which share out all positions; positions in a batch; the learning rate.
+ROUNDS, BATCH, RATE = 2, 512, 1.0
 
 _SHAPES = ((2 * SIDE, VOCABULARY + 1, WIDTH), (GROUPS, WIDTH), (GROUPS,),
            (GROUPS, GROUP_SIZE, WIDTH), (GROUPS, GROUP_SIZE))
@@ -69,6 +69,11 @@ def _log_softmax(x: np.ndarray) -> np.ndarray:
     return x - np.log(np.exp(x).sum(axis=1, keepdims=True))
 
 
+def _softmax(x: np.ndarray) -> np.ndarray:
+    x = np.exp(x - x.max(axis=1, keepdims=True))
+    return x / x.sum(axis=1, keepdims=True)
+
+
 class Network:
     """The window network: vectors of the neighbours are summed, squashed, and predict the word between them."""
 
@@ -97,23 +102,30 @@ class Network:
     def learn(self, near: np.ndarray, word: np.ndarray) -> None:
         """One gradient step on a batch."""
         vectors, groups, group_bias, inner, inner_bias = self._parts
-        n, each = len(word), np.arange(len(word))
+        order = np.argsort(word // GROUP_SIZE, kind="stable")  # each group's words lie side by side
+        near, word = near[order], word[order]
+        n, each, step = len(word), np.arange(len(word)), np.float32(RATE / len(word) ** 0.5 / 8)
         hidden, group, place = self._hidden(near), word // GROUP_SIZE, word % GROUP_SIZE
-        miss = np.exp(_log_softmax(hidden @ groups.T + group_bias))
+        miss = _softmax(hidden @ groups.T + group_bias)
         miss[each, group] -= 1
         back = miss @ groups
-        groups -= RATE * (miss.T @ hidden) / n ** 0.5 / 8
-        group_bias -= RATE * miss.sum(axis=0) / n ** 0.5 / 8
-        for g in np.unique(group):
-            some = np.flatnonzero(group == g)
-            miss = np.exp(_log_softmax(hidden[some] @ inner[g].T + inner_bias[g]))
-            miss[np.arange(len(some)), place[some]] -= 1
-            back[some] += miss @ inner[g]
-            inner[g] -= RATE * (miss.T @ hidden[some]) / n ** 0.5 / 8
-            inner_bias[g] -= RATE * miss.sum(axis=0) / n ** 0.5 / 8
-        back *= (1 - hidden * hidden) * np.float32(RATE / n ** 0.5 / 8)
+        groups -= step * (miss.T @ hidden)
+        group_bias -= step * miss.sum(axis=0)
+        starts = np.flatnonzero(np.diff(group, prepend=-1))
+        parts = [(g, slice(a, b)) for g, a, b in zip(group[starts].tolist(), starts.tolist(), [*starts[1:].tolist(), n])]
+        miss = inner_bias[group]
+        for g, some in parts:
+            miss[some] += hidden[some] @ inner[g].T
+        miss = _softmax(miss)
+        miss[each, place] -= 1
+        inner_bias[group[starts]] -= step * np.add.reduceat(miss, starts, axis=0)
+        scaled = step * hidden
+        for g, some in parts:
+            back[some] += miss[some] @ inner[g]
+            inner[g] -= miss[some].T @ scaled[some]
+        back *= (1 - hidden * hidden) * step
         for k in range(2 * SIDE):
-            np.subtract.at(vectors[k], near[:, k], back)
+            np.subtract.at(vectors[k].reshape(-1), (near[:, k, None] * WIDTH + np.arange(WIDTH)).ravel(), back.ravel())
 
 
 def word_counts(docs: DataFrame, text: str = "text") -> DataFrame:
@@ -177,7 +189,7 @@ def _mean_log_counts(rows: DataFrame, counts: DataFrame, frequent: np.ndarray) -
 
 
 def train(docs: DataFrame, frequent: np.ndarray, text: str = "text", rounds: int = ROUNDS) -> np.ndarray:
-    """Parameters learnt from all texts."""
+    """Parameters learnt from all positions of all texts, each in one of the rounds."""
     parameters = new_parameters()
     for turn in range(rounds):
         def learnt(batches: Iterator[pa.RecordBatch], start: np.ndarray = parameters, turn: int = turn) -> Iterator[pa.RecordBatch]:
@@ -186,7 +198,7 @@ def train(docs: DataFrame, frequent: np.ndarray, text: str = "text", rounds: int
                 for part in text_slices(batch.column(0)):
                     words = hash_words(part)
                     numbers = word_numbers(words, frequent)
-                    at = np.random.default_rng(len(numbers)).permutation(np.arange(turn, len(numbers), STRIDE))
+                    at = np.random.default_rng(len(numbers)).permutation(np.arange(turn, len(numbers), rounds))
                     for i in range(0, len(at), BATCH):
                         some = at[i:i + BATCH]
                         network.learn(neighbours(numbers, words.splits, some), numbers[some])

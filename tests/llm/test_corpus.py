@@ -260,3 +260,14 @@ def test_rare_words_score_by_their_own_counts(spark):
     assert len(scored) == 22 and all(len(s) == 1 for s in by_text.values())
     (a,), (b,) = by_text[f"c1 c2 {usual} c3 c4"], by_text[f"c1 c2 {odd} c3 c4"]
     assert a - b == pytest.approx(np.log(21), abs=1e-4)
+
+
+def test_training_learns_from_every_position(spark):
+    cycle = pa.array([" ".join(f"p{i}" for i in range(16)) + " p0 p1"])
+    docs = spark.createDataFrame([(" ".join(f"p{i}" for i in range(16)),)], "text string").select(
+        F.repeat(F.concat("text", F.lit(" ")), 4000).alias("text"))
+    frequent = language_model.frequent_words(docs)
+    network, words = language_model.Network(language_model.train(docs, frequent)), hash_words(cycle)
+    numbers, at = language_model.word_numbers(words, frequent), np.arange(2, 16)
+    chances = network.log_chances(language_model.neighbours(numbers, words.splits, at), numbers[at])
+    assert chances.min() > np.log(1 / 16)
