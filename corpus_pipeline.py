@@ -18,6 +18,14 @@ from coursepulse.llm.queries import quality_grades
 from coursepulse.session import broadcast_if_small, read_table, run_folder
 
 
+def _with_row_key(docs: DataFrame) -> DataFrame:
+    """Add ``_row``, the id and a hash of the text, so that rows with no id or a shared one are judged by themselves.
+
+    It is null for null and empty texts, which no filter removes.
+    """
+    return docs.withColumn("_row", F.when(F.length("text") > 0, F.struct("doc_id", F.xxhash64("text").alias("text_hash"))))
+
+
 def keep_good_texts(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """Drop documents that are more likely poor than good by the ordinal quality model."""
     model = quality_model.train(docs, quality_grades(read_table(spark, tables_dir, "labels")))
@@ -27,14 +35,15 @@ def keep_good_texts(spark: SparkSession, docs: DataFrame, tables_dir: str) -> Da
 
 def keep_one_of_near_copies(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """Keep the document with the smallest id of each group of near copies."""
-    return near_dedup.without_near_duplicates(docs)
+    return near_dedup.without_near_duplicates(_with_row_key(docs), "_row").select(*docs.columns)
 
 
 def drop_contaminated(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """Drop documents of which a twentieth or more are benchmark passages."""
-    found = decontaminate.contamination(docs, read_table(spark, tables_dir, "benchmark"))
-    gone = found.where(decontaminate.is_contaminated(F.col("n_hit"), F.col("n_words"))).select(F.col("doc_id").alias("_gone"))
-    return docs.join(broadcast_if_small(gone), F.col("doc_id").eqNullSafe(F.col("_gone")), "left_anti")
+    keyed = _with_row_key(docs)
+    found = decontaminate.contamination(keyed, read_table(spark, tables_dir, "benchmark"), "_row")
+    gone = found.where(decontaminate.is_contaminated(F.col("n_hit"), F.col("n_words"))).select(F.col("_row").alias("_gone"))
+    return keyed.join(broadcast_if_small(gone), F.col("_row") == F.col("_gone"), "left_anti").select(*docs.columns)
 
 
 def mask_personal_data(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:

@@ -9,6 +9,7 @@ import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
+import corpus_pipeline
 from coursepulse.llm import (
     decontaminate, language_model, mixing, near_dedup, personal_data, quality_model, quality_rules, repeated_text,
     token_counts, toxicity,
@@ -157,6 +158,17 @@ def test_contamination_matches_a_window_search(spark, docs, empty):
     assert decontaminate.contamination(empty, empty.withColumnRenamed("doc_id", "item_id")).count() == 0
 
 
+def test_filters_judge_rows_without_an_id_or_with_a_shared_one_by_themselves(spark, scratch):
+    empty_rows = [(None, ""), (None, ""), (9, None), (9, None)]
+    other, third = (" ".join(f"{c}{i}" for i in range(60)) for c in "ab")
+    spark.createDataFrame([(1, " ".join(BASE.split()[20:50]))], "item_id long, text string").write.parquet(f"{scratch}/benchmark.parquet")
+    docs = spark.createDataFrame([(None, BASE), (None, other), (7, BASE), (7, third), (8, other), *empty_rows], "doc_id long, text string")
+    clean = corpus_pipeline.drop_contaminated(spark, docs, scratch)
+    assert Counter(map(tuple, clean.collect())) == Counter([(None, other), (7, third), (8, other), *empty_rows])
+    single = corpus_pipeline.keep_one_of_near_copies(spark, docs, scratch)
+    assert Counter(r.text for r in single.collect()) == Counter([BASE, other, third, *(t for _, t in empty_rows)])
+
+
 def test_personal_data_spans_and_masks(spark):
     texts = ["a@b.c%d@e.f 1.2.3.4.5.6.7.8", "4111-1111-1111-1111 / 4111-1111-1111-1112", "+1 (017) 555-7713, 256.1.1.1",
              "konto GB82 WEST 1234 5698 7654 32", "call 212-555-1234, not 212-555-1234" + " x" * 30 + " 212-555-1234", None, "", "é 😀 a@b.cc"]
