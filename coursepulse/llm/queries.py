@@ -4,12 +4,12 @@ from __future__ import annotations
 
 import os
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from coursepulse.llm import (
-    decontaminate, language_model, mixing, near_dedup, personal_data, quality_model, quality_rules, repeated_text,
-    token_counts, toxicity,
+    decontaminate, language_model, lexical_search, mixing, near_dedup, packing, personal_data, quality_model,
+    quality_rules, repeated_text, token_counts, toxicity, whitening,
 )
 from coursepulse.session import read_table
 
@@ -101,3 +101,40 @@ def document_repeated_text(spark: SparkSession, tables_dir: str) -> DataFrame:
     docs = read_table(spark, tables_dir, "documents").select("doc_id", "text")
     return repeated_text.without_repeated_text(docs).select(
         "doc_id", "n_bytes", "n_removed", "n_spans", F.sha2("left", 256).alias("kept_sha256"))
+
+
+def item_best_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The 20 documents that match each benchmark item best by its words."""
+    return lexical_search.best_documents(read_table(spark, tables_dir, "documents"), read_table(spark, tables_dir, "benchmark"))
+
+
+#: Steps of the grid that embeddings are put on, and the number that 0 has there.
+GRID, ORIGIN = 64, 1_000_000
+
+
+def embedding_components(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Up to 16 whitened components of every embedding on a grid of whole numbers, fitted over distinct vectors.
+
+    ``deviation`` is null where it doesn't fit into 64 bits.
+    """
+    vectors = read_table(spark, tables_dir, "embeddings").select("vec_id", "embedding").where(whitening.usable("embedding"))
+    far = float(1 << 40)
+
+    def placed(entry: Column) -> Column:
+        return F.floor(F.greatest(F.least(GRID * entry.cast("double"), F.lit(far)), F.lit(-far))) + ORIGIN
+
+    rows, model, off = whitening.whiten(vectors.select("vec_id", F.transform("embedding", placed).alias("x")), "x", components=16)
+    n, sums = model.spread.weight, F.lit(model.spread.sums) if model.spread.sums else F.array().cast("array<long>")
+    away = F.zip_with("x", sums, lambda x, s: F.try_subtract(F.try_multiply(F.lit(n), x), s))
+    deviation = F.aggregate(away, F.lit(0).cast("long"), lambda total, d: F.try_add(total, F.try_multiply(d, d)))
+    explained = F.lit(model.explained.tolist()) if len(model.variances) else F.array().cast("array<double>")
+    parts = rows.select("vec_id", deviation.alias("deviation"), F.posexplode("whitened").alias("place", "whitened"))
+    return parts.select("vec_id", (F.col("place") + 1).alias("component"), F.lit(n).cast("long").alias("n"), "deviation", "whitened",
+                        F.get(explained, F.col("place")).alias("explained"), F.lit(off).alias("identity_error"))
+
+
+def document_packing(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Where every piece of every document lies in training sequences of 1,024 tokens."""
+    path = os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.tiktoken")
+    return packing.pack(read_table(spark, tables_dir, "documents"), path).select(
+        "doc_id", "start", "length", F.crc32("ids").alias("ids_crc32"), "doc_tokens", "sequence_id", "offset")
