@@ -25,7 +25,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from coursepulse.llm.components import connected_components
+from coursepulse.llm.components import connected_components, joined_components
 from coursepulse.llm.words import hash_words, mix, shingles, text_slices
 from coursepulse.session import broadcast_if_small, checkpoint_root
 
@@ -37,6 +37,9 @@ TREES, LEVELS, SMALL_NODE = 12, 4, 32
 #: Buckets over which a shingle set is spread to bound its common part with others.
 BUCKETS = 512
 
+#: Bytes of text whose shingles a task holds at a time.
+SLICE_BYTES = 1 << 20
+
 #: Keys that are sent to all tasks at most; more are joined by shuffling the texts.
 BROADCAST_KEYS = 500_000
 
@@ -60,7 +63,7 @@ def _signer(size: int):
     @F.arrow_udf(T.StructType([T.StructField(*f) for f in fields]))
     def signed(texts: pa.Array) -> pa.Array:
         n, sums, marks = [], [], []
-        for part in text_slices(texts):
+        for part in text_slices(texts, SLICE_BYTES):
             runs = shingles(hash_words(part), size)
             for a, b in zip(runs.splits, runs.splits[1:]):
                 found = np.unique(runs.hashes[a:b])
@@ -112,7 +115,7 @@ def _shingle_sets(size: int):
                                T.StructField("spread", T.ArrayType(T.LongType()))]))
     def sets(texts: pa.Array) -> pa.Array:
         ids, found = [], []
-        for part in text_slices(texts):
+        for part in text_slices(texts, SLICE_BYTES):
             runs = shingles(hash_words(part), size)
             found += [np.unique(runs.hashes[a:b]) for a, b in zip(runs.splits, runs.splits[1:])]
         ids = np.array([f.sum(dtype=np.uint64) for f in found], dtype=np.uint64).view(np.int64)
@@ -260,8 +263,7 @@ def near_duplicates(docs: DataFrame, key: str = "doc_id", text: str = "text", si
     for candidates in steps:
         more = _confirmed(candidates(), full_sets, percent)
         if not more.isEmpty():
-            links = links.unionByName(more)
-            groups = connected_components(links)
+            groups = joined_components(groups, more)
     placed = classes.select("id", "key").join(groups, "id", "left").withColumn("component", F.coalesce("component", "id"))
     first = placed.groupBy("component").agg(F.min("key").alias("component_id"))
     found = placed.join(first, "component").select("id", "component_id")

@@ -16,6 +16,7 @@ each batch and not one for each document.
 from __future__ import annotations
 
 import io
+import itertools
 from collections.abc import Iterator
 
 import numpy as np
@@ -34,7 +35,9 @@ _PLACES = PASSAGE - MARK + 1
 _BEFORE = _PLACES - 1
 _AROUND = _BEFORE + PASSAGE
 #: Suffixes sampled for the splitters, ranges for each shuffle partition, and suffixes compared at a time.
-SAMPLE, RANGES, TOGETHER = 50_000, 4, 20_000
+SAMPLE, RANGES, TOGETHER = 50_000, 4, 4_000
+#: Bytes of text whose suffixes a task holds before it sends them to their ranges.
+SLICE_BYTES = 2 << 20
 #: Removed passages that are sent to all tasks at most; more are joined by shuffling the texts.
 BROADCAST_SPANS = 2_000_000
 
@@ -130,7 +133,10 @@ class Suffixes:
 
     def settled(self) -> tuple[Suffixes, np.ndarray]:
         """The suffixes without those whose surroundings stand in an earlier document of this batch, and the latter's spans."""
-        whole = mix(self._sums()[:, -1] + self.parts[1] * _BASE + self.parts[2])
+        whole = np.empty(len(self.parts[0]), dtype=np.uint64)
+        for i in range(0, len(whole), TOGETHER):
+            whole[i:i + TOGETHER] = (_BYTE[self.parts[0][i:i + TOGETHER]] * _UP[:_AROUND]).sum(axis=1, dtype=np.uint64)
+        whole = mix(whole + self.parts[1] * _BASE + self.parts[2])
         order = np.lexsort((self.parts[3], whole))
         begins = np.flatnonzero(np.diff(whole[order], prepend=whole[order[:1]] ^ np.uint64(1)))
         first = np.repeat(self.parts[3][order][begins], np.diff(np.append(begins, len(order))))
@@ -195,7 +201,7 @@ def repeated_passages(docs: DataFrame, key: str = "doc_id", text: str = "text")
 
     def first_bytes(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for part in text_slices(batch.column(1)):
+            for part in text_slices(batch.column(1), SLICE_BYTES):
                 found = Suffixes.of(part, np.zeros(len(part), dtype=np.int64)).leading()
                 yield pa.RecordBatch.from_arrays([pa.array(found.view(np.int64))], ["first"])
 
@@ -207,7 +213,7 @@ def repeated_passages(docs: DataFrame, key: str = "doc_id", text: str = "text")
     def ranged(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             at = 0
-            for part in text_slices(batch.column(1)):
+            for part in text_slices(batch.column(1), SLICE_BYTES):
                 keys = batch.column(0).slice(at, len(part)).to_numpy()
                 at += len(part)
                 left, spans = Suffixes.of(part, keys).settled()
@@ -228,18 +234,15 @@ def repeated_passages(docs: DataFrame, key: str = "doc_id", text: str = "text")
                     pa.array([*(b for b, _ in blobs), flat.getvalue()], pa.binary())], ["range", "kind", "size", "data"])
 
     def compared(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        blobs = []
-        for batch in batches:
-            for row in batch.to_pylist():
-                if row["kind"]:
-                    yield _as_batch(np.load(io.BytesIO(row["data"])))
-                else:
-                    blobs.append((row["data"], row["size"]))
-        if blobs:
-            for spans in repeated_spans(Suffixes.unpacked(blobs)):
-                yield _as_batch(spans)
-
-    sent = texts.mapInArrow(ranged, "range long, kind long, size long, data binary").repartition("range")
+        rows = (dict(zip(batch.schema.names, (x.as_py() for x in row))) for batch in batches for row in zip(*batch.columns))
+        for (_, settled), some in itertools.groupby(rows, lambda row: (row["range"], row["kind"])):
+            if settled:
+                yield from (_as_batch(np.load(io.BytesIO(row["data"]))) for row in some)
+            else:
+                for spans in repeated_spans(Suffixes.unpacked([(row["data"], row["size"]) for row in some])):
+                    yield _as_batch(spans)
+
+    sent = texts.mapInArrow(ranged, "range long, kind long, size long, data binary").repartition("range").sortWithinPartitions("range", "kind")
     found = sent.mapInArrow(compared, "key long, start long, stop long")
 
     @F.arrow_udf(T.ArrayType(T.StructType([T.StructField("start", T.LongType()), T.StructField("stop", T.LongType())])))
