@@ -27,8 +27,8 @@ WEIGHTS = (5, 2, 1)
 #: Documents whose places in their source are summed up in one task, on average.
 BUCKET_DOCS = 50_000
 
-#: A prime far above any number of blocks, so multiplying by it permutes block numbers.
-_PRIME = (1 << 61) - 1
+#: Rounds of the permutation, and how often a number that falls outside the blocks is sent on at most.
+_ROUNDS, _WALK = 4, 400
 
 
 def source_targets(sizes: DataFrame, weights: tuple[float, ...] = WEIGHTS, max_passes: int = MAX_PASSES) -> DataFrame:
@@ -60,6 +60,27 @@ def _unit(*parts: Column) -> Column:
     return F.shiftrightunsigned(F.xxhash64(*parts), 11) / float(1 << 53)
 
 
+def shuffled(number: Column, blocks: Column, *seed: Column) -> Column:
+    """The number that takes the place of ``number`` in a pseudorandom order of all numbers from 0 to below ``blocks``.
+
+    A Feistel network permutes the numbers below the next square of a power of two: each round swaps the
+    halves of a number's digits and adds a hash of one to the other. Numbers that fall outside the blocks are
+    sent on until they are inside, which needs fewer than four steps on average and more than ``_WALK`` never in practice.
+    """
+    half = F.greatest(F.pow(F.lit(2.0), F.ceil(F.log2(blocks) / 2)), F.lit(1.0)).cast("long")
+
+    def turn(x: Column, turn_number: Column) -> Column:
+        low = x % half
+        high = ((x - low) / half).cast("long")
+        return low * half + (high + F.pmod(F.xxhash64(*seed, turn_number, low), half)) % half
+
+    def sent_on(x: Column) -> Column:
+        return F.aggregate(F.sequence(F.lit(1), F.lit(_ROUNDS)), x, turn)
+
+    return F.aggregate(F.sequence(F.lit(1), F.lit(_WALK)), sent_on(number.cast("long")),
+                       lambda x, _: F.when(x < blocks, x).otherwise(sent_on(x)))
+
+
 def mix(docs: DataFrame, key: str = "doc_id", text: str = "text", source: str = "source",
         weights: tuple[float, ...] = WEIGHTS, block_words: int = BLOCK_WORDS,
         max_passes: int = MAX_PASSES, seed: int = 7) -> tuple[DataFrame, DataFrame]:
@@ -131,12 +152,10 @@ def _slots(plan: DataFrame, seed: int) -> DataFrame:
     added = short.select("id", F.explode(F.sequence("n", F.col("slots") - 1)).alias("i")).select(
         "id", F.pmod(F.xxhash64("id", "i"), F.lit(max(shards, 1))).alias("shard"), "i")
     tries = F.floor(F.col("i") / F.col("blocks"))
-    turned = (F.col("i") % F.col("blocks")).cast("decimal(18,0)") * F.lit(_PRIME).cast("decimal(19,0)") \
-        + F.pmod(F.xxhash64("id", tries), F.col("blocks")).cast("decimal(18,0)")
+    block = shuffled(F.col("i") % F.col("blocks"), F.col("blocks"), F.col("id"), tries)
     room = F.least(F.col("length"), F.col("words") - F.col("i") * F.col("length"))
     return (kept.unionByName(added).join(F.broadcast(plan) if plan.count() <= 10_000 else plan, "id")
-            .select("shard", "i", "id", (turned % F.col("blocks").cast("decimal(18,0)")).cast("long").alias("block"),
-                    room.alias("room")))
+            .select("shard", "i", "id", block.alias("block"), room.alias("room")))
 
 
 def _filled(slots: DataFrame, pieces: DataFrame) -> DataFrame:

@@ -106,7 +106,7 @@ class Suffixes:
         out = io.BytesIO()
         for p in self.parts:
             np.save(out, p)
-        return pa.compress(out.getvalue(), "zstd", asbytes=True)
+        return pa.Codec("zstd", compression_level=6).compress(out.getvalue(), asbytes=True)
 
     @classmethod
     def unpacked(cls, blobs: list[tuple[bytes, int]]) -> Suffixes:

@@ -213,6 +213,45 @@ def test_mix_meets_targets_within_three_passes(spark, docs, empty):
     assert mixing.words_taken(*mixing.mix(empty)).count() == 0
 
 
+def test_blocks_come_in_a_shuffled_order(spark):
+    for blocks in (1, 2, 3, 90, 1001, 2310):
+        orders = []
+        for seed in (1, 2):
+            place = mixing.shuffled(F.col("id"), F.lit(blocks), F.lit(seed))
+            orders.append([r.p for r in spark.range(blocks).select("id", place.alias("p")).orderBy("id").collect()])
+            assert sorted(orders[-1]) == list(range(blocks))
+        if blocks > 3:
+            assert orders[0] != orders[1]
+            steps = Counter(b - a for a, b in zip(orders[0], orders[0][1:]))
+            assert max(steps.values()) < blocks / 10  # in a plain or evenly spaced order one step prevails
+
+
+def test_all_stages_keep_rows_without_text_and_tell_shared_ids_apart(spark, scratch):
+    rng = np.random.default_rng(12)
+    good = [" ".join(f"fine{n}" for n in rng.integers(0, 300, 150)) for _ in range(84)]
+    poor = [f"$$$ ### {i} " * 30 for i in range(40)]
+    odd = [(None, good[0]), (None, good[1]), (7, good[2]), (7, good[3]), (7, good[3]), (8, None), (8, ""), (None, None)]
+    rows = odd + [(100 + i, t) for i, t in enumerate(poor + good[4:])]
+    docs = spark.createDataFrame([(i, t, "en", "s", len(t or "")) for i, t in rows],
+                                 "doc_id long, text string, lang string, source string, n_chars long")
+    labels = [(i, int("$" not in t), 0) for i, t in rows if i and i >= 100]
+    spark.createDataFrame(labels, "doc_id long, quality int, toxic int").write.parquet(f"{scratch}/labels.parquet")
+    spark.createDataFrame([(1, "not in any text")], "item_id long, text string").write.parquet(f"{scratch}/benchmark.parquet")
+    for _, stage in corpus_pipeline.STAGES[:4]:
+        docs = stage(spark, docs, scratch).checkpoint()
+        assert docs.where("length(text) > 0 IS NOT TRUE").count() == 3
+    assert Counter((r.doc_id, r.text) for r in docs.where("length(text) > 0").collect()) == Counter(
+        [*odd[:4], *((140 + i, t) for i, t in enumerate(good[4:]))])
+    for table in (docs, docs.union(docs)):
+        mixed = corpus_pipeline.mix_sources(spark, table, scratch).collect()
+        texts, words = defaultdict(list), 0
+        for r in table.collect():
+            texts[r.doc_id].append(r.text or "")
+            words += len((r.text or "").split())
+        assert all(any(r.text in t for t in texts[r.doc_id]) for r in mixed)
+        assert abs(sum(len(r.text.split(" ")) for r in mixed) - words) <= 20
+
+
 def test_token_counts_equal_the_tokenizer(docs, empty):
     from tokenizers import Tokenizer
     path = os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
