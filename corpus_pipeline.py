@@ -27,10 +27,11 @@ def _with_row_key(docs: DataFrame) -> DataFrame:
 
 
 def keep_good_texts(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
-    """Drop documents that are more likely poor than good by the ordinal quality model."""
+    """Drop documents that are more likely poor than good by the ordinal quality model; texts without words have no grade."""
     model = quality_model.train(docs, quality_grades(read_table(spark, tables_dir, "labels")))
     graded = quality_model.with_grades(docs.withColumn("_text", F.col("text")), model, "_text")
-    return graded.where(F.col("tails")[0] >= 0.5).select(*docs.columns)
+    without_text = F.coalesce(F.length("text") == 0, F.lit(True))
+    return graded.where((F.col("tails")[0] >= 0.5) | without_text).select(*docs.columns)
 
 
 def keep_one_of_near_copies(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
@@ -42,7 +43,8 @@ def drop_contaminated(spark: SparkSession, docs: DataFrame, tables_dir: str) ->
     """Drop documents of which a twentieth or more are benchmark passages."""
     keyed = _with_row_key(docs)
     found = decontaminate.contamination(keyed, read_table(spark, tables_dir, "benchmark"), "_row")
-    gone = found.where(decontaminate.is_contaminated(F.col("n_hit"), F.col("n_words"))).select(F.col("_row").alias("_gone"))
+    gone = found.where(decontaminate.is_contaminated(F.col("n_hit"), F.col("n_words"))).select(
+        F.col("_row").alias("_gone")).checkpoint()
     return keyed.join(broadcast_if_small(gone), F.col("_row") == F.col("_gone"), "left_anti").select(*docs.columns)
 
 
@@ -53,8 +55,11 @@ def mask_personal_data(spark: SparkSession, docs: DataFrame, tables_dir: str) ->
 
 def mix_sources(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """The training mix: runs of words of all sources by weight, in shards and slots."""
-    _, filled = mixing.mix(docs, block_words=1024)
-    return mixing.mixed_texts(docs, filled)
+    keyed = _with_row_key(docs)
+    _, filled = mixing.mix(keyed, "_row", block_words=1024)
+    if not keyed.where("_row IS NOT NULL").groupBy("_row").count().where("count > 1").isEmpty():
+        keyed = keyed.dropDuplicates(["_row"])  # repeated rows are laid out each, and share one text
+    return mixing.mixed_texts(keyed, filled, "_row").select("shard", "slot", "at", "_row.doc_id", "text")
 
 
 STAGES = [
