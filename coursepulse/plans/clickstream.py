@@ -7,11 +7,15 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from coursepulse.functions import clicklog as L
 from coursepulse.operators import clickstream as C
+from coursepulse.operators import reports as R
+from coursepulse.operators import visits as V
 from coursepulse.operators.counters import counter_lookup, day_course_keys, day_keys_for
+from coursepulse.operators.records import parse_rating_lines
 from coursepulse.session import read_table, use_utc
 
-CLICKS = "click_messages"
+CLICKS, ENCODED_CLICKS = "click_messages", "encoded_click_messages"
 
 
 def _raw(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -89,6 +93,76 @@ def course_error_rates(spark: SparkSession, tables_dir: str) -> DataFrame:
     return C.error_rates(clicks)
 
 
+def hourly_course_clicks(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Clicks per course and hour of the line's time: intraday load and trending courses."""
+    return R.hourly_course_clicks(C.course_click_events(_raw(spark, tables_dir), "time", "course_id"))
+
+
+def visitor_sessions(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each visitor's visits: how long people stay and how many courses they look at."""
+    return V.sessions(V.slot_courses(V.requests(_raw(spark, tables_dir))))
+
+
+def visit_entry_hosts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Course clicks by the host that first referred the visitor in each visit."""
+    hosted = C.parsed_records(_raw(spark, tables_dir)).where("well_formed").select(
+        *C.RECORD_KEY, "ip", V.line_seconds(F.col("time")).alias("at"), "course_id",
+        L.referrer_host(F.col("referer")).alias("host"))
+    return V.entry_host_clicks(C.distinct_records(hosted))
+
+
+def courses_viewed_together(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The ten courses that most visitors of each course viewed too: recommendations without ratings."""
+    return R.courses_viewed_together(C.course_clicks(C.parsed_records(_raw(spark, tables_dir))))
+
+
+def course_scorecard(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Clicks, visitors and ratings of every course side by side."""
+    ratings = parse_rating_lines(read_table(spark, tables_dir, "rating_lines")).where("well_formed")
+    return R.course_scorecard(C.course_click_events(_raw(spark, tables_dir), "course_id", "ip"), ratings)
+
+
+def _all_click_records(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Records of all click topics, with and without percent-encoded referrers."""
+    return _raw(spark, tables_dir).unionByName(read_table(spark, tables_dir, ENCODED_CLICKS))
+
+
+def referrer_search_terms(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The decoded search texts that brought visitors to each course, with their clicks."""
+    clicks = C.course_clicks(C.parsed_records(_all_click_records(spark, tables_dir)))
+    terms = clicks.select(*C.RECORD_KEY, "course_id", R.search_text(F.col("referer")).alias("term")).where("term != ''")
+    return R.search_terms(C.distinct_records(terms))
+
+
+def course_click_spikes(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Hours in which a course drew far more clicks than in the week before: campaigns and robots."""
+    return R.click_spikes(hourly_course_clicks(spark, tables_dir))
+
+
+def clicks_with_cell_values(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every course click with the page title that was valid at its time."""
+    clicks = C.course_click_events(_raw(spark, tables_dir), "day", "course_id", "time").select(
+        *C.RECORD_KEY, L.row_key(F.col("day"), F.col("course_id")).alias("row_key"),
+        (1000 * V.line_seconds(F.col("time"))).alias("at"))
+    puts = read_table(spark, tables_dir, "cell_puts").where("family = 'info' AND qualifier = 'title'")
+    return R.clicks_with_titles(clicks, puts).select(*C.RECORD_KEY, "row_key", "title", "version")
+
+
+def click_publish_delays(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How late access-log records are published, per topic and day: how long streaming jobs must wait for them."""
+    parsed = C.parsed_records(_all_click_records(spark, tables_dir)).where("well_formed")
+    delay = F.unix_seconds("published_at") - V.line_seconds(F.col("time"))
+    return R.publish_delays(C.distinct_records(parsed.select(*C.RECORD_KEY, "day", delay.alias("delay"))))
+
+
+def retried_click_records(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Course clicks that a producer sent again under a new offset, which every counter counts twice."""
+    digest = F.sha2("value", 256).alias("digest")
+    raw = _raw(spark, tables_dir).select(*C.RECORD_KEY, "published_at", "value")
+    clicks = C.course_clicks(C.parse_click_log(C.message_values(raw))).select(*C.RECORD_KEY, "published_at", digest)
+    return R.retried_clicks(C.distinct_records(clicks))
+
+
 # Days the counter point reads cover, and the course ids asked for on each day.
 LOOKUP_FIRST_DAY = dt.date(2026, 3, 1)
 LOOKUP_LAST_DAY = dt.date(2026, 3, 28)

@@ -12,6 +12,7 @@ import duckdb
 TABLES = [
     "click_messages", "text_lines", "visitor_lines", "blocked_names", "agent_events",
     "cell_puts", "flower_samples", "body_lines", "price_listings", "review_texts", "rating_lines",
+    "encoded_click_messages",
 ]
 
 
