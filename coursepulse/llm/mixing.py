@@ -28,7 +28,7 @@ WEIGHTS = (5, 2, 1)
 BUCKET_DOCS = 50_000
 
 #: Rounds of the permutation, and how often a number that falls outside the blocks is sent on at most.
-_ROUNDS, _WALK = 4, 400
+_ROUNDS, _WALK = 3, 40
 
 
 def source_targets(sizes: DataFrame, weights: tuple[float, ...] = WEIGHTS, max_passes: int = MAX_PASSES) -> DataFrame:
@@ -63,16 +63,18 @@ def _unit(*parts: Column) -> Column:
 def shuffled(number: Column, blocks: Column, *seed: Column) -> Column:
     """The number that takes the place of ``number`` in a pseudorandom order of all numbers from 0 to below ``blocks``.
 
-    A Feistel network permutes the numbers below the next square of a power of two: each round swaps the
-    halves of a number's digits and adds a hash of one to the other. Numbers that fall outside the blocks are
-    sent on until they are inside, which needs fewer than four steps on average and more than ``_WALK`` never in practice.
+    A Feistel network permutes the cells of the smallest near-square that holds all of them: each round turns a
+    number's row by a hash of its column, then its column by a hash of its row. The few numbers that fall
+    outside the blocks are sent on until they are inside; at most one in three does, so more than ``_WALK`` steps
+    never happen in practice.
     """
-    half = F.greatest(F.pow(F.lit(2.0), F.ceil(F.log2(blocks) / 2)), F.lit(1.0)).cast("long")
+    rows = F.ceil(F.sqrt(blocks.cast("double"))).cast("long")
+    columns = F.ceil(blocks / rows).cast("long")
 
     def turn(x: Column, turn_number: Column) -> Column:
-        low = x % half
-        high = ((x - low) / half).cast("long")
-        return low * half + (high + F.pmod(F.xxhash64(*seed, turn_number, low), half)) % half
+        column = x % columns
+        row = (((x - column) / columns).cast("long") + F.pmod(F.xxhash64(*seed, turn_number, column), rows)) % rows
+        return row * columns + (column + F.pmod(F.xxhash64(*seed, turn_number, row), columns)) % columns
 
     def sent_on(x: Column) -> Column:
         return F.aggregate(F.sequence(F.lit(1), F.lit(_ROUNDS)), x, turn)
