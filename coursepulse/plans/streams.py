@@ -13,13 +13,18 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from coursepulse.functions.text import decode_body
+from coursepulse.ml.sentiment import fit_sentiment
 from coursepulse.session import read_table, run_folder, use_utc
 from coursepulse.sources.streams import table_stream
 from coursepulse.streaming import clickstream as CS
+from coursepulse.streaming import sentiment as SS
 from coursepulse.streaming import tables as TS
 from coursepulse.streaming import wordcount as WS
 from coursepulse.streaming.runner import NO_DATA_BATCHES, finish
 
+#: Counts that the word-count jobs print of every batch.
+SHOWN_ROWS = 10
+
 
 def _lines(spark: SparkSession, tables_dir: str, channel: str) -> DataFrame:
     use_utc(spark)
@@ -31,7 +36,7 @@ def _per_batch(spark: SparkSession, lines: DataFrame, job: str, seconds: int,
                time_col: str = "arrived_at", use_sql: bool = False, value: str = "count") -> DataFrame:
     run = run_folder(spark, job)
     finish(WS.per_batch_word_count(lines, f"{run}/out", f"{run}/checkpoint", seconds=seconds,
-                                   time_col=time_col, use_sql=use_sql))
+                                   time_col=time_col, use_sql=use_sql, show_rows=SHOWN_ROWS))
     return WS.per_batch_totals(spark, f"{run}/out", value=value)
 
 
@@ -57,7 +62,7 @@ def file_word_count(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Word count per 5-second batch of landed files, each file counted whole in the batch of its arrival."""
     lines = _lines(spark, tables_dir, "file").select("value", "file_name", "arrived_at")
     run = run_folder(spark, "file_word_count")
-    finish(WS.file_batch_word_count(lines, f"{run}/out", f"{run}/checkpoint", seconds=5))
+    finish(WS.file_batch_word_count(lines, f"{run}/out", f"{run}/checkpoint", seconds=5, show_rows=SHOWN_ROWS))
     return WS.per_batch_totals(spark, f"{run}/out")
 
 
@@ -124,6 +129,14 @@ def word_count_to_database(spark: SparkSession, tables_dir: str) -> DataFrame:
     return table.select("word", F.col("wordcount").cast("bigint").alias("wordcount"))
 
 
+def live_sentiment_scores(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Sentiment of every text line, scored by the stream with a model fitted on the stored reviews and saved."""
+    run = run_folder(spark, "live_sentiment_scores")
+    fit_sentiment(read_table(spark, tables_dir, "review_texts")).save(f"{run}/model")
+    finish(SS.score_lines(table_stream(spark, tables_dir, "text_lines"), f"{run}/model", f"{run}/out", f"{run}/checkpoint"))
+    return SS.scored_lines(spark, f"{run}/out")
+
+
 def blocklist_filter_stream(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Visitor lines passed by the streaming blocklist filter."""
     lines = table_stream(spark, tables_dir, "visitor_lines").select("line_id", "value")
