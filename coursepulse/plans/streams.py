@@ -125,6 +125,7 @@ def word_count_to_database(spark: SparkSession, tables_dir: str) -> DataFrame:
     url = f"jdbc:derby:memory:wordcount_{uuid.uuid4().hex};create=true"
     props = {"driver": DERBY_DRIVER}
     finish(WS.word_count_to_database(lines, url, "wordcount", props, f"{run}/checkpoint"))
+    WS.insert_last_interval(spark, url, "wordcount", props, f"{run}/checkpoint")
     table = spark.read.jdbc(url, "wordcount", properties=props)
     return table.select("word", F.col("wordcount").cast("bigint").alias("wordcount"))
 

@@ -205,6 +205,7 @@ def test_word_counts_are_appended_to_a_database(spark, scratch):
     url = f"jdbc:derby:memory:wc_{uuid.uuid4().hex};create=true"
     props = {"driver": "org.apache.derby.jdbc.EmbeddedDriver"}
     finish(WS.word_count_to_database(lines, url, "wordcount", props, f"{scratch}/ck"))
+    WS.insert_last_interval(spark, url, "wordcount", props, f"{scratch}/ck")
     got = sorted((r.word, r.wordcount) for r in spark.read.jdbc(url, "wordcount", properties=props).collect())
     assert got == [("a", 1), ("it's", 1), ("it's", 1)]
 
