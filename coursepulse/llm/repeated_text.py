@@ -266,8 +266,8 @@ def without_repeated_text(docs: DataFrame, key: str = "doc_id", text: str = "tex
     empty. Rows with a null key are neither cut nor looked up; rows that share a key never cut
     each other, and what is cut from one is cut at the same places from the others.
     """
-    spans = repeated_passages(docs, key, text).withColumnRenamed("key", "_key")
-    total = spans.agg(F.sum(F.size("spans"))).first()[0] or 0
+    spans = repeated_passages(docs, key, text).select(F.col("key").alias("_key"), F.col("spans").alias("_spans"))
+    total = spans.agg(F.sum(F.size("_spans"))).first()[0] or 0
     joined = docs.join(F.broadcast(spans) if total <= BROADCAST_SPANS else spans, F.col(key) == F.col("_key"), "left")
 
     @F.arrow_udf(T.BinaryType())
@@ -282,7 +282,7 @@ def without_repeated_text(docs: DataFrame, key: str = "doc_id", text: str = "tex
         return pa.array(out, pa.binary())
 
     whole = F.coalesce(F.col(text), F.lit("")).cast("binary")
-    left = F.when(F.col("spans").isNull(), whole).otherwise(cut(whole, F.coalesce("spans", F.array())))
+    left = F.when(F.col("_spans").isNull(), whole).otherwise(cut(whole, F.coalesce("_spans", F.array())))
     return joined.withColumns({"n_bytes": F.octet_length(whole).cast("long"), "left": left,
-                               "n_spans": F.coalesce(F.size("spans"), F.lit(0)).cast("long")}) \
-        .withColumn("n_removed", F.col("n_bytes") - F.octet_length("left")).drop("_key", "spans")
+                               "n_spans": F.coalesce(F.size("_spans"), F.lit(0)).cast("long")}) \
+        .withColumn("n_removed", F.col("n_bytes") - F.octet_length("left")).drop("_key", "_spans")

@@ -68,7 +68,7 @@ def fit_positive_unlabelled(positive: list[np.ndarray], unlabelled: list[np.ndar
 
 
 def train(docs: DataFrame, labels: DataFrame, key: str = "doc_id", text: str = "text", toxic: str = "toxic") -> ToxicityModel:
-    """Learn from the documents whose label is 1, taking all of ``docs`` as unlabelled.
+    """Learn from the documents whose label is 1, with at most ``MAX_UNLABELLED`` of ``docs`` as unlabelled ones.
 
     The share of toxic texts is that of all rows of ``labels``; rows with nulls are left out and
     a key labelled both ways counts as toxic.

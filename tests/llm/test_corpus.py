@@ -95,9 +95,11 @@ def test_repeated_passages_match_a_byte_scan(docs, empty):
         for k in range(len(b) - 49):
             if seen.setdefault(b[k:k + 50], i) < i:
                 gone.update(range(k, k + 50))
-        expected[i] = (len(b), len(gone), bytes(x for k, x in enumerate(b) if k not in gone))
-    found = as_rows(repeated_text.without_repeated_text(docs), "n_bytes", "n_removed", "left")
-    assert {i: (a, b, bytes(c)) for i, (a, b, c) in found.items()} == expected
+        runs = sum(k - 1 not in gone for k in gone)
+        expected[i] = (len(b), len(gone), runs, bytes(x for k, x in enumerate(b) if k not in gone))
+    clashing = docs.withColumn("spans", F.lit("clash"))
+    found = as_rows(repeated_text.without_repeated_text(clashing), "n_bytes", "n_removed", "n_spans", "left")
+    assert {i: (*counts, bytes(left)) for i, (*counts, left) in found.items()} == expected
     assert repeated_text.without_repeated_text(empty).count() == 0
 
 
