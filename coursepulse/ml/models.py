@@ -13,9 +13,9 @@ from pyspark.ml import Model, Pipeline
 from pyspark.ml.classification import DecisionTreeClassifier, LinearSVC, LogisticRegression, NaiveBayes
 from pyspark.ml.clustering import KMeans, LDA
 from pyspark.ml.feature import PCA, IndexToString, StringIndexer
-from pyspark.ml.recommendation import ALS
+from pyspark.ml.recommendation import ALS, ALSModel
 from pyspark.ml.regression import IsotonicRegression, LinearRegression
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 SEED = 42
@@ -129,10 +129,23 @@ class RatingModel:
                            (F.col("col.rating") + F.lit(self.mean)).cast("float").alias("score"))
 
 
-def rating_model(train: DataFrame, rating: str = "rating") -> RatingModel:
+    def save(self, folder: str) -> None:
+        """Write the model to a new ``folder``, for :func:`load_rating_model`."""
+        self.factors.save(f"{folder}/factors")
+        spark = self.factors.userFactors.sparkSession
+        spark.createDataFrame([(self.mean,)], "mean double").coalesce(1).write.parquet(f"{folder}/mean")
+
+
+def load_rating_model(spark: SparkSession, folder: str) -> RatingModel:
+    """The rating model that was saved to ``folder``."""
+    return RatingModel(ALSModel.load(f"{folder}/factors"), spark.read.parquet(f"{folder}/mean").first()["mean"])
+
+
+def rating_model(train: DataFrame, rating: str = "rating", rank: int = 10, reg: float = 0.01) -> RatingModel:
     """Factorise the ratings of ``train`` around their mean."""
     mean = train.agg(F.avg(rating)).first()[0] or 0.0
-    return RatingModel(als(train.withColumn(rating, F.col(rating) - F.lit(mean)), rating=rating), float(mean))
+    centred = train.withColumn(rating, F.col(rating) - F.lit(mean))
+    return RatingModel(als(centred, rating=rating, rank=rank, reg=reg), float(mean))
 
 
 def als(train: DataFrame, user: str = "user", item: str = "item", rating: str = "rating",

@@ -34,6 +34,12 @@ def parse_rating_lines(lines: DataFrame, line: str = "line") -> DataFrame:
     return parsed.withColumn("well_formed", F.coalesce(ok, F.lit(False)))
 
 
+def rating_times(lines: DataFrame, line: str = "line") -> DataFrame:
+    """Add ``rated_at``, the fourth field of a rating line: digits that form a 64-bit integer, else NULL."""
+    field = F.get(split_keep_leading(F.col(line), "\t"), 3)
+    return lines.withColumn("rated_at", F.when(field.rlike(r"^[0-9]+\z"), field.try_cast("bigint")))
+
+
 def measurement_groups(lines: DataFrame, line: str = "line") -> DataFrame:
     """Every bracketed group of each line, spaces deleted, with its 1-based ``pair_no``.
 

@@ -8,12 +8,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from coursepulse.functions import clicklog as L
+from coursepulse.operators import audience as A
 from coursepulse.operators import clickstream as C
 from coursepulse.operators import reports as R
 from coursepulse.operators import visits as V
 from coursepulse.operators.counters import counter_lookup, day_course_keys, day_keys_for
 from coursepulse.operators.records import parse_rating_lines
-from coursepulse.session import read_table, use_utc
+from coursepulse.session import read_table, run_folder, use_utc
 
 CLICKS, ENCODED_CLICKS = "click_messages", "encoded_click_messages"
 
@@ -87,6 +88,13 @@ def daily_course_visitors(spark: SparkSession, tables_dir: str) -> DataFrame:
     return C.daily_visitors(clicks)
 
 
+def course_visitors_by_range(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Estimated visitors of each course over the 7 and 28 days up to each day, from stored daily summaries."""
+    folder = f"{run_folder(spark, 'course_visitors_by_range')}/summaries"
+    A.store_summaries(C.course_clicks(C.parsed_records(_raw(spark, tables_dir))), folder)
+    return A.visitors_by_range(A.stored_summaries(spark, folder))
+
+
 def course_error_rates(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per day and course: clicks, clicks answered with an error status (400 or more) and their share."""
     clicks = C.course_click_events(_raw(spark, tables_dir), "day", "course_id", "status_code")

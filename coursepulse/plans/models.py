@@ -16,11 +16,13 @@ from pyspark.sql import functions as F
 from coursepulse.ml import metrics as MET
 from coursepulse.ml import models as M
 from coursepulse.ml import prepare as PR
+from coursepulse.ml.paths import course_order, frequent_paths
 from coursepulse.ml.reuse import fitted
+from coursepulse.ml.tuning import tune_rating_model
 from coursepulse.operators import records as R
 from coursepulse.operators.sampling import assign_split, train_test_split
 from coursepulse.plans.text import BODY_LABELS
-from coursepulse.session import checkpoint_root, read_table, table_path
+from coursepulse.session import checkpoint_root, read_table, run_folder, table_path
 
 SPLIT_SEED = 1234
 TEST_SHARE = 0.2
@@ -376,3 +378,31 @@ def course_recommendations(spark: SparkSession, tables_dir: str) -> DataFrame:
     else:
         top = top.join(users, "user").join(items, "item")
     return top.select("user_id", "rank", "course_id", "score")
+
+
+def rating_model_tuning(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Held-out error of each size and regularisation of the rating model, with the best one marked.
+
+    The chosen settings are fitted again on all ratings and saved under the checkpoint folder, with
+    the ids of users and courses where the model has its own.
+    """
+    run = run_folder(spark, "rating_model_tuning")
+    ratings = _ratings(spark, tables_dir)
+    with_ids, users, items = PR.factorisation_ids(ratings)
+    train, held_out = train_test_split(ratings, ["line"], TEST_SHARE, SPLIT_SEED)
+    validation, test = train_test_split(held_out, ["line"], 0.5, SPLIT_SEED + 1)
+    with cached(with_ids(train)) as a, cached(with_ids(validation)) as b, cached(with_ids(test)) as c:
+        trials, best = tune_rating_model(a, b, c)
+    best.save(f"{run}/model")
+    if users is not None:
+        users.write.parquet(f"{run}/users")
+        items.write.parquet(f"{run}/courses")
+    return spark.createDataFrame(
+        [(t.factors, t.regularisation, t.validation_rmse, t.chosen, t.test_rmse) for t in trials],
+        "factors int, regularisation double, validation_rmse double, chosen boolean, test_rmse double")
+
+
+def frequent_course_paths(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Orders of courses that many users followed, by the times of their ratings, and how often they went on to the last."""
+    timed = R.rating_times(R.parse_rating_lines(read_table(spark, tables_dir, "rating_lines"))).where("well_formed")
+    return frequent_paths(course_order(timed.where("rated_at IS NOT NULL")))
