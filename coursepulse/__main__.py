@@ -8,7 +8,7 @@ Commands:
 * ``clickstream --brokers B --topics T --group G --out O --checkpoint C``: start the live
   clickstream job and keep running.
 * ``live JOB --option value ...``: start one of the other live jobs (word counts from sockets, folders, topics and
-  agents, the database sink, the blocklist filter, the cell merge, sentiment scores) and keep running; the
+  agents, the database sink, the blocklist filter, the cell merge, sentiment scores, visits) and keep running; the
   options are the arguments of the function of that name in ``coursepulse.streaming.apps``.
 * ``fit-sentiment TABLES_DIR MODEL``: fit the sentiment model on the stored reviews and save it to a new folder.
 * ``compact --out O --table NAME``: roll a counter table of the clickstream job into a new

@@ -19,6 +19,7 @@ from coursepulse.sources.streams import table_stream
 from coursepulse.streaming import clickstream as CS
 from coursepulse.streaming import sentiment as SS
 from coursepulse.streaming import tables as TS
+from coursepulse.streaming import visits as VS
 from coursepulse.streaming import wordcount as WS
 from coursepulse.streaming.runner import NO_DATA_BATCHES, finish
 
@@ -187,6 +188,15 @@ def late_click_daily_totals(spark: SparkSession, tables_dir: str) -> DataFrame:
     return CS.counters(spark, out, "daily_counters")
 
 
+def live_visitor_sessions(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Visits as the stream keeps them, each closed after half an hour without a request."""
+    use_utc(spark)
+    run = run_folder(spark, "live_visitor_sessions")
+    finish(VS.keep_visits(table_stream(spark, tables_dir, "click_messages"), f"{run}/out", f"{run}/checkpoint",
+                          state_partitions=_state_partitions(spark), settings={NO_DATA_BATCHES: "false"}))
+    return VS.visits(spark, f"{run}/out")
+
+
 def messages_per_batch(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Distinct records received per 60-second batch of broker time, as the stream's monitor counts them."""
     out = _clickstream(spark, tables_dir, "messages_per_batch", ("messages",))
