@@ -63,11 +63,15 @@ def column_counts(features: list[np.ndarray]) -> np.ndarray:
     return np.bincount(np.concatenate([np.zeros(0, dtype=np.int32), *features]), minlength=1 << BITS)
 
 
+def copy_mark(features: np.ndarray, hashes: int = 3) -> bytes:
+    """Min-hashes of a text's features, in which near copies mostly agree; the larger the corpus, the more are needed."""
+    salts = mix(np.arange(1, hashes + 1, dtype=np.uint64))[:, None]
+    return mix(features.astype(np.uint64) * np.uint64(0x10001) ^ salts).min(axis=1).tobytes() if len(features) else b""
+
+
 def without_copies(features: list[np.ndarray]) -> list[np.ndarray]:
     """One of each group of texts that agree in three min-hashes, as near copies mostly do."""
-    salts = np.array([[0x51ED27], [0xA24BAF], [0x9FB21C]], dtype=np.uint64)
-    first = {mix(f.astype(np.uint64) * np.uint64(0x10001) ^ salts).min(axis=1).tobytes() if len(f) else b"": f
-             for f in reversed(features)}
+    first = {copy_mark(f): f for f in reversed(features)}
     return list(reversed(first.values()))
 
 
