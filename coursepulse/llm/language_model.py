@@ -11,7 +11,8 @@ groups of entries and over the entries of a group.
 Training runs where the data is and learns from every position of every text once. In each round
 every task starts from the same parameters and goes through its share of the positions of all its
 texts; then the parameters of all tasks are averaged, weighted by the number of positions. The sums are a plain grouped aggregation, so their cost
-follows the input and the driver only sees one set of parameters.
+follows the input and the driver only sees one set of parameters. As each task learns from its own share,
+scores differ a little with the partitioning of the table.
 """
 
 from __future__ import annotations
@@ -31,7 +32,7 @@ from coursepulse.session import checkpoint_root
 GROUPS, GROUP_SIZE, HASHED, WIDTH, SIDE = 32, 32, 256, 32, 2
 VOCABULARY = GROUPS * GROUP_SIZE
 #: Rounds of training, which share out all positions; positions in a batch; the learning rate.
-ROUNDS, BATCH, RATE = 2, 512, 1.0
+ROUNDS, BATCH, RATE = 2, 4096, 0.1
 
 _SHAPES = ((2 * SIDE, VOCABULARY + 1, WIDTH), (GROUPS, WIDTH), (GROUPS,),
            (GROUPS, GROUP_SIZE, WIDTH), (GROUPS, GROUP_SIZE))
@@ -44,7 +45,8 @@ def new_parameters(seed: int = 11) -> np.ndarray:
 
 
 def _unpacked(parameters: np.ndarray) -> list[np.ndarray]:
-    return [p.reshape(s) for p, s in zip(np.split(parameters.astype(np.float32), np.cumsum(_SIZES)[:-1]), _SHAPES)]
+    """Views of each part of the parameters."""
+    return [p.reshape(s) for p, s in zip(np.split(parameters, np.cumsum(_SIZES)[:-1]), _SHAPES)]
 
 
 def word_numbers(words: Words, frequent: np.ndarray) -> np.ndarray:
@@ -58,74 +60,94 @@ def word_numbers(words: Words, frequent: np.ndarray) -> np.ndarray:
 
 def neighbours(numbers: np.ndarray, splits: np.ndarray, at: np.ndarray) -> np.ndarray:
     """The words around each position in ``at``; places outside the text have an entry of their own."""
-    text = np.searchsorted(splits, at, "right") - 1
-    near = at[:, None] + np.array([*range(-SIDE, 0), *range(1, SIDE + 1)])
-    inside = (near >= splits[text][:, None]) & (near < splits[text + 1][:, None])
-    return np.where(inside, numbers[np.clip(near, 0, len(numbers) - 1)], VOCABULARY)
+    gaps = SIDE * np.arange(1, len(splits))  # so many places lie before each text in the padded line
+    line = np.full(len(numbers) + SIDE * len(splits), VOCABULARY, dtype=np.int16)
+    place = np.arange(len(numbers)) + np.repeat(gaps, np.diff(splits))
+    line[place] = numbers
+    place = place[at]
+    return np.stack([line[place + k] for k in (*range(-SIDE, 0), *range(1, SIDE + 1))], axis=1)
 
 
-def _log_softmax(x: np.ndarray) -> np.ndarray:
-    x = x - x.max(axis=1, keepdims=True)
-    return x - np.log(np.exp(x).sum(axis=1, keepdims=True))
+def _bounded(x: np.ndarray) -> np.ndarray:
+    """Keep what goes into a softmax, in place, where its exponential is a normal number."""
+    return np.clip(x, -60, 60, out=x)
 
 
 def _softmax(x: np.ndarray) -> np.ndarray:
-    x = np.exp(x - x.max(axis=1, keepdims=True))
-    return x / x.sum(axis=1, keepdims=True)
+    x = np.exp(_bounded(x), out=x)
+    x /= (x @ np.ones(x.shape[1], dtype=x.dtype))[:, None]
+    return x
+
+
+def _log_softmax_at(x: np.ndarray, column: np.ndarray) -> np.ndarray:
+    """The log of each row's softmax in one column."""
+    chosen = _bounded(x)[np.arange(len(x)), column]
+    return chosen - np.log(np.exp(x, out=x) @ np.ones(x.shape[1], dtype=x.dtype))
+
+
+def _by_group(word: np.ndarray) -> tuple[np.ndarray, list[tuple[int, slice]]]:
+    """An order in which the words of each group lie side by side, and where the groups that occur do."""
+    group = (word // GROUP_SIZE).astype(np.uint8)
+    cuts = np.concatenate([[0], np.cumsum(np.bincount(group, minlength=GROUPS))]).tolist()
+    return np.argsort(group, kind="stable"), [(g, slice(a, b)) for g, (a, b) in enumerate(zip(cuts, cuts[1:])) if b > a]
 
 
 class Network:
     """The window network: vectors of the neighbours are summed, squashed, and predict the word between them."""
 
     def __init__(self, parameters: np.ndarray):
-        self._parts = _unpacked(parameters)
-
-    def parameters(self) -> np.ndarray:
-        return np.concatenate([p.ravel() for p in self._parts])
+        self.parameters = parameters.astype(np.float32)
+        self._squares = np.full(len(parameters), 1e-8, dtype=np.float32)
+        self._parts = _unpacked(self.parameters)
 
     def _hidden(self, near: np.ndarray) -> np.ndarray:
-        return np.tanh(sum(self._parts[0][k][near[:, k]] for k in range(2 * SIDE)))
+        total = self._parts[0][0].take(near[:, 0], axis=0)
+        for k in range(1, 2 * SIDE):
+            total += self._parts[0][k].take(near[:, k], axis=0)
+        return np.tanh(total, out=total)
 
     def log_chances(self, near: np.ndarray, word: np.ndarray) -> np.ndarray:
         """The log-chance of each word given its neighbours."""
         _, groups, group_bias, inner, inner_bias = self._parts
-        hidden, group, place = self._hidden(near), word // GROUP_SIZE, word % GROUP_SIZE
-        out = _log_softmax(hidden @ groups.T + group_bias)[np.arange(len(word)), group]
-        order = np.argsort(group, kind="stable")
-        cuts = np.searchsorted(group[order], np.arange(GROUPS + 1))
-        for g in range(GROUPS):
-            some = order[cuts[g]:cuts[g + 1]]
-            if len(some):
-                out[some] += _log_softmax(hidden[some] @ inner[g].T + inner_bias[g])[np.arange(len(some)), place[some]]
+        order, parts = _by_group(word)
+        hidden, word = self._hidden(near[order]), word[order]
+        found = _log_softmax_at(hidden @ groups.T + group_bias, word // GROUP_SIZE)
+        for g, some in parts:
+            found[some] += _log_softmax_at(hidden[some] @ inner[g].T + inner_bias[g], word[some] % GROUP_SIZE)
+        out = np.empty_like(found)
+        out[order] = found
         return out
 
     def learn(self, near: np.ndarray, word: np.ndarray) -> None:
-        """One gradient step on a batch."""
-        vectors, groups, group_bias, inner, inner_bias = self._parts
-        order = np.argsort(word // GROUP_SIZE, kind="stable")  # each group's words lie side by side
+        """One gradient step on a batch; the more a parameter has moved before, the shorter its step (Adagrad)."""
+        _, groups, group_bias, inner, inner_bias = self._parts
+        slopes = np.zeros_like(self.parameters)
+        to_vectors, to_groups, to_group_bias, to_inner, to_inner_bias = _unpacked(slopes)
+        order, parts = _by_group(word)
         near, word = near[order], word[order]
-        n, each, step = len(word), np.arange(len(word)), np.float32(RATE / len(word) ** 0.5 / 8)
-        hidden, group, place = self._hidden(near), word // GROUP_SIZE, word % GROUP_SIZE
+        hidden, each, ones = self._hidden(near), np.arange(len(word)), np.ones(len(word), dtype=np.float32)
         miss = _softmax(hidden @ groups.T + group_bias)
-        miss[each, group] -= 1
+        miss[each, word // GROUP_SIZE] -= 1
         back = miss @ groups
-        groups -= step * (miss.T @ hidden)
-        group_bias -= step * miss.sum(axis=0)
-        starts = np.flatnonzero(np.diff(group, prepend=-1))
-        parts = [(g, slice(a, b)) for g, a, b in zip(group[starts].tolist(), starts.tolist(), [*starts[1:].tolist(), n])]
-        miss = inner_bias[group]
+        to_groups[:], to_group_bias[:] = miss.T @ hidden, ones @ miss
+        miss = np.empty((len(word), GROUP_SIZE), dtype=np.float32)
         for g, some in parts:
-            miss[some] += hidden[some] @ inner[g].T
+            np.matmul(hidden[some], inner[g].T, out=miss[some])
+            miss[some] += inner_bias[g]
         miss = _softmax(miss)
-        miss[each, place] -= 1
-        inner_bias[group[starts]] -= step * np.add.reduceat(miss, starts, axis=0)
-        scaled = step * hidden
+        miss[each, word % GROUP_SIZE] -= 1
         for g, some in parts:
             back[some] += miss[some] @ inner[g]
-            inner[g] -= miss[some].T @ scaled[some]
-        back *= (1 - hidden * hidden) * step
+            to_inner[g], to_inner_bias[g] = miss[some].T @ hidden[some], ones[some] @ miss[some]
+        back *= 1 - hidden * hidden
+        cells = np.empty(back.shape, dtype=np.int64)
         for k in range(2 * SIDE):
-            np.subtract.at(vectors[k].reshape(-1), (near[:, k, None] * WIDTH + np.arange(WIDTH)).ravel(), back.ravel())
+            np.add(near[:, k, None] * np.int64(WIDTH), np.arange(WIDTH), out=cells)
+            np.add.at(to_vectors[k].reshape(-1), cells.ravel(), back.ravel())
+        slopes /= len(word)
+        self._squares += slopes * slopes
+        slopes /= np.sqrt(self._squares)
+        self.parameters -= np.float32(RATE) * slopes
 
 
 def word_counts(docs: DataFrame, text: str = "text") -> DataFrame:
@@ -199,12 +221,12 @@ def train(docs: DataFrame, frequent: np.ndarray, text: str = "text", rounds: int
                     words = hash_words(part)
                     numbers = word_numbers(words, frequent)
                     at = np.random.default_rng(len(numbers)).permutation(np.arange(turn, len(numbers), rounds))
+                    near = neighbours(numbers, words.splits, at)
                     for i in range(0, len(at), BATCH):
-                        some = at[i:i + BATCH]
-                        network.learn(neighbours(numbers, words.splits, some), numbers[some])
+                        network.learn(near[i:i + BATCH], numbers[at[i:i + BATCH]])
                     seen += len(at)
             if seen:
-                values = network.parameters().astype(np.float64) * seen
+                values = network.parameters.astype(np.float64) * seen
                 yield pa.RecordBatch.from_arrays(
                     [pa.array(np.arange(len(values) + 1)), pa.array(np.append(values, seen))], ["place", "value"])
 
@@ -238,10 +260,11 @@ def with_likelihood(docs: DataFrame, frequent: np.ndarray, parameters: np.ndarra
             for part in text_slices(batch):
                 words = hash_words(part)
                 numbers = word_numbers(words, frequent)
+                near = neighbours(numbers, words.splits, np.arange(len(numbers)))
                 total = np.zeros(len(numbers) + 1)
-                for i in range(0, len(numbers), 1 << 15):
-                    at = np.arange(i, min(i + (1 << 15), len(numbers)))
-                    total[at + 1] = network.log_chances(neighbours(numbers, words.splits, at), numbers[at]) - log_sizes[numbers[at]]
+                for i in range(0, len(numbers), 1 << 14):
+                    some = slice(i, i + (1 << 14))
+                    total[1:][some] = network.log_chances(near[some], numbers[some]) - log_sizes[numbers[some]]
                 total = np.cumsum(total)
                 lengths.append(np.diff(words.splits))
                 shared.append(np.diff(np.append(0, np.cumsum(numbers >= VOCABULARY - HASHED))[words.splits]))
