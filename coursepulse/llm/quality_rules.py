@@ -159,7 +159,7 @@ def certified_cutoffs(measured: DataFrame, stratum: str = "stratum", good: str =
         F.lit(step).alias("step"), F.count_if(F.col(good) & _broken(cutoffs)).alias("wrong"),
         F.count_if(~F.col(good) & _broken(cutoffs)).alias("right")) for step, cutoffs in enumerate(PATH)))
     per_stratum = measured.groupBy(stratum).agg(F.count_if(F.col(good)).alias("n"), tests.alias("tests"))
-    strata = measured.agg(F.count_distinct(F.coalesce(F.col(stratum).cast("string"), F.lit(""))).alias("strata"))
+    strata = measured.agg(F.count_distinct(F.struct(stratum)).alias("strata"))
     level = F.lit(error_level) / F.greatest(F.col("strata"), F.lit(1))
     chance = binomial_tail(F.col("t.wrong"), F.col("n"), max_false_rejection)
     tested = (per_stratum.crossJoin(F.broadcast(strata))  # one row

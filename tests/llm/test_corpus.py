@@ -139,6 +139,15 @@ def test_a_few_hundred_labels_in_a_language_are_enough_for_a_rule(spark):
     assert rejected == {key for key in bad if not key.startswith("fr")}
 
 
+def test_null_and_empty_languages_share_the_error_level(spark):
+    rows = [(i, "b@d $$$ ### " * 20 if i % 8 == 0 else "fine words " + BASE, None if i % 16 < 8 else "") for i in range(368)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, lang string")
+    labels = docs.select("doc_id", (F.col("doc_id") % 8 != 0).cast("int").alias("quality"))
+    alone = docs.where("lang IS NULL")  # 161 good labels are enough for one language, but not for each of two
+    assert not quality_rules.judge(alone, labels).where(~F.col("passed")).isEmpty()
+    assert quality_rules.judge(docs, labels).where(~F.col("passed")).isEmpty()
+
+
 def test_contamination_matches_a_window_search(spark, docs, empty):
     items = [(1, " ".join(BASE.split()[20:50])), (2, "One, two!"), (3, None), (4, "..."), (5, "not there at all")]
     split, windows = re.compile(r"[^\x00-\x2F\x3A-\x60\x7B-\x7F]+"), defaultdict(set)
