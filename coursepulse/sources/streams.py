@@ -13,6 +13,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from coursepulse.functions.text import decode_utf8
 from coursepulse.session import SPREAD_BYTES, hadoop_path, plan_bytes, table_path
 
 
@@ -116,8 +117,8 @@ def topic_stream(spark: SparkSession, brokers: str, topics: str, group: str | No
 
 
 def topic_line_stream(records: DataFrame) -> DataFrame:
-    """Message values as text lines (``value, arrived_at``); message keys are ignored."""
-    return records.select(F.col("value").cast("string").alias("value"),
+    """Message values as text lines (``value, arrived_at``); keys are ignored, bytes that aren't UTF-8 are replaced."""
+    return records.select(decode_utf8("value").alias("value"),
                           F.col("published_at").alias("arrived_at"))
 
 

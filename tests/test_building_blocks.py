@@ -9,6 +9,7 @@ from coursepulse.ml import prepare as PR
 from coursepulse.ml.metrics import accuracy, rmse, row_count
 from coursepulse.operators.sampling import shuffle_rows
 from coursepulse.sources.files import delimited_scan, inline_table, text_scan
+from coursepulse.sources.streams import topic_line_stream
 
 
 def test_delimited_scan_renames_dotted_headers(spark, scratch):
@@ -100,3 +101,10 @@ def test_split_share_is_on_target(spark, n, fraction, seed):
     tagged = assign_split(df, ["id"], fraction, seed, strata=["cls"])
     shares = {r.cls: r.share for r in tagged.groupBy("cls").agg(F.avg(F.col("is_test").cast("double")).alias("share")).collect()}
     assert all(abs(s - fraction) <= 0.01 for s in shares.values()), shares
+
+
+def test_topic_lines_replace_bytes_that_are_not_utf8(spark):
+    # Made up for the test: the last byte is not valid UTF-8.
+    records = spark.createDataFrame([(bytearray("né ".encode() + b"\xff"), 0), (None, 1)], "value binary, n int")
+    lines = topic_line_stream(records.select("value", F.timestamp_seconds("n").alias("published_at")))
+    assert [r.value for r in lines.orderBy("arrived_at").collect()] == ["né �", None]
