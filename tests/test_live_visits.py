@@ -63,3 +63,13 @@ def test_a_visit_closes_after_half_an_hour_without_a_request(spark, scratch):
         query.stop()
     assert {"b"} in seen and closed == {"a", "b"}
     assert live.visits(spark, f"{scratch}/out").count() == 2
+
+
+def test_closed_visits_leave_no_state(spark, scratch):
+    day = dt.datetime(2026, 3, 1)
+    lines = [(f"visitor {i}", day + dt.timedelta(minutes=i), "/class/7.html") for i in range(1500)]
+    spark.createDataFrame(records(lines), SCHEMA).write.parquet(f"{scratch}/in")
+    query = keep(spark, scratch, dedup=False, settings={NO_DATA_BATCHES: "false"})
+    finish(query)
+    assert [s["numRowsTotal"] for progress in query.recentProgress for s in progress["stateOperators"]][-1] == 0
+    assert live.visits(spark, f"{scratch}/out", closed_only=True).count() == 1500
