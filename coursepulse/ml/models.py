@@ -141,21 +141,25 @@ def load_rating_model(spark: SparkSession, folder: str) -> RatingModel:
     return RatingModel(ALSModel.load(f"{folder}/factors"), spark.read.parquet(f"{folder}/mean").first()["mean"])
 
 
-def rating_model(train: DataFrame, rating: str = "rating", rank: int = 10, reg: float = 0.01) -> RatingModel:
-    """Factorise the ratings of ``train`` around their mean."""
+def rating_model(train: DataFrame, rating: str = "rating", rank: int = 10, reg: float = 0.01, blocks: int = 10) -> RatingModel:
+    """Factorise the ratings of ``train`` around their mean; see :func:`als` for ``blocks``."""
     mean = train.agg(F.avg(rating)).first()[0] or 0.0
     centred = train.withColumn(rating, F.col(rating) - F.lit(mean))
-    return RatingModel(als(centred, rating=rating, rank=rank, reg=reg), float(mean))
+    return RatingModel(als(centred, rating=rating, rank=rank, reg=reg, blocks=blocks), float(mean))
 
 
 def als(train: DataFrame, user: str = "user", item: str = "item", rating: str = "rating",
         rank: int = 10, max_iter: int = 20, reg: float = 0.01, seed: int = SEED,
-        checkpoint_interval: int = 10) -> Model:
+        checkpoint_interval: int = 10, blocks: int = 10) -> Model:
     """Explicit-feedback matrix factorisation; unseen users or items are dropped when scoring.
 
+    Users and items are dealt to ``blocks`` each, one task for every block. Each iteration sends a
+    user's factors to all blocks with an item that the user rated, and the other way round, so more
+    blocks than there are task slots for the fit only add to what is shuffled.
+
     Every ``checkpoint_interval`` iterations the factors are checkpointed to the context's
     checkpoint folder, which keeps the lineage of 20 iterations short.
     """
     return ALS(userCol=user, itemCol=item, ratingCol=rating, rank=rank, maxIter=max_iter,
                regParam=reg, seed=seed, coldStartStrategy="drop", implicitPrefs=False,
-               checkpointInterval=checkpoint_interval).fit(train)
+               checkpointInterval=checkpoint_interval, numUserBlocks=blocks, numItemBlocks=blocks).fit(train)
