@@ -21,6 +21,9 @@ from coursepulse.llm.words import hash_words, mix, punctuation, text_bytes, text
 #: Columns that features are hashed to, as a power of two.
 BITS = 18
 
+#: Bytes of text whose features a task holds at a time; hashing takes some thirty times as much memory.
+SLICE_BYTES = 1 << 20
+
 
 def hashed_features(column: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     """The distinct feature numbers of each text, and where each text's begin."""
@@ -52,7 +55,7 @@ def row_sums(values: np.ndarray, splits: np.ndarray) -> np.ndarray:
 def feature_numbers(texts: pa.Array) -> pa.Array:
     """The distinct feature numbers of each text."""
     parts = []
-    for part in text_slices(texts):
+    for part in text_slices(texts, SLICE_BYTES):
         found, splits = hashed_features(part)
         parts.append(pa.ListArray.from_arrays(pa.array(splits, pa.int32()), pa.array(found, pa.int32())))
     return pa.concat_arrays(parts) if parts else pa.array([], pa.list_(pa.int32()))
@@ -149,7 +152,7 @@ def linear_score(text: Column, weights: np.ndarray, scaled: bool) -> Column:
     def scored(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         for batch in batches:
             out = [np.zeros(0)]
-            for part in text_slices(batch):
+            for part in text_slices(batch, SLICE_BYTES):
                 found, splits = hashed_features(part)
                 sums = row_sums(weights[found], splits)
                 out.append(sums / np.sqrt(np.maximum(np.diff(splits), 1)) if scaled else sums)
