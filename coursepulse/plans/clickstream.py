@@ -13,7 +13,7 @@ from coursepulse.operators import clickstream as C
 from coursepulse.operators import reports as R
 from coursepulse.operators import visits as V
 from coursepulse.operators.counters import counter_lookup, day_course_keys, day_keys_for
-from coursepulse.operators.records import parse_rating_lines
+from coursepulse.plans.text import parsed_course_ratings
 from coursepulse.session import read_table, run_folder, use_utc
 
 CLICKS, ENCODED_CLICKS = "click_messages", "encoded_click_messages"
@@ -126,8 +126,8 @@ def courses_viewed_together(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def course_scorecard(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Clicks, visitors and ratings of every course side by side."""
-    ratings = parse_rating_lines(read_table(spark, tables_dir, "rating_lines")).where("well_formed")
-    return R.course_scorecard(C.course_click_events(_raw(spark, tables_dir), "course_id", "ip"), ratings)
+    clicks = C.course_click_events(_raw(spark, tables_dir), "course_id", "ip")
+    return R.course_scorecard(clicks, parsed_course_ratings(spark, tables_dir))
 
 
 def _all_click_records(spark: SparkSession, tables_dir: str) -> DataFrame:
