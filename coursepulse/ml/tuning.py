@@ -13,11 +13,10 @@ from pyspark.sql import functions as F
 from coursepulse.ml.models import RatingModel, rating_model
 
 FACTORS, REGULARISATION = (5, 10, 20), (0.01, 0.1, 0.3)
-#: Models that are fitted at the same time, so that the short steps of one fill the gaps of another. Each has a
-#: share of the task slots, and so few blocks to send factors to.
+#: Models that are fitted at the same time, so that they fill the task slots with few blocks each.
 AT_ONCE = 6
-#: Ratings that a block of a fit holds at most, on average.
-BLOCK_RATINGS = 16_000_000
+#: Blocks of each fit, and the ratings in one above which there are more.
+BLOCKS, BLOCK_RATINGS = 2, 16_000_000
 
 
 @dataclass
@@ -38,11 +37,6 @@ def prediction_error(model: RatingModel, rows: DataFrame) -> float:
     return float("inf") if found is None else float(found)
 
 
-def fit_blocks(ratings: int, slots: int) -> int:
-    """Blocks for each of the fits that share ``slots`` task slots: as many as run at the same time, or more to keep them small."""
-    return max(1, slots // AT_ONCE, math.ceil(ratings / BLOCK_RATINGS))
-
-
 def tune_rating_model(train: DataFrame, validation: DataFrame, test: DataFrame, factors: tuple[int, ...] = FACTORS,
                       regularisation: tuple[float, ...] = REGULARISATION) -> tuple[list[Trial], RatingModel]:
     """Try each combination on ``validation``; return all trials and the best one's settings fitted on all ratings.
@@ -51,7 +45,7 @@ def tune_rating_model(train: DataFrame, validation: DataFrame, test: DataFrame,
     errors go to fewer factors, then to the higher regularisation.
     """
     models: dict[tuple[int, float], RatingModel] = {}
-    blocks = fit_blocks(train.count(), train.sparkSession.sparkContext.defaultParallelism)
+    blocks = max(BLOCKS, math.ceil(train.count() / BLOCK_RATINGS))  # by the ratings alone: the random start depends on it
 
     def attempt(settings: tuple[int, float]) -> Trial:
         models[settings] = rating_model(train, rank=settings[0], reg=settings[1], blocks=blocks)

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from coursepulse.ml.models import load_rating_model
 from coursepulse.ml.paths import course_order, frequent_paths
-from coursepulse.ml.tuning import AT_ONCE, tune_rating_model
+from coursepulse.ml.tuning import tune_rating_model
 from coursepulse.operators import audience
 from coursepulse.operators.clickstream import clean_course_clicks
 from coursepulse.operators.records import parse_rating_lines, rating_times
@@ -103,8 +103,7 @@ def test_the_chosen_rating_model_has_the_lowest_error_and_can_be_loaded(spark, s
     assert len(trials) == 4 and chosen.validation_rmse == min(t.validation_rmse for t in trials)
     assert chosen.regularisation == 0.1 and chosen.test_rmse < 0.6
     assert [t.test_rmse is None for t in trials].count(False) == 1
-    slots = spark.sparkContext.defaultParallelism
-    assert model.factors.userFactors.rdd.getNumPartitions() <= max(1, slots // AT_ONCE)  # each block adds to the shuffle
+    assert model.factors.userFactors.rdd.getNumPartitions() == 2  # each block adds to the shuffle
     model.save(f"{scratch}/model")
     again = load_rating_model(spark, f"{scratch}/model")
     rows = parts[2].select("user", "item")
