@@ -2,6 +2,7 @@
 
 import datetime as dt
 import os
+import random
 from collections import Counter
 from urllib.parse import unquote_to_bytes
 
@@ -51,6 +52,45 @@ def test_a_busy_visitor_is_summed_up_before_it_is_put_in_order(spark):
     assert (visit.requests, visit.course_clicks, visit.courses) == (200_000, 196_000, 49)
 
 
+def test_entry_hosts_hold_over_midnight_and_for_odd_rows(spark):
+    """Visits within a day, over one midnight or more, and requests without a visitor or a time."""
+    rng, day = random.Random(7), 86_400
+    times = [("short", 9 * day + s) for s in (36_000, 37_800, 39_601)]
+    times += [("late", 10 * day + s) for s in (-1_800, 0, 1_800)] + [("apart", 10 * day + s) for s in (-1_801, 0)]
+    times += [("robot", 8 * day + s) for s in range(60_000, 3 * day, 1_750)] + [("early", s) for s in (-1, 5)]
+    times += [(f"v{rng.randrange(9)}", 9 * day + rng.randrange(2 * day)) for _ in range(300)]
+    rows = [("t", i % 3, i, ip, at, rng.randrange(4), rng.choice(["", "", "A.example", "b.example:80"])) for i, (ip, at) in enumerate(times)]
+    odd = [("t", 0, 900, None, 9 * day, 1, "c.example"), ("t", 0, 901, "late", None, 1, "c.example")]
+    found = spark.createDataFrame(odd + rng.sample(rows, len(rows)),
+                                  "topic string, partition int, offset long, ip string, at long, course_id int, host string")
+    visits_of, last = [], None
+    for r in sorted(rows, key=lambda r: (r[3], r[4], *r[:3])):
+        if last is None or r[3] != last[3] or r[4] - last[4] > visits.BREAK_SECONDS:
+            visits_of.append([])
+        visits_of[-1].append(r)
+        last = r
+    clicks, seen = Counter(), Counter()
+    for visit in visits_of:
+        host = next((r[6] for r in visit if r[6]), "")
+        clicks.update((host, r[5]) for r in visit if r[5])
+        seen.update({(host, r[5]) for r in visit if r[5]})
+    result = visits.entry_host_clicks(found).collect()
+    assert {(r.host, r.course_id): (r.click_count, r.visits) for r in result} == {k: (n, seen[k]) for k, n in clicks.items()}
+    assert visits.entry_host_clicks(found.limit(0)).count() == 0
+
+
+def scans(frame):
+    """How often the plan that ran reads files; a reused exchange doesn't read them again."""
+    frame.collect()
+    plan = frame._jdf.queryExecution().executedPlan().toString().split("== Initial Plan ==")[0]
+    return plan.count("FileScan parquet")
+
+
+def test_entry_hosts_read_and_parse_the_records_once(spark, logged):
+    folder = logged([("a", "2026-03-05 10:00:00", "/class/7.html", "http://a.example/x"), ("a", "2026-03-05 23:50:00", "/class/8.html")])
+    assert scans(clickstream.visit_entry_hosts(spark, folder)) == 1
+
+
 def test_visitors_of_many_courses_are_split_and_not_dropped(spark, monkeypatch):
     views = [("all", c) for c in range(1, 60)] + [("one", 5), ("two", 5), ("two", 9), ("two", 9)]
     clicks = spark.createDataFrame(views, "ip string, course_id int")
