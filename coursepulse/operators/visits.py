visitor_sessions: sum up visits where their day's requests lie

Symptom: visitor_sessions wrote and read 527 MB of shuffle data for 66 MB of click records.
Evidence: its plan scanned and parsed the records twice, joined each request to its visit, and shuffled the result twice more to count courses and then visits.
Fix: visits that surely lie within one day are summed up where that visitor's requests of the day already are; only days with requests around midnight go through the join. One grouping counts the courses of a visit.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 962 -> 930 s, shuffle 5.49 -> 1.87 GB, spill 0.00 -> 0.00 GB, read 0.98 -> 0.54 GB, longest task 22 -> 31 s, peak JVM execution memory of a task 503 -> 277 MB; at 6 GB of input CPU 5138 -> 4273 s, shuffle 32.03 -> 15.12 GB, spill 0.00 -> 0.00 GB, read 5.88 -> 3.21 GB, longest task 56 -> 40 s, peak JVM execution memory of a task 805 -> 436 MB; with hot keys, at 1 GB of input CPU 1081 -> 922 s, shuffle 5.49 -> 1.87 GB, spill 0.00 -> 0.00 GB, read 0.98 -> 0.54 GB, longest task 24 -> 28 s, peak JVM execution memory of a task 503 -> 277 MB.

@@ -103,14 +103,16 @@ def per_visit(parts: DataFrame, summary: Callable[[DataFrame], DataFrame]) -> Da
 def sessions(parts: DataFrame) -> DataFrame:
     """One row per visit: ``ip, started_at, ended_at, requests, course_clicks, courses``."""
     on_course = F.col("course_id") != 0
-    return with_visits(parts).groupBy("ip", "started", "course_id").agg(
-        F.max("last").alias("last"), F.sum("requests").alias("requests")
-    ).groupBy("ip", "started").agg(
-        F.timestamp_seconds(F.max("last")).alias("ended_at"),
-        F.sum("requests").alias("requests"),
-        F.coalesce(F.sum(F.when(on_course, F.col("requests"))), F.lit(0)).cast("bigint").alias("course_clicks"),
-        F.count_if(on_course).alias("courses"),
-    ).select("ip", F.timestamp_seconds("started").alias("started_at"), "ended_at", "requests", "course_clicks", "courses")
+
+    def summary(rows: DataFrame) -> DataFrame:
+        return rows.groupBy("ip", "date", "started").agg(
+            F.timestamp_seconds(F.max("last")).alias("ended_at"),
+            F.sum("requests").alias("requests"),
+            F.coalesce(F.sum(F.when(on_course, F.col("requests"))), F.lit(0)).cast("bigint").alias("course_clicks"),
+            F.size(F.collect_set(F.when(on_course, F.col("course_id")))).cast("bigint").alias("courses"),
+        ).select("ip", F.timestamp_seconds("started").alias("started_at"), "ended_at", "requests", "course_clicks", "courses")
+
+    return per_visit(parts, summary)
 
 
 def entry_host_clicks(found: DataFrame) -> DataFrame:

@@ -99,7 +99,7 @@ def _by_slot(rows: DataFrame) -> DataFrame:
 def visits(spark: SparkSession, out: str, closed_only: bool = False) -> DataFrame:
     """The visits as they stand: ``ip, started_at, ended_at, requests, course_clicks, courses``; open ones too by default."""
     parts = merged(spark, out, SLOT_SCHEMA, _by_slot)
-    found = V.sessions(parts)
+    found = V.sessions(V.by_visitor_day(parts))
     if not closed_only:
         return found
     ends = V.with_visits(parts).groupBy("ip", "started").agg(F.max("last").alias("last"), F.max("closed").alias("closed"))

@@ -52,8 +52,12 @@ def test_a_busy_visitor_is_summed_up_before_it_is_put_in_order(spark):
     assert (visit.requests, visit.course_clicks, visit.courses) == (200_000, 196_000, 49)
 
 
-def test_entry_hosts_hold_over_midnight_and_for_odd_rows(spark):
-    """Visits within a day, over one midnight or more, and requests without a visitor or a time."""
+@pytest.fixture()
+def timeline(spark):
+    """Requests over midnights and with odd rows, and the list of their visits.
+
+    There are visits within a day, over one midnight or more, and requests without a visitor or a time.
+    """
     rng, day = random.Random(7), 86_400
     times = [("short", 9 * day + s) for s in (36_000, 37_800, 39_601)]
     times += [("late", 10 * day + s) for s in (-1_800, 0, 1_800)] + [("apart", 10 * day + s) for s in (-1_801, 0)]
@@ -69,6 +73,20 @@ def test_entry_hosts_hold_over_midnight_and_for_odd_rows(spark):
             visits_of.append([])
         visits_of[-1].append(r)
         last = r
+    return found, visits_of
+
+
+def test_visits_hold_over_midnight_and_for_odd_rows(timeline):
+    found, visits_of = timeline
+    expected = {(v[0][3], v[0][4]): (v[-1][4], len(v), sum(r[5] != 0 for r in v), len({r[5] for r in v} - {0})) for v in visits_of}
+    result = visits.sessions(visits.slot_courses(found)).withColumns({c: F.unix_seconds(c) for c in ("started_at", "ended_at")}).collect()
+    assert {(r.ip, r.started_at): (r.ended_at, r.requests, r.course_clicks, r.courses) for r in result} == expected
+    assert len(result) == len(expected)
+    assert visits.sessions(visits.slot_courses(found.limit(0))).count() == 0
+
+
+def test_entry_hosts_hold_over_midnight_and_for_odd_rows(timeline):
+    found, visits_of = timeline
     clicks, seen = Counter(), Counter()
     for visit in visits_of:
         host = next((r[6] for r in visit if r[6]), "")
@@ -86,9 +104,10 @@ def scans(frame):
     return plan.count("FileScan parquet")
 
 
-def test_entry_hosts_read_and_parse_the_records_once(spark, logged):
+@pytest.mark.parametrize("report", [clickstream.visit_entry_hosts, clickstream.visitor_sessions])
+def test_visits_read_and_parse_the_records_once(spark, logged, report):
     folder = logged([("a", "2026-03-05 10:00:00", "/class/7.html", "http://a.example/x"), ("a", "2026-03-05 23:50:00", "/class/8.html")])
-    assert scans(clickstream.visit_entry_hosts(spark, folder)) == 1
+    assert scans(report(spark, folder)) == 1
 
 
 def test_visitors_of_many_courses_are_split_and_not_dropped(spark, monkeypatch):
