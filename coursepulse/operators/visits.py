@@ -106,11 +106,12 @@ def sessions(parts: DataFrame) -> DataFrame:
 
     def summary(rows: DataFrame) -> DataFrame:
         return rows.groupBy("ip", "date", "started").agg(
+            F.timestamp_seconds(F.min("first")).alias("started_at"),
             F.timestamp_seconds(F.max("last")).alias("ended_at"),
             F.sum("requests").alias("requests"),
             F.coalesce(F.sum(F.when(on_course, F.col("requests"))), F.lit(0)).cast("bigint").alias("course_clicks"),
             F.size(F.collect_set(F.when(on_course, F.col("course_id")))).cast("bigint").alias("courses"),
-        ).select("ip", F.timestamp_seconds("started").alias("started_at"), "ended_at", "requests", "course_clicks", "courses")
+        ).select("ip", "started_at", "ended_at", "requests", "course_clicks", "courses")
 
     return per_visit(parts, summary)
 

@@ -91,15 +91,15 @@ def keep_visits(records: DataFrame, out: str, checkpoint: str, dedup: bool = Tru
 
 
 def _by_slot(rows: DataFrame) -> DataFrame:
-    """One row for each visitor, slot and course."""
-    return rows.groupBy("ip", "slot", "course_id").agg(
-        F.min("first").alias("first"), F.max("last").alias("last"), F.sum("requests").alias("requests"), F.max("closed").alias("closed"))
+    """One row for each visitor, slot and course, with each visitor's rows of a day together."""
+    return V.sorted_totals(V.by_visitor_day(rows), V.SLOT_COURSE, first=F.min("first"), last=F.max("last"),
+                           requests=F.sum("requests"), closed=F.max("closed"))
 
 
 def visits(spark: SparkSession, out: str, closed_only: bool = False) -> DataFrame:
     """The visits as they stand: ``ip, started_at, ended_at, requests, course_clicks, courses``; open ones too by default."""
     parts = merged(spark, out, SLOT_SCHEMA, _by_slot)
-    found = V.sessions(V.by_visitor_day(parts))
+    found = V.sessions(parts.where("requests > 0"))  # not the rows that only close a visit
     if not closed_only:
         return found
     ends = V.with_visits(parts).groupBy("ip", "started").agg(F.max("last").alias("last"), F.max("closed").alias("closed"))
@@ -109,4 +109,4 @@ def visits(spark: SparkSession, out: str, closed_only: bool = False) -> DataFram
 
 def compact_visits(spark: SparkSession, out: str) -> int:
     """Roll the requests written so far into a snapshot with one row for each visitor, slot and course."""
-    return compact(spark, out, SLOT_SCHEMA, _by_slot)
+    return compact(spark, out, SLOT_SCHEMA, lambda rows: _by_slot(rows).select(*SLOT_SCHEMA.fieldNames()))

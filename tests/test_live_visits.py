@@ -73,3 +73,14 @@ def test_closed_visits_leave_no_state(spark, scratch):
     finish(query)
     assert [s["numRowsTotal"] for progress in query.recentProgress for s in progress["stateOperators"]][-1] == 0
     assert live.visits(spark, f"{scratch}/out", closed_only=True).count() == 1500
+
+
+def test_reading_visits_lays_out_the_stored_requests_once(spark, scratch):
+    day = dt.datetime(2026, 3, 1, 23)
+    lines = [(f"visitor {i % 40}", day + dt.timedelta(minutes=i), "/class/7.html") for i in range(200)]
+    spark.createDataFrame(records(lines), SCHEMA).write.parquet(f"{scratch}/in")
+    finish(keep(spark, scratch, settings={NO_DATA_BATCHES: "false"}))
+    found = live.visits(spark, f"{scratch}/out")
+    found.collect()
+    plan = found._jdf.queryExecution().executedPlan().toString().split("== Initial Plan ==")[0]
+    assert plan.count("FileScan parquet") == 1
